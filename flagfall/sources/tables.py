@@ -109,13 +109,17 @@ class JournaledTable(Table):
     copying it in, the next one finishes the copy before it reads the table.
     """
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether the load has taken effect, once any interrupted load has been finished."""
-        self.create()
+    def recover(self) -> None:
+        """Finish a load that was interrupted after its result had been journaled."""
         for name in files.list_names(self.spark, self._pending):
             stage = f"{self._pending}/{name}"
             if files.exists(self.spark, f"{stage}/load.json"):
                 self._copy_in(stage)
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether the load has taken effect, once any interrupted load has been finished."""
+        self.create()
+        self.recover()
         return files.exists(self.spark, self._receipt(load_id))
 
     def commit(

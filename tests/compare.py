@@ -18,6 +18,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, sql: str) -> list[tuple]:
+    """DuckDB's answer over a dataset folder."""
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows, as often, in any order, up to the noise of summing doubles."""
     got = sorted(map(tuple, _rows(actual)), key=_sort_key)
@@ -29,14 +35,16 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """The DataFrame has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> int:
+    """The DataFrame has the columns, types and rows that the SQL gives. Returns their number."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [_DUCKDB_TYPES.get(name, name) for name in (str(t).lower() for t in expected.types)]
         wanted = list(zip(expected.columns, types))
         assert actual.dtypes == wanted, f"\n     got {actual.dtypes}\nexpected {wanted}"
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
 
 
 def _rows(rows: DataFrame | Iterable[Sequence]) -> Iterable[Sequence]:
