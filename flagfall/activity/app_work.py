@@ -11,7 +11,12 @@ from flagfall.fleets import DEFAULT_HACK
 from flagfall.functions.clock import month_start, plus_seconds, seconds_to_hours
 from flagfall.functions.hour_keys import key_month
 from flagfall.indicators.feeds import HV_DRIVER, TOO_LONG_SECONDS
-from flagfall.operators.intervals import count_events_within, peak_overlap, with_new_seconds
+from flagfall.operators.intervals import (
+    count_events_within,
+    peak_overlap,
+    seconds_beyond,
+    with_reach,
+)
 from flagfall.operators.joins import repeat_rows
 from flagfall.operators.sequences import Measure, with_running
 from flagfall.operators.sessions import BreakRule, Sessions, earliest, latest_known
@@ -59,20 +64,19 @@ def occupied_hours(hv_trips: DataFrame) -> DataFrame:
     Pooled trips overlap, so the time with a passenger aboard is the union of the trips' times.
     """
     keys = ["key_month", HV_DRIVER]
-    pickups = (
-        _timed(hv_trips, HV_DRIVER, "datetimeid")
-        .withColumn("key_month", key_month("datetimeid"))
-        .groupBy(*keys, "pickup_datetime", "datetimeid")
-        .agg(F.max(_dropoff()).alias("dropoff"), F.sum("trip_time").alias("trip_seconds"))
+    trips = _timed(hv_trips, HV_DRIVER, "datetimeid").withColumns(
+        {"key_month": key_month("datetimeid"), "dropoff": _dropoff()}
     )
     timeline = Timeline(keys, ["pickup_datetime", "datetimeid"])
+    as_one = [F.max("dropoff").alias("dropoff"), F.sum("trip_time").alias("trip_time")]
+    new_seconds = seconds_beyond("reach", "pickup_datetime", "dropoff")
     return (
-        with_new_seconds(pickups, timeline, "dropoff", "new_seconds")
+        with_reach(trips, timeline, "dropoff", "reach", fold_ties=as_one)
         .groupBy(*keys)
         .agg(
             F.count_distinct("datetimeid").alias("clock_hours"),
-            seconds_to_hours(F.sum("trip_seconds")).alias("trip_hours"),
-            seconds_to_hours(F.sum("new_seconds")).alias("occupied_hours"),
+            seconds_to_hours(F.sum("trip_time")).alias("trip_hours"),
+            seconds_to_hours(F.sum(new_seconds)).alias("occupied_hours"),
         )
         .withColumn("occupancy", F.col("occupied_hours") / F.col("clock_hours"))
     )
@@ -93,15 +97,11 @@ def route_occupancy(hv_trips: DataFrame) -> DataFrame:
 def fill_plates(hv_trips: DataFrame) -> DataFrame:
     """Each trip without a plate, with the plate that its driver last had at or before it."""
     pickup = [HV_DRIVER, "pickup_datetime"]
-    pickups = (
-        _having(hv_trips, *pickup)
-        .groupBy(*pickup, "license_plate")
-        .agg(F.count("*").alias("trips"))
-        .withColumn("lacks_plate", F.col("license_plate").isNull())
-    )
+    trips = _having(hv_trips, *pickup).withColumn("lacks_plate", F.isnull("license_plate"))
     sighting = F.when(~F.col("lacks_plate"), F.struct("pickup_datetime", "license_plate"))
     timeline = Timeline([HV_DRIVER], ["pickup_datetime", "lacks_plate", "license_plate"])
-    filled = with_running(pickups, timeline, {"last_seen": Measure(F.max, sighting)})
+    last_seen = {"last_seen": Measure(F.max, sighting)}
+    filled = with_running(trips, timeline, last_seen, fold_ties=[F.count("*").alias("trips")])
     return repeat_rows(filled.where("lacks_plate"), "trips").select(
         *pickup,
         F.col("last_seen.license_plate").alias("filled_plate"),

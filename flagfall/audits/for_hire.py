@@ -13,7 +13,6 @@ from flagfall.functions.hour_keys import (
     key_day,
     key_month,
 )
-from flagfall.functions.numbers import quotient
 from flagfall.indicators.feeds import (
     FHV_DRIVER,
     HV_DRIVER,
@@ -23,6 +22,7 @@ from flagfall.indicators.feeds import (
     Feeds,
     is_reported_class,
     lookback,
+    months_late,
 )
 from flagfall.operators.joins import lookup_join, stack
 
@@ -84,16 +84,13 @@ def hour_key_verdicts(feeds: Feeds) -> DataFrame:
 
 def lateness(feeds: Feeds) -> DataFrame:
     """Per feed and key month, how many months late its trips came, and if past the lookback."""
-    month = F.col("key_month")
-    years_late = F.year("received_date") - quotient(month, 100)
-    months_late = (years_late * 12 + F.month("received_date") - month % 100).cast("int")
     same_month = Window.partitionBy("source", "key_month")
     so_far = F.sum("trips").over(same_month.orderBy("months_late"))
     return (
         _by_source(feeds.fhv_trips, feeds.hv_trips)
         .where(F.col("datetimeid").isNotNull())
         .withColumn("key_month", key_month("datetimeid"))
-        .groupBy("source", "key_month", months_late.alias("months_late"))
+        .groupBy("source", "key_month", months_late().alias("months_late"))
         .agg(F.count("*").alias("trips"))
         .withColumns(
             {

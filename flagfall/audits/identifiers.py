@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.activity.sectors import each_sector
 from flagfall.operators.joins import lookup_join, stack
+from flagfall.workspace import checkpoint
 
 # The width of the identifier columns in older shift tables.
 MAX_IDENTIFIER_LENGTH = 20
@@ -48,7 +49,7 @@ def frequent_drivers(sector_trips: DataFrame, min_percent: float) -> DataFrame:
     The counts are exact. Map-side combining sends each number once per task, so a sketch would
     save little, and the hottest numbers are the cheapest to count.
     """
-    per_driver = (
+    per_driver = checkpoint(
         sector_trips.where(F.col("driver").isNotNull())
         .groupBy("sector", "driver")
         .agg(F.count("*").alias("estimated_trips"))

@@ -28,6 +28,7 @@ from flagfall.sources.report_files import publish_report
 from flagfall.sources.tables import JournaledTable
 from flagfall.streaming import for_hire, taxi
 from flagfall.streaming.running import Schedule, read_deliveries
+from flagfall.workspace import tidy_run
 
 log = logging.getLogger(__name__)
 
@@ -199,8 +200,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
+    spark = session_builder(f"flagfall {args.run.__name__}").getOrCreate()
     try:
-        outcome = args.run(session_builder(f"flagfall {args.run.__name__}").getOrCreate(), args)
+        with tidy_run(spark):
+            outcome = args.run(spark, args)
     except (KeyViolation, MissingColumns, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 1

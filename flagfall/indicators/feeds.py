@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import minute_boundaries
 from flagfall.functions.hour_keys import first_hour_key, in_key_months, key_month
+from flagfall.functions.numbers import quotient
 from flagfall.months import month_of
 from flagfall.operators.joins import lookup_join, stack
 from flagfall.sources.dataset import Dataset
@@ -40,6 +41,13 @@ def lookback_keys(as_of: date) -> range:
     return range(first_hour_key(lookback(as_of)[0]), first_hour_key(month_of(as_of, 1)))
 
 
+def months_late() -> Column:
+    """The calendar months from a trip's key month to its delivery; negative if it came early."""
+    month = key_month("datetimeid")
+    years_late = F.year("received_date") - quotient(month, 100)
+    return (years_late * 12 + F.month("received_date") - month % 100).cast("int")
+
+
 def is_reported_class() -> Column:
     """Whether a listing's trips appear in the report. False where it has no class."""
     return F.col("lic_class").isNotNull() & ~F.col("lic_class").isin(UNREPORTED_CLASSES)

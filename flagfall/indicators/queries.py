@@ -64,6 +64,11 @@ def indicator_merge_preview(
     return validation.merge_preview(_lookback_trips(spark, sf_dir, as_of), report)
 
 
+def indicator_lookback_shortfall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the report's trips and unique counts fall short because deliveries came too late."""
+    return validation.lookback_shortfall(feeds.Feeds.of(Dataset(spark, sf_dir)))
+
+
 def indicator_subtotals(
     spark: SparkSession, sf_dir: str, as_of: date = date(2024, 4, 15)
 ) -> DataFrame:

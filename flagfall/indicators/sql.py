@@ -114,6 +114,20 @@ INDICATOR_MERGE_PREVIEW = f"""
     FROM indicator_history AS stored FULL JOIN fresh USING (month_year, license_class)
 """
 
+INDICATOR_LOOKBACK_SHORTFALL = f"""
+    SELECT month_year, license_class, source, count(*) AS trips, count(DISTINCT driver) AS drivers,
+        count(DISTINCT vehicle) AS vehicles,
+        trips - count(*) FILTER (in_time) AS missed_trips,
+        drivers - count(DISTINCT driver) FILTER (in_time) AS missed_drivers,
+        vehicles - count(DISTINCT vehicle) FILTER (in_time) AS missed_vehicles
+    FROM (
+        SELECT *, 12 * year(received_date) + month(received_date)
+            <= 12 * (datetimeid // 1000000) + datetimeid // 10000 % 100 + 3 AS in_time
+        FROM {COUNTED_TRIPS} WHERE datetimeid >= 1000000000
+    )
+    GROUP BY month_year, license_class, source
+"""
+
 INDICATOR_SUBTOTALS = f"""
     SELECT ['month_class', 'month', 'class', 'total'][grouping(month, class) + 1] AS grain,
         coalesce(month, 'ALL') AS month_year, coalesce(class, 'ALL') AS license_class,

@@ -23,6 +23,7 @@ def driver_months(hv_trips: DataFrame) -> DataFrame:
     """
     month = F.col("month")
     career = Window.partitionBy(HV_DRIVER).orderBy(month)
+    previous, following = F.lag(month).over(career), F.lead(month).over(career)
     idle_days = F.datediff(F.last_day(month), day_of("last_pickup"))
     return (
         hv_trips.where(F.col(HV_DRIVER).isNotNull() & F.col("pickup_datetime").isNotNull())
@@ -38,8 +39,8 @@ def driver_months(hv_trips: DataFrame) -> DataFrame:
                 "idle_days": idle_days,
                 "idle_doublings": F.log2(idle_days + 1),
                 "trip_doublings": F.rint(F.log2("trips")),
-                "worked_month_before": F.lag(month).over(career).eqNullSafe(F.add_months(month, -1)),
-                "stopped": ~F.lead(month).over(career).eqNullSafe(F.add_months(month, 1)),
+                "worked_month_before": previous.eqNullSafe(F.add_months(month, -1)),
+                "stopped": ~following.eqNullSafe(F.add_months(month, 1)),
             }
         )
     )
@@ -63,7 +64,7 @@ def train(months: DataFrame, scored_month: date, model_path: str) -> None:
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="stopped", weightCol="count", regParam=0.01, tol=1e-4
     )
-    regression.fit(examples).write().overwrite().save(model_path)
+    regression.fit(examples).save(model_path)
 
 
 def score(months: DataFrame, model_path: str) -> DataFrame:

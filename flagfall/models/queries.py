@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.activity.sectors import sector_trips
-from flagfall.fleets import DEFAULT_HACK, FLEETS, YELLOW, Fleet
+from flagfall.fleets import DEFAULT_HACK, YELLOW, Fleet
 from flagfall.functions.clock import in_hours, midnight
 from flagfall.functions.numbers import finite_or_zero
 from flagfall.indicators.feeds import HV_DRIVER
@@ -19,9 +19,8 @@ from flagfall.models import (
     shift_patterns,
     trip_minutes,
 )
-from flagfall.operators.joins import stack
 from flagfall.shifts.breaks import idle_gaps
-from flagfall.shifts.building import driver_shifts, plausible_shifts, shift_length
+from flagfall.shifts.building import driver_shifts, fleet_shifts, plausible_shifts, shift_length
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.tables import Table
 from flagfall.workspace import checkpoint, materialize, new_folder
@@ -91,20 +90,16 @@ def hourly_trip_forecast(
 
 def unusual_shift_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every shift of both fleets, ranked by how oddly its hours, distance and takings combine."""
-    data = Dataset(spark, sf_dir)
     amounts = {name: finite_or_zero(name) for name in ("distance", "fare", "tip")}
-    shifts = stack(
-        driver_shifts(data.taxi_trips(fleet), fleet, **amounts).select(
-            F.lit(fleet.code).alias("fleet"),
-            "first_trip_id",
-            "hack",
-            F.col(fleet.vehicle).alias("vehicle"),
-            "shift_start_time",
-            in_hours(shift_length()).alias("total_hours"),
-            "trips",
-            "trip_seconds",
-            *amounts,
-        )
-        for fleet in FLEETS
+    shifts = fleet_shifts(Dataset(spark, sf_dir).trips_by_fleet(), **amounts).select(
+        "fleet",
+        "first_trip_id",
+        "hack",
+        "vehicle",
+        "shift_start_time",
+        in_hours(shift_length()).alias("total_hours"),
+        "trips",
+        "trip_seconds",
+        *amounts,
     )
     return outliers.score_shifts(shifts)

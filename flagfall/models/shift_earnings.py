@@ -27,8 +27,7 @@ def train(shifts: DataFrame, model_path: str) -> None:
         array_to_vector(F.col("features")).alias("features"),
         F.least(F.greatest("fare", F.lit(low)), F.lit(high)).alias("label"),
     )
-    model = LinearRegression(solver="normal", regParam=0.5).fit(labelled)
-    model.write().overwrite().save(model_path)
+    LinearRegression(solver="normal", regParam=0.5).fit(labelled).save(model_path)
 
 
 def predict(shifts: DataFrame, model_path: str) -> DataFrame:

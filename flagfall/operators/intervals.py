@@ -11,19 +11,17 @@ from flagfall.operators.slicing import SLICE, Timeline, before, so_far, with_sli
 from flagfall.workspace import checkpoint
 
 
-def with_reach(rows: DataFrame, timeline: Timeline, end: str, name: str) -> DataFrame:
+def with_reach(
+    rows: DataFrame, timeline: Timeline, end: str, name: str, fold_ties: Sequence[Column] = ()
+) -> DataFrame:
     """Add ``name``, the greatest ``end`` of all earlier intervals of the key."""
-    return with_running(rows, timeline, {name: Measure(F.max, end)}, include_current=False)
+    reach = {name: Measure(F.max, end)}
+    return with_running(rows, timeline, reach, include_current=False, fold_ties=fold_ties)
 
 
-def with_new_seconds(rows: DataFrame, timeline: Timeline, end: str, name: str) -> DataFrame:
-    """Add the seconds that no earlier interval covers. They sum to the length of the union."""
-    uncovered_from = F.least(F.greatest(timeline.order[0], "_reach"), end)
-    return (
-        with_reach(rows, timeline, end, "_reach")
-        .withColumn(name, in_seconds(F.col(end) - uncovered_from))
-        .drop("_reach")
-    )
+def seconds_beyond(reach: str, start: str, end: str) -> Column:
+    """The seconds that no earlier interval covers. They sum to the length of the union."""
+    return in_seconds(F.col(end) - F.least(F.greatest(start, reach), end))
 
 
 def merge_intervals(

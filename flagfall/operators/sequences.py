@@ -1,6 +1,6 @@
 """``lag``, ``lead`` and running aggregates over timelines of any length."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,22 +32,22 @@ def with_neighbours(rows: DataFrame, timeline: Timeline, *columns: str) -> DataF
 
     Only the first and last row of a slice have a neighbour elsewhere, so only they meet again.
     """
-    fields = F.struct(*columns)
-    local = with_slices(rows, timeline).withColumns(
+    local = with_slices(rows, timeline).withColumn("_own", F.struct(*columns))
+    local = local.withColumns(
         {
-            "previous": F.lag(fields).over(timeline.within_slice),
-            "next": F.lead(fields).over(timeline.within_slice),
+            "previous": F.lag("_own").over(timeline.within_slice),
+            "next": F.lead("_own").over(timeline.within_slice),
         }
     )
     at_seam = F.col("previous").isNull() | F.col("next").isNull()
     seams = Window.partitionBy(*timeline.keys).orderBy(SLICE, F.col("previous").isNotNull())
     mended = local.where(at_seam).withColumns(
         {
-            "previous": F.coalesce("previous", F.lag(fields).over(seams)),
-            "next": F.coalesce("next", F.lead(fields).over(seams)),
+            "previous": F.coalesce("previous", F.lag("_own").over(seams)),
+            "next": F.coalesce("next", F.lead("_own").over(seams)),
         }
     )
-    return local.where(~at_seam).unionByName(mended).drop(SLICE, SLICE_HASH)
+    return local.where(~at_seam).unionByName(mended).drop(SLICE, SLICE_HASH, "_own")
 
 
 def with_running(
@@ -57,29 +57,36 @@ def with_running(
     *,
     include_current: bool = True,
     backwards: bool = False,
+    fold_ties: Sequence[Column] = (),
 ) -> DataFrame:
     """Add each measure over the key's rows up to this one, or from this one on if ``backwards``.
 
     Every slice is led by one extra row that sums up all slices before it. ``rows`` is read twice,
     so checkpoint it first if it is costly to compute.
+
+    Rows that tie on the whole order cannot be sliced apart. Where there may be many, ``fold_ties``
+    gives the aggregates that make one row of them, on which the measures must mean the same.
     """
     direction = F.desc if backwards else F.asc
-    sliced = with_slices(rows, timeline).withColumns(measure_values(measures))
+    sliced = with_slices(rows, timeline)
 
     earlier_slices = before(Window.partitionBy(*timeline.keys).orderBy(direction(SLICE)))
     leads = (
-        sliced.groupBy(*timeline.slice_keys)
+        sliced.withColumns(measure_values(measures))
+        .groupBy(*timeline.slice_keys)
         .agg(*combined(measures))
         .withColumns({name: m.combine(name).over(earlier_slices) for name, m in measures.items()})
         .withColumn("_is_row", F.lit(False))
     )
 
+    if fold_ties:
+        sliced = sliced.groupBy(*timeline.slice_keys, *timeline.order).agg(*fold_ties)
     in_order = Window.partitionBy(*timeline.slice_keys).orderBy(
         "_is_row", *map(direction, timeline.order)
     )
     frame = so_far(in_order) if include_current else before(in_order)
     return (
-        sliced.withColumn("_is_row", F.lit(True))
+        sliced.withColumns({"_is_row": F.lit(True), **measure_values(measures)})
         .unionByName(leads, allowMissingColumns=True)
         .withColumns({name: m.combine(name).over(frame) for name, m in measures.items()})
         .where("_is_row")

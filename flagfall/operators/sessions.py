@@ -134,8 +134,7 @@ class Sessions:
 
     @cached_property
     def _sliced(self) -> DataFrame:
-        """A self-join would infer this filter on one side; stated here, both share one shuffle."""
-        return with_slices(self.rows, self.timeline).where(F.col(SLICE).isNotNull())
+        return with_slices(self.rows, self.timeline)
 
     @cached_property
     def _marked(self) -> DataFrame:

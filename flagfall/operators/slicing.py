@@ -18,6 +18,7 @@ from flagfall.workspace import estimated_bytes, materialize, slice_rows
 # A slice number is the day in the high bits and the piece of that day in the low ones.
 SLICE = "_slice"
 _PIECE_BITS = 32
+_BEFORE_ALL_DAYS = -(2**31)
 
 # Spark sorts on a prefix of the first key, so leading with a hash spares most string comparisons.
 SLICE_HASH = "_slice_hash"
@@ -29,7 +30,7 @@ _SLICES_WORTH_SAMPLING = 32
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that share ``keys``, sorted by ``order``, which begins with a non-null time."""
+    """Rows that share ``keys``, sorted by ``order``, which begins with a time."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -61,7 +62,7 @@ def with_slices(rows: DataFrame, timeline: Timeline) -> DataFrame:
     A slice is one calendar day of one key. In a large table, days that are still crowded, be it by
     copies of a single trip, are cut again at randomly chosen rows.
     """
-    day = F.unix_date(day_of(timeline.order[0])).cast("long")
+    day = F.coalesce(F.unix_date(day_of(timeline.order[0])), F.lit(_BEFORE_ALL_DAYS)).cast("long")
     rows = rows.withColumn(SLICE, F.shiftleft(day, _PIECE_BITS))
     target = slice_rows(rows.sparkSession)
     if estimated_bytes(rows) > target * _STORED_BYTES_PER_ROW * _SLICES_WORTH_SAMPLING:

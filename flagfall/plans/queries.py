@@ -25,7 +25,7 @@ from flagfall.shifts.building import build_shift_metrics
 from flagfall.sources import report_files
 from flagfall.sources.backups import ShiftBackups, shift_table
 from flagfall.sources.daily_files import DailyFiles
-from flagfall.sources.dataset import Dataset
+from flagfall.sources.dataset import Dataset, stack_fleets
 from flagfall.sources.tables import Table
 from flagfall.workspace import new_folder
 
@@ -87,15 +87,14 @@ def shift_load_audit(
 def daily_trip_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write both fleets' trips as daily files, and count each written day."""
     data, root = Dataset(spark, sf_dir), new_folder(spark, "daily")
-    written = []
+    written = {}
     for fleet in FLEETS:
         daily = DailyFiles(spark, FleetFolders.under(root, fleet).trips, fleet)
         undated_path = f"{root}/undated/{fleet.code}"
         trip_tables.export_daily_files(data.taxi_trips(fleet), daily, undated_path)
-        trips = daily.read_days(date.min, date.max)
-        written.append(trips.select(F.lit(fleet.code).alias("fleet"), "file_name", "pudt"))
+        written[fleet] = daily.read_days(date.min, date.max)
     return (
-        stack(written)
+        stack_fleets(written)
         .groupBy("fleet", file_day().alias("trip_day"))
         .agg(
             F.count("*").alias("trips"),

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from flagfall import schemas
 from flagfall.fleets import Fleet
-from flagfall.functions.clock import half_of_day, in_hours, seconds_to_hours, weekday_name
+from flagfall.functions.clock import (
+    half_of_day,
+    in_hours,
+    month_start,
+    seconds_to_hours,
+    weekday_name,
+)
 from flagfall.functions.numbers import or_zero, to_hundredths
 from flagfall.operators.numbering import number_rows
 from flagfall.operators.sequences import Measure
 from flagfall.operators.sessions import BreakRule, Sessions, earliest, latest_known
 from flagfall.operators.slicing import Timeline, so_far
 from flagfall.shifts.cleaning import identified_trips, usable_trips
+from flagfall.sources.dataset import stack_fleets
 
 REST_HOURS = 4.0
 TRIP_ORDER = ("pudt", "trip_id")
@@ -99,6 +106,11 @@ def driver_shifts(
     return shift_sessions(identified_trips(trips, fleet.vehicle), fleet, rule, sums).totals()
 
 
+def fleet_shifts(trips: Mapping[Fleet, DataFrame], **sums: Column) -> DataFrame:
+    """:func:`driver_shifts` of several fleets, with the columns ``fleet`` and ``vehicle``."""
+    return stack_fleets({fleet: driver_shifts(trips[fleet], fleet, **sums) for fleet in trips})
+
+
 def plausible_shifts(shifts: DataFrame) -> DataFrame:
     """The shifts that last from 0 to 24 hours, with ``start_hour`` and ``total_hours``."""
     return shifts.withColumns(
@@ -112,14 +124,20 @@ def build_shift_metrics(
     rule: ShiftRule = STANDARD_RULE,
     months: Collection[date] | None = None,
 ) -> DataFrame:
-    """The rows of the shift table, for all or the given months, each month built on its own.
+    """The rows of the shift table, for all or the given months, each month built on its own."""
+    return measure_shifts(usable_trips(trips, months), fleet, rule)
+
+
+def measure_shifts(usable: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE) -> DataFrame:
+    """The rows of the shift table, for trips that are already cleaned and have a ``metric_month``.
 
     ``shift_id`` counts a month's shifts by hack, cab and start. A trip without a hack or cab takes
     a number of its own but has no end, hours or sums, since it cannot be told whose work it is.
     """
     sums = {name: or_zero(amount) for name, amount in _SUMMED_AMOUNTS.items()}
-    shifts = shift_sessions(usable_trips(trips, months), fleet, rule, sums).totals()
+    shifts = shift_sessions(usable, fleet, rule, sums).totals()
     order = [*_pair_order(fleet), "shift_start_time", "first_trip_id"]
+    identified = _is_identified(fleet)
     measured = {
         "shift_end_time": F.col("shift_end_time"),
         "trips_per_shift": F.col("trips").cast("int"),
@@ -133,7 +151,8 @@ def build_shift_metrics(
                 "shift_id": F.col("shift_id").cast("int"),
                 "shift_type": half_of_day("shift_start_time"),
                 "metric_weekday": weekday_name("shift_start_time"),
-                **{name: F.when(_is_identified(fleet), value) for name, value in measured.items()},
+                "metric_month": month_start("shift_start_time"),
+                **{name: F.when(identified, value) for name, value in measured.items()},
             }
         )
         .select(*schemas.shift_metrics(fleet).names)
@@ -156,8 +175,8 @@ def preview_assignment(
 ) -> DataFrame:
     """The first ``rows`` trips of a month in shift order, marked as by :func:`assign_shifts`.
 
-    A trip's marks depend only on trips sorted before it. So a top-k comes first, and the windows
-    see no more than ``rows`` rows however large the month is.
+    A trip's marks depend only on trips sorted before it. So a top-k comes first, with one heap per
+    core rather than per file, and the windows see ``rows`` rows however large the month is.
     """
     breaks = rule.breaks(fleet)
     order = [*_pair_order(fleet), *TRIP_ORDER]
@@ -165,6 +184,7 @@ def preview_assignment(
     pair = Window.partitionBy("hack", fleet.vehicle).orderBy(*TRIP_ORDER)
     return (
         usable_trips(trips, [month])
+        .coalesce(trips.sparkSession.sparkContext.defaultParallelism)
         .orderBy(*order)
         .limit(rows)
         .withColumn("gap", breaks.until - F.lag(breaks.since).over(pair))

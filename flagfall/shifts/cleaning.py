@@ -58,15 +58,21 @@ def identified_trips(trips: DataFrame, vehicle: str) -> DataFrame:
     return usable_trips(trips.where(F.col("hack").isNotNull() & F.col(vehicle).isNotNull()))
 
 
-def clean_period(trips: DataFrame, fleet: Fleet, first_day: date, last_day: date) -> DataFrame:
-    """An analyst's extract of the valid trips in some days' files, with durations in hours.
+def period_trips(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Like :func:`usable_trips`, for the files of any run of days, which is treated as one month.
 
-    Unlike the shift jobs, whose months must not overlap, the extract also keeps a pickup at the
-    very midnight that ends the period.
+    Unlike the monthly jobs, whose months must not overlap, it also keeps a pickup at the very
+    midnight that ends the period.
     """
     in_period = F.col("pudt").between(midnight(first_day), midnight(last_day + timedelta(days=1)))
+    valid = trips.where(has_valid_duration() & in_period & file_day().between(first_day, last_day))
+    return valid.withColumn("metric_month", F.lit(month_of(first_day)))
+
+
+def clean_period(trips: DataFrame, fleet: Fleet, first_day: date, last_day: date) -> DataFrame:
+    """An analyst's extract of :func:`period_trips`, with durations in hours and null for NaN."""
     return (
-        trips.where(has_valid_duration() & in_period & file_day().between(first_day, last_day))
+        period_trips(trips, first_day, last_day)
         .withColumns({name: nan_to_null(name) for name in (*CHARGES, "distance", "total_amount")})
         .select(
             "trip_id",

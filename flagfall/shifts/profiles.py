@@ -27,37 +27,35 @@ USUAL_SHIFT_HOURS = (7, 12)
 _PADDING_ANSWERS = {"lead_seconds": "minutes_to_first_trip", "tail_seconds": "minutes_to_home"}
 
 
-def weekday_profile(shifts: DataFrame) -> DataFrame:
-    """Length, cruising and ``fare`` of the shifts that end after they start.
+def monthly_summary(shifts: DataFrame) -> DataFrame:
+    """Per ``fleet`` and month: hacks, cabs, and the length, cruising and ``fare`` of shifts.
 
-    One row per weekday and half of the day, with ``ALL`` for the totals over either or both.
+    Only shifts that end after they start count, as in :func:`weekday_profile`.
     """
-    labels = ["metric_weekday", "shift_type"]
-    sums = [F.sum(name).alias(name) for name in ("trips", "trip_seconds", "fare", "seconds")]
-    hours = seconds_to_hours("seconds")
     return (
-        shifts.where(F.col("shift_end_time") > F.col("shift_start_time"))
-        .withColumns(
-            {
-                "metric_weekday": weekday_name("shift_start_time"),
-                "shift_type": half_of_day("shift_start_time"),
-                "seconds": in_seconds(shift_length()),
-            }
-        )
-        .cube(*labels)
-        .agg(F.count("*").alias("shifts"), *sums)
-        .fillna("ALL", labels)
-        .select(
-            *labels,
-            "shifts",
-            (F.col("trips") / F.col("shifts")).alias("mean_trips"),
-            (hours / F.col("shifts")).alias("mean_hours"),
-            (1 - F.col("trip_seconds") / F.col("seconds").cast("double")).alias("cruise_fraction"),
-            (F.col("fare") / hours).alias("fare_per_hour"),
+        _timed(shifts)
+        .groupBy("fleet", "metric_month")
+        .agg(
+            F.count_distinct("hack").alias("drivers"),
+            F.count_distinct("vehicle").alias("vehicles"),
+            *_profile(),
         )
     )
 
 
+def weekday_profile(shifts: DataFrame) -> DataFrame:
+    """Length, cruising and ``fare`` of the shifts that end after they start.
+
+    One row per weekday and half of the day, with ``ALL`` for the totals over either or both.
+    """
+    labels = {
+        "metric_weekday": weekday_name("shift_start_time"),
+        "shift_type": half_of_day("shift_start_time"),
+    }
+    profile = _timed(shifts).withColumns(labels).cube(*labels).agg(*_profile())
+    return profile.fillna("ALL", list(labels))
+
+
 def length_percentiles(shifts: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Exact percentiles of shift hours per month and half of the day, and the share of usual ones.
 
@@ -142,3 +140,18 @@ def pad_shifts(shifts: DataFrame, answers: DataFrame) -> DataFrame:
             plus_seconds("shift_end_time", "tail_seconds").alias("padded_end"),
         )
     )
+
+
+def _timed(shifts: DataFrame) -> DataFrame:
+    return shifts.where(F.col("shift_end_time") > F.col("shift_start_time"))
+
+
+def _profile() -> list[Column]:
+    seconds = F.sum(in_seconds(shift_length())).cast("double")
+    return [
+        F.count("*").alias("shifts"),
+        F.avg("trips").alias("mean_trips"),
+        (seconds_to_hours(seconds) / F.count("*")).alias("mean_hours"),
+        (1 - F.sum("trip_seconds") / seconds).alias("cruise_fraction"),
+        (F.sum("fare") / seconds_to_hours(seconds)).alias("fare_per_hour"),
+    ]

@@ -74,6 +74,12 @@ def survey_padded_shifts(spark: SparkSession, sf_dir: str, fleet: Fleet = YELLOW
     return profiles.pad_shifts(_shifts(spark, sf_dir, fleet), answers)
 
 
+def monthly_shift_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both fleets' shifts month by month, to track how the work changes."""
+    trips = Dataset(spark, sf_dir).trips_by_fleet()
+    return profiles.monthly_summary(building.fleet_shifts(trips, fare=or_zero("fare")))
+
+
 def shift_weekday_profile(spark: SparkSession, sf_dir: str, fleet: Fleet = YELLOW) -> DataFrame:
     """Shift length, cruising and takings by weekday and half of the day, with totals."""
     return profiles.weekday_profile(_shifts(spark, sf_dir, fleet, fare=or_zero("fare")))

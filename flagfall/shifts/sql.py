@@ -84,10 +84,10 @@ def shift_table(cab: str = "med", where: str = "true") -> str:
     """
 
 
-def driver_shifts(*, idle: bool = False, period: str = "metric_month") -> str:
-    """The unrounded yellow shifts of known hacks and cabs."""
+def driver_shifts(cab: str = "med", *, idle: bool = False, period: str = "metric_month") -> str:
+    """A fleet's unrounded shifts of known hacks and cabs."""
     return f"""(
-        SELECT hack, med,
+        SELECT hack, {cab},
             first(trip_id ORDER BY pudt, trip_id) AS first_trip_id,
             min(pudt) AS shift_start_time,
             {_LAST_DROPOFF} AS shift_end_time,
@@ -99,9 +99,9 @@ def driver_shifts(*, idle: bool = False, period: str = "metric_month") -> str:
             sum(trip_time_secs) AS trip_seconds,
             sum({cents("trip.fare")} + {cents("tip")}) AS earnings_cents,
             {summed("trip.fare")} AS fare
-        FROM {marked_trips(idle=idle, period=period)} AS trip
-        WHERE hack IS NOT NULL AND med IS NOT NULL
-        GROUP BY {period}, shift_id, hack, med
+        FROM {marked_trips(cab, idle=idle, period=period)} AS trip
+        WHERE hack IS NOT NULL AND {cab} IS NOT NULL
+        GROUP BY {period}, shift_id, hack, {cab}
     )"""
 
 
@@ -209,11 +209,24 @@ SURVEY_PADDED_SHIFTS = f"""
     )
 """
 
+_PROFILE = """
+    count(*) AS shifts, avg(trips) AS mean_trips, avg(hours) AS mean_hours,
+    1 - sum(trip_seconds) / sum(hours * 3600) AS cruise_fraction,
+    sum(fare) / sum(hours) AS fare_per_hour
+"""
+
+MONTHLY_SHIFT_SUMMARY = f"""
+    SELECT fleet, start_month AS metric_month, count(DISTINCT hack) AS drivers,
+        count(DISTINCT med) AS vehicles, {_PROFILE}
+    FROM (
+        SELECT 'med' AS fleet, * FROM {SHIFTS} UNION ALL SELECT 'shl', * FROM {driver_shifts("shl")}
+    )
+    WHERE hours > 0 GROUP BY fleet, start_month
+"""
+
 SHIFT_WEEKDAY_PROFILE = f"""
     SELECT coalesce(weekday, 'ALL') AS metric_weekday, coalesce(half, 'ALL') AS shift_type,
-        count(*) AS shifts, avg(trips) AS mean_trips, avg(hours) AS mean_hours,
-        1 - sum(trip_seconds) / sum(hours * 3600) AS cruise_fraction,
-        sum(fare) / sum(hours) AS fare_per_hour
+        {_PROFILE}
     FROM (SELECT *, dayname(shift_start_time) AS weekday, shift_type AS half FROM {SHIFTS})
     WHERE hours > 0
     GROUP BY CUBE (weekday, half)

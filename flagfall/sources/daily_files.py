@@ -1,5 +1,6 @@
 """A fleet's folder of daily trip files, named like ``med_trips_2024-01-05.parquet``."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +16,8 @@ from flagfall.months import month_of
 from flagfall.sources import files
 from flagfall.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 # A day that Spark writes is a folder of parts, ``daily_file=<name>``, so it may be of any size.
 _FOLDER_COLUMN = "daily_file"
 _FOLDER_PREFIX = f"{_FOLDER_COLUMN}="
@@ -23,7 +26,7 @@ _ROW_BITS = 40
 
 
 class MissingColumns(ValueError):
-    """The daily files lack a column that shifts need."""
+    """A daily file lacks a column that shifts need."""
 
 
 @dataclass(frozen=True)
@@ -78,8 +81,8 @@ class DailyFiles:
         schema = schemas.taxi_trips(self.fleet)
         if not names:
             return no_rows(self.spark, schema)
+        self._require_columns(names)
         paths = [files.literal_path(self.folder, name) for name in names]
-        self._require_columns(paths)
         listing = F.split(F.lit("/".join(n.removeprefix(_FOLDER_PREFIX) for n in names)), "/")
         first_id = F.shiftleft(F.array_position(listing, F.col("file_name")), _ROW_BITS)
         return (
@@ -90,15 +93,17 @@ class DailyFiles:
             .select(*schema.names)
         )
 
-    def _require_columns(self, paths: list[str]) -> None:
-        """Files stack by column name, so a column is missing only if none of them has it."""
-        missing = set(self._stored_schema.names) - _OPTIONAL_COLUMNS
-        for checked in (paths[:1], paths):
-            stored = self.spark.read.parquet(*checked, mergeSchema=True, recursiveFileLookup=True)
-            missing -= {name.lower() for name in stored.columns}
-            if not missing:
-                return
-        raise MissingColumns(f"The daily files in {self.folder} lack {', '.join(sorted(missing))}")
+    def _require_columns(self, names: list[str]) -> None:
+        """Every file must say who drove what, and when. An amount need only be in some of them."""
+        stored = files.parquet_columns(self.spark, self.folder, names)
+        needed = set(self._stored_schema.names) - _OPTIONAL_COLUMNS
+        essential = {"hack", self.fleet.vehicle, "pudt", "dodt", "trip_time_secs"}
+        essential |= needed.difference(*stored.values())
+        for name, columns in stored.items():
+            if missing := essential - columns:
+                raise MissingColumns(f"{self.folder}/{name} lacks {', '.join(sorted(missing))}")
+            if missing := needed - columns:
+                log.warning("%s has no %s, read as null", name, ", ".join(sorted(missing)))
 
 
 def _daily_file_name() -> Column:

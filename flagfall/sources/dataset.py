@@ -31,9 +31,13 @@ class Dataset:
         """The rows of all of a fleet's daily files, each with its ``file_name``."""
         return self._read(f"{fleet.code}_trips", schemas.taxi_trips(fleet))
 
+    def trips_by_fleet(self) -> dict[Fleet, DataFrame]:
+        """Each fleet's :meth:`taxi_trips`."""
+        return {fleet: self.taxi_trips(fleet) for fleet in FLEETS}
+
     def both_fleets(self) -> DataFrame:
         """The trips of both fleets, as :func:`stack_fleets` gives them."""
-        return stack_fleets({fleet: self.taxi_trips(fleet) for fleet in FLEETS})
+        return stack_fleets(self.trips_by_fleet())
 
     def fhv_trips(self) -> DataFrame:
         """Traditional for-hire trips, dispatched by a base."""

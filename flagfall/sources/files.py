@@ -1,7 +1,7 @@
 """Listings, marker files and staging folders on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -9,6 +9,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+_HIDDEN_PREFIXES = ("_", ".")
+
+# A top-level line of a printed Parquet schema: repetition, type, name.
+_PARQUET_COLUMN = re.compile(r"^  \w+ \S+ (\w+)(?:;| [({=])", re.MULTILINE)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -26,7 +32,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
 
 
 def literal_path(folder: str, name: str) -> str:
@@ -34,6 +40,22 @@ def literal_path(folder: str, name: str) -> str:
     return folder + "/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
+def parquet_columns(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, set[str]]:
+    """The lower-case columns of some Parquet files, or folders of parts, from one footer each."""
+    system, location = _locate(spark, folder)
+    settings, parquet = system.getConf(), spark._jvm.org.apache.parquet
+    read_footer = parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    columns = {}
+    for name in names:
+        for part in system.listStatus(location.suffix(f"/{name}")):
+            if not part.getPath().getName().startswith(_HIDDEN_PREFIXES):
+                schema = read_footer(settings, part, schema_only).getFileMetaData().getSchema()
+                columns[name] = set(_PARQUET_COLUMN.findall(schema.toString().lower()))
+                break
+    return columns
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small marker file."""
     system, location = _locate(spark, path)

@@ -35,9 +35,16 @@ class Table:
     partition_by: Sequence[str] = ()
 
     def create(self) -> None:
-        """Create the table if it is missing; raise if the folder holds a table of another type."""
+        """Create the table if it is missing.
+
+        Every write does this first, and it raises if the folder holds another type of table or
+        other files. So a mistyped path is not overwritten.
+        """
         marker, declared = f"{self.path}/_schema.txt", self.schema.simpleString()
         if not files.exists(self.spark, marker):
+            own = f"{self.partition_by[0]}=" if self.partition_by else "part-"
+            if not all(name.startswith(own) for name in files.list_names(self.spark, self.path)):
+                raise ValueError(f"{self.path} holds files that are no part of this table")
             files.write_text(self.spark, marker, declared)
         elif (stored := files.read_text(self.spark, marker)) != declared:
             raise ValueError(f"{self.path} holds a table of type {stored}, not {declared}")

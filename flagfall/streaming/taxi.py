@@ -160,7 +160,8 @@ def follow_idle_shifts(
 
 def _months_within_reach(table: Table, new: DataFrame, rest_hours: float) -> set[date]:
     """The start months of the ``new`` shifts, and of the stored shifts that they might join."""
-    start, end, rest = F.col("shift_start_time"), F.col("shift_end_time"), interval(hours=rest_hours)
+    start, end = F.col("shift_start_time"), F.col("shift_end_time")
+    rest = interval(hours=rest_hours)
     reaches = (
         new.groupBy("start_month")
         .agg(day_of(F.min(start) - rest).alias("first"), day_of(F.max(end) + rest).alias("last"))

@@ -6,13 +6,18 @@ them.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.sources.files import staging_folder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 SLICE_ROWS = "spark.flagfall.sliceRows"
 BROADCAST_BYTES = "spark.flagfall.broadcastBytes"
+_RUN_FOLDER = "spark.flagfall.runFolder"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -45,7 +50,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's new folders when it ends. Its DataFrames must not be used after that."""
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        spark.conf.set(_RUN_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_RUN_FOLDER)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ TABLES = {
     "history_lines": schemas.HISTORY_LINES,
     "driver_surveys": schemas.DRIVER_SURVEYS,
 }
-DECEMBER = date(2023, 12, 1)
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2024, month, 1) for month in range(1, 6))
 
 _trip_ids = count(1)

@@ -48,13 +48,21 @@ def test_files_stack_by_column_name(daily, tmp_path):
 
 def test_a_missing_column_is_named(daily, tmp_path):
     pq.write_table(stored(1.0).drop_columns(["tip", "dodt"]), tmp_path / "a_2024-01-05.parquet")
-    with pytest.raises(MissingColumns, match="lack dodt, tip"):
+    with pytest.raises(MissingColumns, match="lacks dodt, tip"):
+        daily.read_months([JANUARY])
+
+
+def test_one_file_without_durations_is_an_error_not_a_day_without_trips(daily, tmp_path):
+    pq.write_table(stored(1.0), tmp_path / "a_2024-01-05.parquet")
+    pq.write_table(stored(1.0).drop_columns("trip_time_secs"), tmp_path / "a_2024-01-06.parquet")
+    with pytest.raises(MissingColumns, match="a_2024-01-06.parquet lacks trip_time_secs"):
         daily.read_months([JANUARY])
 
 
 def test_trips_without_ids_are_ordered_by_file_and_position(daily, tmp_path):
     for day, fares in (("06", (3.0, 4.0)), ("05", (1.0, 2.0))):
-        pq.write_table(stored(*fares).drop_columns("trip_id"), tmp_path / f"a_2024-01-{day}.parquet")
+        without_ids = stored(*fares).drop_columns("trip_id")
+        pq.write_table(without_ids, tmp_path / f"a_2024-01-{day}.parquet")
     trips = daily.read_months([JANUARY]).orderBy("trip_id").collect()
     assert [trip.fare for trip in trips] == [1.0, 2.0, 3.0, 4.0]
     assert len({trip.trip_id for trip in trips}) == 4

@@ -51,7 +51,8 @@ def test_without_long_breaks_the_threshold_stays(spark, tmp_path):
 def test_shift_patterns_are_stable_and_beat_the_fixed_labels(spark, data):
     clustered = queries.shift_pattern_clusters(spark, data)
     plausible = f"SELECT first_trip_id, hour(shift_start_time), hours FROM {SHIFTS}"
-    assert_rows(clustered.drop("cluster_id"), fetch(data, f"{plausible} WHERE hours BETWEEN 0 AND 24"))
+    plausible += " WHERE hours BETWEEN 0 AND 24"
+    assert_rows(clustered.drop("cluster_id"), fetch(data, plausible))
 
     _, hour, length, own = np.array(clustered.collect()).T
     points = np.c_[np.sin(np.radians(15 * hour)), np.cos(np.radians(15 * hour)), length / 6]
@@ -113,14 +114,14 @@ def test_drivers_who_stop_score_higher(spark, large_data):
 
 
 def test_attrition_scores_do_not_depend_on_later_trips(spark, small_data, tmp_path):
-    def scores(trips):
+    def scores(trips, model):
         months = attrition.driver_months(trips)
-        attrition.train(months, APRIL, str(tmp_path / "model"))
-        scored = attrition.score(months.where(F.col("month") == APRIL), str(tmp_path / "model"))
+        attrition.train(months, APRIL, str(tmp_path / model))
+        scored = attrition.score(months.where(F.col("month") == APRIL), str(tmp_path / model))
         return scored.select("tlc_driver_license_num", "stop_probability").collect()
 
     trips = Dataset(spark, small_data).hv_trips()
-    assert_rows(scores(trips), scores(trips.where(f"pickup_datetime < '{MAY}'")))
+    assert_rows(scores(trips, "all"), scores(trips.where(f"pickup_datetime < '{MAY}'"), "early"))
 
 
 def test_the_forecast_beats_the_mean_without_seeing_the_month(spark, large_data):

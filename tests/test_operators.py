@@ -57,7 +57,8 @@ def test_copies_of_one_instant_are_cut_into_ordered_slices(spark, events):
 
 
 def test_neighbours_equal_lag_and_lead(strained, events):
-    rows, whole_key = frame(strained, events, EVENTS), Window.partitionBy("key").orderBy("time", "id")
+    rows = frame(strained, events, EVENTS)
+    whole_key = Window.partitionBy("key").orderBy("time", "id")
     assert_rows(
         with_neighbours(rows, TIMELINE, "id").select("id", "previous.id", "next.id"),
         rows.select("id", F.lag("id").over(whole_key), F.lead("id").over(whole_key)),

@@ -79,6 +79,12 @@ def test_one_fleet_cannot_be_written_to_the_table_of_the_other(spark, table):
         shift_table(spark, table.path, GREEN).recreate()
 
 
+def test_a_mistyped_path_is_not_overwritten(spark, folders):
+    with pytest.raises(ValueError, match="no part of this table"):
+        shift_table(spark, folders.trips, YELLOW).recreate()
+    assert len(list(Path(folders.trips).iterdir())) == len(TRIPS)
+
+
 def test_a_backfill_writes_every_month_and_no_table(spark, folders, backups, shifts):
     assert backfills.backfill(spark, YELLOW, folders) == [JANUARY, FEBRUARY, MARCH]
     assert_rows(backups.read(), shifts)

@@ -92,10 +92,11 @@ def test_a_preview_shows_the_first_assigned_trips(trips):
     )
 
 
-def test_only_the_extract_keeps_the_midnight_that_ends_a_month(trips):
-    midnight = trips.where(trips.file_name == LAST_OF_JANUARY)
-    assert cleaning.clean_period(midnight, YELLOW, JANUARY, date(2024, 1, 31)).count() == 1
-    assert cleaning.usable_trips(midnight).count() == 0
+def test_only_a_period_keeps_the_midnight_that_ends_it(trips):
+    period = cleaning.period_trips(trips, JANUARY, date(2024, 1, 31))
+    beyond = building.measure_shifts(period, YELLOW).where("metric_month > '2024-01-01'")
+    assert_rows(beyond.select("shift_id", "metric_month"), [(7, FEBRUARY)])
+    assert cleaning.usable_trips(trips.where(trips.file_name == LAST_OF_JANUARY)).isEmpty()
 
 
 def test_a_night_shift_is_cut_at_the_month_end_and_can_be_recovered(spark):

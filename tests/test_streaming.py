@@ -100,7 +100,8 @@ def test_ingest_routes_each_row_of_each_daily_file_once(spark, tmp_path, path, r
 def test_an_older_trip_changes_only_the_counts_of_a_cab(spark, tmp_path, path, run):
     inbox = Inbox(spark, tmp_path / "inbox", YELLOW_TRIPS)
     table = taxi.vehicle_status_table(spark, path, YELLOW)
-    tied, latest = taxi_trip("2024-03-05 08:00"), taxi_trip("2024-03-05 08:00", hack=None, dodt=None)
+    tied = taxi_trip("2024-03-05 08:00")
+    latest = taxi_trip("2024-03-05 08:00", hack=None, dodt=None)
     other = taxi_trip("2024-03-01 08:00", med="V2")
     for trips in ([latest, other], [tied, taxi_trip("2020-01-01 00:00")]):
         inbox.deliver(*trips)
