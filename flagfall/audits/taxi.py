@@ -33,7 +33,7 @@ def mark_duplicates(trips: DataFrame, fleet: Fleet) -> DataFrame:
 def overlaps(trips: DataFrame, fleet: Fleet) -> DataFrame:
     """Trips that begin before an earlier trip of the same cab has ended."""
     columns = ["trip_id", fleet.vehicle, "pudt", "dodt"]
-    timed = trips.where(has_valid_duration()).select(*columns).dropna()
+    timed = trips.where(has_valid_duration()).dropna(subset=columns)
     return (
         with_reach(timed, Timeline([fleet.vehicle], TRIP_ORDER), "dodt", "busy_until")
         .where(F.col("pudt") < F.col("busy_until"))

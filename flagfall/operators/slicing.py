@@ -8,7 +8,7 @@ exchange a row or two per slice to mend the seams. Where the seams fall never ch
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import day_of
@@ -23,17 +23,22 @@ _BEFORE_ALL_DAYS = -(2**31)
 # Spark sorts on a prefix of the first key, so leading with a hash spares most string comparisons.
 SLICE_HASH = "_slice_hash"
 
-# Sampling costs a scan, which pays once a table holds some dozens of full slices.
 _STORED_BYTES_PER_ROW = 16
-_SLICES_WORTH_SAMPLING = 32
+_FEWEST_CUTS = 64
+_CUTS_OF_A_CROWDED_DAY = 4
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that share ``keys``, sorted by ``order``, which begins with a time."""
+    """Rows that share ``keys``, sorted by ``order``, which begins with a time.
+
+    Only rows that meet ``where`` take part. Giving a costly filter here rather than applying it
+    beforehand spares running it again for the sample that finds crowded days.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
+    where: Column | None = None
 
     @property
     def slice_keys(self) -> list[str]:
@@ -59,22 +64,24 @@ def before(window: WindowSpec) -> WindowSpec:
 def with_slices(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the timeline's slice keys. The slice number never falls along a key's timeline.
 
-    A slice is one calendar day of one key. In a large table, days that are still crowded, be it by
-    copies of a single trip, are cut again at randomly chosen rows.
+    A slice is one calendar day of one key. Unless the whole table fits one slice, days that are
+    still crowded, be it by copies of a single trip, are cut again at randomly chosen rows.
     """
     day = F.coalesce(F.unix_date(day_of(timeline.order[0])), F.lit(_BEFORE_ALL_DAYS)).cast("long")
     rows = rows.withColumn(SLICE, F.shiftleft(day, _PIECE_BITS))
-    target = slice_rows(rows.sparkSession)
-    if estimated_bytes(rows) > target * _STORED_BYTES_PER_ROW * _SLICES_WORTH_SAMPLING:
-        rows = _cut_crowded_days(rows, timeline, target)
+    limit, size = slice_rows(rows.sparkSession), estimated_bytes(rows) // _STORED_BYTES_PER_ROW
+    if size > limit:
+        rows = _cut_crowded_days(rows, timeline, min(limit, size // _FEWEST_CUTS + 1))
+    if timeline.where is not None:
+        rows = rows.where(timeline.where)
     return rows.withColumn(SLICE_HASH, F.xxhash64(*timeline.keys, SLICE))
 
 
 def _cut_crowded_days(rows: DataFrame, timeline: Timeline, target: int) -> DataFrame:
     """Draw one row in ``target`` as a cut, and apply the cuts of the days that drew several.
 
-    The cuts are written out, so every later read and retry slices alike. A row's piece is the
-    number of cuts at or before it, found by binary search.
+    The sample only places seams; no row is dropped. The cuts are written out, so every later read
+    and retry slices alike. A row's piece is the number of cuts at or before it, by binary search.
     """
     day_keys, place = [*timeline.keys, SLICE], F.struct(*timeline.order)
     cuts = materialize(
@@ -82,7 +89,7 @@ def _cut_crowded_days(rows: DataFrame, timeline: Timeline, target: int) -> DataF
         .sample(fraction=1 / target, seed=0)
         .groupBy(*day_keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
+        .where(F.size("_cuts") >= _CUTS_OF_A_CROWDED_DAY)
     )
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:

@@ -9,9 +9,8 @@ from flagfall.fleets import Fleet
 from flagfall.functions.clock import interval
 from flagfall.functions.numbers import quotient
 from flagfall.operators.sequences import with_neighbours
-from flagfall.operators.slicing import Timeline
-from flagfall.shifts.building import GAP_COLUMNS, TRIP_ORDER, ShiftRule
-from flagfall.shifts.cleaning import identified_trips
+from flagfall.shifts.building import GAP_COLUMNS, ShiftRule, identified_timeline
+from flagfall.shifts.cleaning import monthly_trips
 
 _BUCKET_SECONDS = 15 * 60
 _LAST_BUCKET = 24 * 3600 // _BUCKET_SECONDS
@@ -19,10 +18,8 @@ _LAST_BUCKET = 24 * 3600 // _BUCKET_SECONDS
 
 def idle_gaps(both_fleets: DataFrame) -> DataFrame:
     """Each ``fleet`` and ``gap`` from a drop-off to the same hack and cab's next pickup."""
-    timeline = Timeline(["hack", "vehicle", "fleet"], TRIP_ORDER)
-    trips = identified_trips(both_fleets, "vehicle").select(*timeline.keys, *TRIP_ORDER, "dodt")
     return (
-        with_neighbours(trips, timeline, "dodt")
+        with_neighbours(both_fleets, identified_timeline("vehicle", "fleet"), "dodt")
         .where(F.col("previous.dodt").isNotNull())
         .select("fleet", (F.col("pudt") - F.col("previous.dodt")).alias("gap"))
     )
@@ -47,8 +44,7 @@ def sweep_thresholds(trips: DataFrame, fleet: Fleet, rest_hours: Sequence[int])
     No shift is built: shifts are the trips that open one, and a shift has a single trip if the
     next trip opens another.
     """
-    timeline = Timeline(["hack", fleet.vehicle, "metric_month"], TRIP_ORDER)
-    used = identified_trips(trips, fleet.vehicle).select(*timeline.keys, *TRIP_ORDER, "dodt")
+    timeline = identified_timeline(fleet.vehicle, "metric_month")
     gaps = {}
     for kind, (since, until) in GAP_COLUMNS.items():
         gaps[f"{kind}_before"] = F.col(until) - F.col("previous")[since]
@@ -67,7 +63,7 @@ def sweep_thresholds(trips: DataFrame, fleet: Fleet, rest_hours: Sequence[int])
 
     outcomes = F.array(*(outcome(kind, hours) for kind in GAP_COLUMNS for hours in rest_hours))
     return (
-        with_neighbours(used, timeline, "pudt", "dodt")
+        with_neighbours(monthly_trips(trips), timeline, "pudt", "dodt")
         .withColumns(gaps)
         .agg(outcomes.alias("outcomes"))
         .select(F.inline("outcomes"))

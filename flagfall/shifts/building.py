@@ -25,7 +25,7 @@ from flagfall.operators.numbering import number_rows
 from flagfall.operators.sequences import Measure
 from flagfall.operators.sessions import BreakRule, Sessions, earliest, latest_known
 from flagfall.operators.slicing import Timeline, so_far
-from flagfall.shifts.cleaning import identified_trips, usable_trips
+from flagfall.shifts.cleaning import is_identified, is_usable, monthly_trips, usable_trips
 from flagfall.sources.dataset import stack_fleets
 
 REST_HOURS = 4.0
@@ -64,7 +64,8 @@ class ShiftRule:
     def breaks(self, fleet: Fleet) -> BreakRule:
         """The rule on a fleet's columns. Trips without a hack or cab never have a known break."""
         since, until = GAP_COLUMNS[self.gap]
-        return BreakRule(F.col(since), F.when(_is_identified(fleet), F.col(until)), self.rest_hours)
+        known_until = F.when(is_identified(fleet.vehicle), F.col(until))
+        return BreakRule(F.col(since), known_until, self.rest_hours)
 
 
 STANDARD_RULE = ShiftRule()
@@ -75,35 +76,35 @@ def shift_length() -> Column:
     return F.col("shift_end_time") - F.col("shift_start_time")
 
 
+def identified_timeline(vehicle: str, *periods: str) -> Timeline:
+    """The usable trips of each known hack and cab, kept apart by any further columns."""
+    return Timeline(["hack", vehicle, *periods], TRIP_ORDER, is_identified(vehicle) & is_usable())
+
+
 def shift_sessions(
-    usable: DataFrame,
-    fleet: Fleet,
-    rule: ShiftRule = STANDARD_RULE,
-    sums: Mapping[str, Column] | None = None,
-    *,
-    across_months: bool = False,
+    trips: DataFrame, timeline: Timeline, breaks: BreakRule, sums: Mapping[str, Column]
 ) -> Sessions:
-    """The shifts in usable trips, measuring their times, their trip counts and further ``sums``.
+    """The shifts along a timeline, measuring their times, their trip counts and further ``sums``.
 
     A shift ends at the last known drop-off in pickup order, which need not be the latest one.
     """
-    keys = ["hack", fleet.vehicle] if across_months else ["hack", fleet.vehicle, "metric_month"]
     measures = {
         "first_trip_id": Measure(earliest, "trip_id"),
         "shift_start_time": Measure(F.min, "pudt"),
         "shift_end_time": Measure(latest_known, "dodt"),
         "trips": Measure(F.sum, F.lit(1)),
         "trip_seconds": Measure(F.sum, "trip_time_secs"),
+        **{name: Measure(F.sum, value) for name, value in sums.items()},
     }
-    measures |= {name: Measure(F.sum, value) for name, value in (sums or {}).items()}
-    return Sessions(usable, Timeline(keys, TRIP_ORDER), rule.breaks(fleet), measures)
+    return Sessions(trips, timeline, breaks, measures)
 
 
 def driver_shifts(
     trips: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE, **sums: Column
 ) -> DataFrame:
     """One unnumbered, unrounded row per shift of a known hack and cab: the input of analyses."""
-    return shift_sessions(identified_trips(trips, fleet.vehicle), fleet, rule, sums).totals()
+    timeline = identified_timeline(fleet.vehicle, "metric_month")
+    return shift_sessions(monthly_trips(trips), timeline, rule.breaks(fleet), sums).totals()
 
 
 def fleet_shifts(trips: Mapping[Fleet, DataFrame], **sums: Column) -> DataFrame:
@@ -125,19 +126,22 @@ def build_shift_metrics(
     months: Collection[date] | None = None,
 ) -> DataFrame:
     """The rows of the shift table, for all or the given months, each month built on its own."""
-    return measure_shifts(usable_trips(trips, months), fleet, rule)
+    return measure_shifts(monthly_trips(trips, months), fleet, rule, is_usable())
 
 
-def measure_shifts(usable: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE) -> DataFrame:
-    """The rows of the shift table, for trips that are already cleaned and have a ``metric_month``.
+def measure_shifts(
+    trips: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE, where: Column | None = None
+) -> DataFrame:
+    """The rows of the shift table, for the caller's own choice of trips with a ``metric_month``.
 
     ``shift_id`` counts a month's shifts by hack, cab and start. A trip without a hack or cab takes
     a number of its own but has no end, hours or sums, since it cannot be told whose work it is.
     """
     sums = {name: or_zero(amount) for name, amount in _SUMMED_AMOUNTS.items()}
-    shifts = shift_sessions(usable, fleet, rule, sums).totals()
+    timeline = _monthly_timeline(fleet, where)
+    shifts = shift_sessions(trips, timeline, rule.breaks(fleet), sums).totals()
     order = [*_pair_order(fleet), "shift_start_time", "first_trip_id"]
-    identified = _is_identified(fleet)
+    identified = is_identified(fleet.vehicle)
     measured = {
         "shift_end_time": F.col("shift_end_time"),
         "trips_per_shift": F.col("trips").cast("int"),
@@ -161,12 +165,11 @@ def measure_shifts(usable: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_R
 
 def assign_shifts(trips: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE) -> DataFrame:
     """Every usable trip with its break, its start mark and its ``shift_id`` in the shift table."""
-    usable = usable_trips(trips).select("trip_id", "metric_month", *_trip_columns(fleet))
-    timeline = Timeline(["hack", fleet.vehicle, "metric_month"], TRIP_ORDER)
+    timeline = _monthly_timeline(fleet, is_usable())
     return (
-        Sessions(usable, timeline, rule.breaks(fleet), measures={})
+        Sessions(monthly_trips(trips), timeline, rule.breaks(fleet), measures={})
         .numbered_rows(["metric_month"], _pair_order(fleet))
-        .select(*usable.columns, *_assignment_columns())
+        .select("trip_id", "metric_month", *_trip_columns(fleet), *_assignment_columns())
     )
 
 
@@ -203,8 +206,9 @@ def attach_shift_totals(
     trips: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE
 ) -> DataFrame:
     """Every trip of a known hack and cab with the span, hours and fare of its shift."""
-    identified = identified_trips(trips, fleet.vehicle)
-    sessions = shift_sessions(identified, fleet, rule, {"fare_per_shift": or_zero("fare")})
+    timeline = identified_timeline(fleet.vehicle, "metric_month")
+    sums = {"fare_per_shift": or_zero("fare")}
+    sessions = shift_sessions(monthly_trips(trips), timeline, rule.breaks(fleet), sums)
     return sessions.rows_with_totals().select(
         "trip_id",
         F.col("opens").alias("opens_shift"),
@@ -216,8 +220,8 @@ def attach_shift_totals(
     )
 
 
-def _is_identified(fleet: Fleet) -> Column:
-    return F.col("hack").isNotNull() & F.col(fleet.vehicle).isNotNull()
+def _monthly_timeline(fleet: Fleet, where: Column | None) -> Timeline:
+    return Timeline(["hack", fleet.vehicle, "metric_month"], TRIP_ORDER, where)
 
 
 def _pair_order(fleet: Fleet) -> list[Column]:

@@ -26,8 +26,18 @@ def is_filed_in_its_month() -> Column:
     return month_start("pudt") == month_start(file_day())
 
 
+def is_usable() -> Column:
+    """Whether a trip may enter a shift."""
+    return has_valid_duration() & is_filed_in_its_month()
+
+
+def is_identified(vehicle: str) -> Column:
+    """Whether both the hack and the cab are known."""
+    return F.col("hack").isNotNull() & F.col(vehicle).isNotNull()
+
+
 def rejection_reason() -> Column:
-    """The first reason for which :func:`usable_trips` leaves a trip out; null if it keeps it."""
+    """The first reason for which a trip is not usable; null if it is."""
     return (
         F.when(file_day().isNull(), "stray_file")
         .when(F.col("trip_time_secs").isNull(), "no_duration")
@@ -45,17 +55,16 @@ def route_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def usable_trips(trips: DataFrame, months: Collection[date] | None = None) -> DataFrame:
-    """Valid, rightly filed trips of all or the given months, each with its ``metric_month``."""
+def monthly_trips(trips: DataFrame, months: Collection[date] | None = None) -> DataFrame:
+    """The trips picked up in any or the given months, each with that ``metric_month``."""
     if months is not None:
         trips = trips.where(_picked_up_in(months))
-    usable = trips.where(has_valid_duration() & is_filed_in_its_month())
-    return usable.withColumn("metric_month", month_start("pudt"))
+    return trips.withColumn("metric_month", month_start("pudt"))
 
 
-def identified_trips(trips: DataFrame, vehicle: str) -> DataFrame:
-    """The usable trips of which both the hack and the cab are known."""
-    return usable_trips(trips.where(F.col("hack").isNotNull() & F.col(vehicle).isNotNull()))
+def usable_trips(trips: DataFrame, months: Collection[date] | None = None) -> DataFrame:
+    """The :func:`monthly_trips` that may enter a shift."""
+    return monthly_trips(trips, months).where(is_usable())
 
 
 def period_trips(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:

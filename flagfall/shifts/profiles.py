@@ -18,8 +18,13 @@ from flagfall.functions.clock import (
 from flagfall.functions.numbers import or_zero, quotient
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.numbering import number_rows
-from flagfall.shifts.building import STANDARD_RULE, ShiftRule, shift_length, shift_sessions
-from flagfall.shifts.cleaning import identified_trips
+from flagfall.shifts.building import (
+    STANDARD_RULE,
+    ShiftRule,
+    identified_timeline,
+    shift_length,
+    shift_sessions,
+)
 
 USUAL_SHIFT_HOURS = (7, 12)
 
@@ -89,13 +94,8 @@ def shifts_across_months(
     trips: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE
 ) -> DataFrame:
     """The shifts with pickups in several months, which the monthly jobs cut at the month's end."""
-    sessions = shift_sessions(
-        identified_trips(trips, fleet.vehicle),
-        fleet,
-        rule,
-        {"fare": or_zero("fare")},
-        across_months=True,
-    )
+    timeline = identified_timeline(fleet.vehicle)
+    sessions = shift_sessions(trips, timeline, rule.breaks(fleet), {"fare": or_zero("fare")})
     part = F.struct(month_start("shift_start_time").alias("month"), "trips")
     first_month = F.filter("parts", lambda p: p["month"] == month_start("shift_start_time"))
     first_month_trips = F.aggregate(first_month["trips"], F.lit(0).cast("long"), lambda a, b: a + b)

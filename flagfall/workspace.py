@@ -22,7 +22,7 @@ _RUN_FOLDER = "spark.flagfall.runFolder"
 
 def slice_rows(spark: SparkSession) -> int:
     """About how many rows of one key a single task should have to sort."""
-    return int(spark.conf.get(SLICE_ROWS, "1000000"))
+    return int(spark.conf.get(SLICE_ROWS, "500000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
