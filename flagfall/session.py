@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
-    # JDBC passes wall-clock times through a zone, and UTC has no gaps or repeats.
-    "spark.sql.session.timeZone": "UTC",
+    # JDBC passes wall-clock times through the JVM's zone, and only UTC leaves them as they are.
+    "spark.executorEnv.TZ": "UTC",
     "spark.ui.enabled": "false",
     # Lets Spark delete a checkpoint once nothing reads it, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -21,14 +21,9 @@ def has_valid_duration() -> Column:
     return F.col("trip_time_secs") <= MAX_TRIP_SECONDS
 
 
-def is_filed_in_its_month() -> Column:
-    """Whether the pickup lies in the month of the file that holds the trip."""
-    return month_start("pudt") == month_start(file_day())
-
-
 def is_usable() -> Column:
-    """Whether a trip may enter a shift."""
-    return has_valid_duration() & is_filed_in_its_month()
+    """Whether a trip may enter a shift: it is valid, and lies in a file of its pickup month."""
+    return has_valid_duration() & (month_start("pudt") == month_start(file_day()))
 
 
 def is_identified(vehicle: str) -> Column:
@@ -36,22 +31,22 @@ def is_identified(vehicle: str) -> Column:
     return F.col("hack").isNotNull() & F.col(vehicle).isNotNull()
 
 
-def rejection_reason() -> Column:
-    """The first reason for which a trip is not usable; null if it is."""
-    return (
-        F.when(file_day().isNull(), "stray_file")
+def route_trips(trips: DataFrame) -> DataFrame:
+    """Every trip with its ``file_month`` and its ``outcome``: accepted if usable, or quarantined.
+
+    ``reason`` is the first fault of a quarantined trip.
+    """
+    reason = (
+        F.when(F.col("file_month").isNull(), "stray_file")
         .when(F.col("trip_time_secs").isNull(), "no_duration")
         .when(~has_valid_duration(), "too_long")
         .when(F.col("pudt").isNull(), "no_pickup")
-        .when(~is_filed_in_its_month(), "wrong_month")
+        .when(month_start("pudt") != F.col("file_month"), "wrong_month")
     )
-
-
-def route_trips(trips: DataFrame) -> DataFrame:
-    """Every trip with its ``outcome``, accepted or quarantined, ``reason`` and ``file_month``."""
-    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    return trips.withColumn("reason", rejection_reason()).withColumns(
-        {"outcome": outcome, "file_month": month_start(file_day())}
+    return (
+        trips.withColumn("file_month", month_start(file_day()))
+        .withColumn("reason", reason)
+        .withColumn("outcome", F.when(F.isnull("reason"), "accepted").otherwise("quarantined"))
     )
 
 

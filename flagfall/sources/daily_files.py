@@ -1,7 +1,7 @@
 """A fleet's folder of daily trip files, named like ``med_trips_2024-01-05.parquet``."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +13,7 @@ from flagfall import schemas
 from flagfall.fleets import Fleet
 from flagfall.functions.file_names import day_in_name, unescape
 from flagfall.months import month_of
+from flagfall.operators.joins import stack
 from flagfall.sources import files
 from flagfall.sources.tables import no_rows
 
@@ -60,7 +61,7 @@ class DailyFiles:
         """The trips of every Parquet file that lands in the folder, stray files included."""
         reader = self.spark.readStream.schema(self._stored_schema)
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        trips = reader.parquet(self.folder).withColumn("file_name", _daily_file_name())
+        trips = reader.parquet(self.folder).withColumn("file_name", _name_in_path())
         return trips.select(*schemas.taxi_trips(self.fleet).names)
 
     def write(self, trips: DataFrame, name: Column) -> None:
@@ -77,25 +78,31 @@ class DailyFiles:
         return StructType([f for f in schemas.taxi_trips(self.fleet) if f.name != "file_name"])
 
     def _read(self, names: list[str]) -> DataFrame:
-        """Rows without a ``trip_id`` get one from their file's place and their own within it."""
         schema = schemas.taxi_trips(self.fleet)
         if not names:
             return no_rows(self.spark, schema)
-        self._require_columns(names)
-        paths = [files.literal_path(self.folder, name) for name in names]
-        listing = F.split(F.lit("/".join(n.removeprefix(_FOLDER_PREFIX) for n in names)), "/")
-        first_id = F.shiftleft(F.array_position(listing, F.col("file_name")), _ROW_BITS)
-        return (
-            self.spark.read.schema(self._stored_schema)
-            .parquet(*paths, recursiveFileLookup=True)
-            .withColumn("file_name", _daily_file_name())
-            .withColumn("trip_id", F.coalesce("trip_id", first_id + F.col("_metadata.row_index")))
-            .select(*schema.names)
-        )
-
-    def _require_columns(self, names: list[str]) -> None:
-        """Every file must say who drove what, and when. An amount need only be in some of them."""
         stored = files.parquet_columns(self.spark, self.folder, names)
+        self._require_columns(stored)
+        trips = stack(self._scans(names))
+        if not all("trip_id" in columns for columns in stored.values()):
+            trips = trips.withColumn("trip_id", F.coalesce("trip_id", _place_among(names)))
+        return trips.select(*schema.names)
+
+    def _scans(self, names: list[str]) -> Iterator[DataFrame]:
+        """Written days are read as partitions, which is cheaper than parsing each row's path."""
+        for is_written in (True, False):
+            chosen = [name for name in names if name.startswith(_FOLDER_PREFIX) == is_written]
+            if chosen:
+                options = {"basePath": self.folder} if is_written else {"recursiveFileLookup": True}
+                reader = self.spark.read.schema(self._stored_schema).options(**options)
+                yield reader.parquet(*(files.literal_path(self.folder, n) for n in chosen)).select(
+                    *self._stored_schema.names,
+                    (F.col(_FOLDER_COLUMN) if is_written else _name_in_path()).alias("file_name"),
+                    "_metadata.row_index",
+                )
+
+    def _require_columns(self, stored: dict[str, set[str]]) -> None:
+        """Every file must say who drove what, and when. An amount need only be in some of them."""
         needed = set(self._stored_schema.names) - _OPTIONAL_COLUMNS
         essential = {"hack", self.fleet.vehicle, "pudt", "dodt", "trip_time_secs"}
         essential |= needed.difference(*stored.values())
@@ -106,12 +113,20 @@ class DailyFiles:
                 log.warning("%s has no %s, read as null", name, ", ".join(sorted(missing)))
 
 
-def _daily_file_name() -> Column:
+def _name_in_path() -> Column:
     leaf = F.col("_metadata.file_name")
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     partition_value = F.substr(parent, F.lit(len(_FOLDER_PREFIX) + 1))
+    is_part = leaf.startswith("part-")
     return (
-        F.when(parent.startswith(_FOLDER_PREFIX), unescape(unescape(partition_value)))
-        .when(leaf.startswith("part-") & parent.endswith(".parquet"), unescape(parent))
+        F.when(is_part & parent.startswith(_FOLDER_PREFIX), unescape(unescape(partition_value)))
+        .when(is_part & parent.endswith(".parquet"), unescape(parent))
         .otherwise(unescape(leaf))
     )
+
+
+def _place_among(names: list[str]) -> Column:
+    """An id for the rows of plain files that have none: the file's place, then the row's."""
+    listing = F.split(F.lit("/".join(name.removeprefix(_FOLDER_PREFIX) for name in names)), "/")
+    file_place = F.array_position(listing, F.col("file_name"))
+    return F.shiftleft(file_place, _ROW_BITS) + F.col("row_index")

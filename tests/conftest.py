@@ -15,9 +15,15 @@ from tests.support import settings, write_dataset
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    builder = session_builder("tests").master("local[*]").config("spark.driver.memory", "4g")
-    builder = builder.config("spark.sql.shuffle.partitions", "8")
-    session = builder.config("spark.ui.showConsoleProgress", "false").getOrCreate()
+    session = (
+        session_builder("tests")
+        .master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-Duser.timezone=UTC")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

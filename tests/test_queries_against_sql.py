@@ -1,5 +1,6 @@
 """Each exact query gives what its plain SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -31,15 +32,26 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_ordinary_trips(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), SQL[name], small_data)
+@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+def comparisons(request, spark):
+    """The selected queries run side by side, since each is too small to keep the cores busy."""
+    folder = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    }
+
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_edge_cases(spark, awkward_data, name):
-    compared = assert_matches_sql(QUERIES[name](spark, awkward_data), SQL[name], awkward_data)
-    assert compared > 0
+def test_on_ordinary_trips_and_on_edge_cases(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
