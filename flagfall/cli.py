@@ -1,203 +1,21 @@
 """The command line, for schedulers. It exits with 1 if a job refuses its input."""
 
-import json
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import date
-from pathlib import Path
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from flagfall import schemas
-from flagfall.catalog import ready_made_queries
-from flagfall.fleets import FLEETS, Fleet
-from flagfall.indicators.feeds import Feeds
-from flagfall.indicators.validation import key_conflicts, require_no_conflicts
-from flagfall.months import month_of
+from flagfall.commands import OPTIONS, Command, batch, streams
 from flagfall.operators.keys import KeyViolation
-from flagfall.plans import backfills, reports, shift_loads, trip_tables, warehouse
-from flagfall.plans.folders import FleetFolders
 from flagfall.session import session_builder
-from flagfall.shifts.building import REST_HOURS, ShiftRule
-from flagfall.sources.backups import ShiftBackups, shift_table
-from flagfall.sources.daily_files import DailyFiles, MissingColumns
-from flagfall.sources.database import Database
-from flagfall.sources.dataset import Dataset
-from flagfall.sources.report_files import publish_report
-from flagfall.sources.tables import JournaledTable
-from flagfall.streaming import for_hire, taxi
-from flagfall.streaming.running import Schedule, read_deliveries
+from flagfall.sources.daily_files import MissingColumns
 from flagfall.workspace import tidy_run
 
 log = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, Namespace], object]
-
-_COMMANDS: dict[Command, Sequence[str]] = {}
-
-
-def _fleet(name: str) -> Fleet:
-    for fleet in FLEETS:
-        if name in (fleet.code, fleet.colour):
-            return fleet
-    raise ValueError(name)
-
-
-def _month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
-
-
-_OPTIONS = {
-    "--root": dict(required=True, help="folder of the daily files and of all tables"),
-    "--data": dict(required=True, help="dataset folder, with one Parquet table per feed"),
-    "--fleet": dict(required=True, type=_fleet, help="yellow or green"),
-    "--as-of": dict(type=date.fromisoformat, default=date.today(), help="default: today"),
-    "--month": dict(type=_month, help="yyyy-MM; default: the month before --as-of"),
-    "--months": dict(type=_month, nargs="+", help="yyyy-MM; default: all that have files"),
-    "--rest-hours": dict(type=float, default=REST_HOURS, help="break that ends a shift"),
-    "--resume": dict(action="store_true", help="keep the months whose backup is complete"),
-    "--database": dict(required=True, type=Path, help="JSON file with url and JDBC properties"),
-    "--files": dict(required=True, help="folder of the files to read"),
-    "--csv": dict(required=True, help="file to publish"),
-    "--every": dict(help="keep running and look for files this often, such as '10 minutes'"),
-    "--output": dict(help="new folder for the result as Parquet; default: show some rows"),
-    "name": dict(choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s"),
-}
-
-
-def _command(*options: str) -> Callable[[Command], Command]:
-    def register(function: Command) -> Command:
-        _COMMANDS[function] = options
-        return function
-
-    return register
-
-
-@_command("--root", "--fleet", "--as-of", "--month", "--rest-hours")
-def load_month(spark: SparkSession, args: Namespace) -> object:
-    """Build a month's shifts from the daily files, back them up and load the shift table."""
-    return shift_loads.load_month(
-        spark, args.fleet, _folders(args), month=_chosen_month(args), rest_hours=args.rest_hours
-    )
-
-
-@_command("--root", "--fleet", "--as-of", "--month", "--rest-hours", "--database")
-def load_warehouse(spark: SparkSession, args: Namespace) -> object:
-    """Build a month's shifts from the daily files, back them up and load a database."""
-    shifts = shift_loads.build_month(
-        spark, args.fleet, _folders(args), _chosen_month(args), args.rest_hours
-    )
-    return warehouse.load_warehouse(shifts, args.fleet, _database(spark, args))
-
-
-@_command("--root", "--fleet", "--months", "--rest-hours", "--resume")
-def backfill(spark: SparkSession, args: Namespace) -> object:
-    """Rebuild the monthly shift backups, without touching the shift table."""
-    options = {"rest_hours": args.rest_hours, "resume": args.resume}
-    months = backfills.backfill(spark, args.fleet, _folders(args), args.months, **options)
-    return f"Backed up {len(months)} months"
-
-
-@_command("--root", "--fleet")
-def restore(spark: SparkSession, args: Namespace) -> object:
-    """Load the months that the shift table lacks from the backups."""
-    backups = ShiftBackups(spark, _folders(args).backups, args.fleet)
-    return shift_loads.restore_table(backups, shift_table(spark, _folders(args).table, args.fleet))
-
-
-@_command("--root", "--fleet", "--data")
-def export_daily(spark: SparkSession, args: Namespace) -> None:
-    """Write a fleet's trips as the daily files that the shift jobs read."""
-    trips = Dataset(spark, args.data).taxi_trips(args.fleet)
-    daily = DailyFiles(spark, _folders(args).trips, args.fleet)
-    trip_tables.export_daily_files(trips, daily, f"{daily.folder}_undated")
-
-
-@_command("--data", "--as-of", "--database")
-def extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy the lookback's traditional trips and the base list from a database."""
-    warehouse.extract_lookback(_database(spark, args), args.as_of, args.data)
-
-
-@_command("--root", "--files")
-def seed_report(spark: SparkSession, args: Namespace) -> object:
-    """Create the for-hire report table from older comma-separated files."""
-    table = _report_table(spark, args, "for_hire")
-    rejected = reports.seed_from_files(table, args.files, f"{table.path}_rejects")
-    return f"Rejected {rejected.count()} lines"
-
-
-@_command("--data", "--as-of")
-def check_refresh(spark: SparkSession, args: Namespace) -> None:
-    """Fail if the two feeds yield the same month and class, which a refresh would refuse."""
-    feeds = Feeds.of(Dataset(spark, args.data)).in_lookback(args.as_of)
-    require_no_conflicts(key_conflicts(feeds.counted_trips()))
-
-
-@_command("--root", "--data", "--as-of")
-def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the lookback's for-hire indicators and upsert them."""
-    feeds = Feeds.of(Dataset(spark, args.data))
-    reports.refresh(_report_table(spark, args, "for_hire"), feeds, args.as_of)
-
-
-@_command("--root", "--data", "--as-of", "--csv")
-def publish(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the taxi indicators, roll all sectors up, and write the public CSV file."""
-    sectors = [_report_table(spark, args, "for_hire")]
-    for fleet in FLEETS:
-        sectors.append(_report_table(spark, args, fleet.colour))
-        reports.rebuild_taxi_table(sectors[-1], Dataset(spark, args.data).taxi_trips(fleet), fleet)
-    industry = _report_table(spark, args, "industry")
-    reports.roll_up(industry, sectors, args.as_of)
-    publish_report(industry.read(), args.csv)
-
-
-@_command("--root", "--fleet", "--rest-hours", "--every")
-def follow_shifts(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live copy of the shift table current as daily files arrive."""
-    daily = DailyFiles(spark, _folders(args).trips, args.fleet)
-    table = shift_table(spark, f"{_folders(args).table}_live", args.fleet)
-    schedule = Schedule(f"{table.path}_progress", args.every)
-    taxi.follow_shifts(daily, table, schedule, ShiftRule(args.rest_hours)).awaitTermination()
-
-
-@_command("--root", "--data", "--files", "--every")
-def follow_indicators(spark: SparkSession, args: Namespace) -> None:
-    """Keep live indicators as deliveries land in the subfolders fhv and hv of --files."""
-    feeds = Feeds(
-        read_deliveries(spark, f"{args.files}/fhv", schemas.FHV_TRIPS),
-        read_deliveries(spark, f"{args.files}/hv", schemas.HV_TRIPS),
-        Dataset(spark, args.data).bases(),
-    )
-    table = for_hire.live_indicators_table(spark, f"{args.root}/live_indicators")
-    schedule = Schedule(f"{table.path}_progress", args.every)
-    for_hire.follow_indicators(feeds, table, f"{table.path}_activity", schedule).awaitTermination()
-
-
-@_command("name", "--data", "--output")
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a dataset folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    parser = ArgumentParser(prog="flagfall", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for function, options in _COMMANDS.items():
-        name = function.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        command.set_defaults(run=function)
-        for option in options:
-            command.add_argument(option, **_OPTIONS[option])
-    args = parser.parse_args(argv)
-
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
     spark = session_builder(f"flagfall {args.run.__name__}").getOrCreate()
@@ -212,19 +30,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _folders(args: Namespace) -> FleetFolders:
-    return FleetFolders.under(args.root, args.fleet)
-
-
-def _chosen_month(args: Namespace) -> date:
-    return args.month or month_of(args.as_of, -1)
-
-
-def _report_table(spark: SparkSession, args: Namespace, sector: str) -> JournaledTable:
-    return reports.report_table(spark, f"{args.root}/{sector}_indicators")
-
-
-def _database(spark: SparkSession, args: Namespace) -> Database:
-    """The settings come from a file, so that no password shows in the list of processes."""
-    properties = json.loads(args.database.read_text())
-    return Database(spark, properties.pop("url"), properties)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="flagfall", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    members = [*vars(batch).values(), *vars(streams).values()]
+    for run, options in (member for member in members if isinstance(member, Command)):
+        name = run.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for option in options:
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.select("a", "b").distinct())
     while not passes or not edges.isEmpty():
         passes.append(materialize(_choose_parents(edges, seed=len(passes))))
-        edges = checkpoint(_contract(edges, passes[-1]))
+        edges = checkpoint(_shrink(edges, passes[-1]))
 
     ancestors = passes.pop()
     for parents in reversed(passes):
@@ -66,7 +66,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _shrink(edges: DataFrame, parents: DataFrame) -> DataFrame:
     moved = _follow(_follow(edges, "a", parents), "b", parents).where(F.col("a") != F.col("b"))
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

@@ -2,7 +2,7 @@
 
 Rows are shuffled once, by slice, and folded into *parts*: runs of rows without a break. Only a
 slice's first and last part can belong to a session that goes on in another slice, so only those
-are gathered per key and stitched. No task sees more than one slice, or two parts per slice.
+are gathered per key and stitched. No window holds more than one slice, or two parts per slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -53,20 +53,13 @@ class Sessions:
     rule: BreakRule
     measures: Mapping[str, Measure]
 
-    @property
-    def session_keys(self) -> list[str]:
-        """The columns of :attr:`parts` that identify a session."""
-        return [*self.timeline.keys, "_inside", "_session"]
-
-    @cached_property
-    def parts(self) -> DataFrame:
-        """The measures per session and slice. A part never spans two calendar days."""
-        return self._stitch(self._fold(self._marked))
-
     def totals(self, **over_parts: Column) -> DataFrame:
-        """One row per session: its keys, its measures and any further aggregates of its parts."""
+        """One row per session: its keys, its measures and any further aggregates of its parts.
+
+        A part has the measures of some of the session's rows, all from one calendar day.
+        """
         further = [aggregate.alias(name) for name, aggregate in over_parts.items()]
-        sessions = self.parts.groupBy(*self.session_keys).agg(*combined(self.measures), *further)
+        sessions = self._parts.groupBy(*self._session_keys).agg(*combined(self.measures), *further)
         return sessions.drop("_inside", "_session")
 
     def rows_with_totals(self) -> DataFrame:
@@ -77,8 +70,8 @@ class Sessions:
             return F.struct(*(m.combine(n).over(window).alias(n) for n, m in self.measures.items()))
 
         seams = (
-            self.parts.where(F.col("_inside").isNull())
-            .withColumn("_totals", totals_over(*self.session_keys))
+            self._parts.where(F.col("_inside").isNull())
+            .withColumn("_totals", totals_over(*self._session_keys))
             .groupBy(*self.timeline.slice_keys, "_inside")
             .agg(
                 F.min_by("opens", "_part").alias("_head_opens"),
@@ -108,12 +101,12 @@ class Sessions:
         the other keys, and time breaks ties.
         """
         head = F.struct(SLICE_HASH, SLICE, "opens", F.col("_previous_since").alias("_since"))
-        sessions = self.parts.groupBy(*self.session_keys).agg(
+        sessions = self._parts.groupBy(*self._session_keys).agg(
             F.min(SLICE).alias("_first_slice"),
             earliest("_part").alias("_first_part"),
             F.collect_list(F.when(F.col("_part") == 1, head)).alias("_heads"),
         )
-        # One extra row leads each slice, with the state that the rows before the slice leave.
+        # One extra row per slice brings what earlier rows leave. It has no time, so it sorts first.
         leads = (
             number_rows(sessions, groups, [*key_order, "_first_slice", "_first_part"], "_number")
             .select(*self.timeline.keys, "_number", F.inline("_heads"))
@@ -132,6 +125,14 @@ class Sessions:
             .select(*self.rows.columns, "gap", "opens", "session_no")
         )
 
+    @property
+    def _session_keys(self) -> list[str]:
+        return [*self.timeline.keys, "_inside", "_session"]
+
+    @cached_property
+    def _parts(self) -> DataFrame:
+        return self._stitch(self._fold(self._marked))
+
     @cached_property
     def _sliced(self) -> DataFrame:
         return with_slices(self.rows, self.timeline)

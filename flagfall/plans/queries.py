@@ -26,7 +26,7 @@ from flagfall.sources import report_files
 from flagfall.sources.backups import ShiftBackups, shift_table
 from flagfall.sources.daily_files import DailyFiles
 from flagfall.sources.dataset import Dataset, stack_fleets
-from flagfall.sources.tables import Table
+from flagfall.sources.tables import JournaledTable
 from flagfall.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -191,7 +191,7 @@ def driver_day_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.store_driver_days(feeds, new_folder(spark, "days")).read().drop("key_month")
 
 
-def _refreshed_history(data: Dataset, as_of: date) -> Table:
+def _refreshed_history(data: Dataset, as_of: date) -> JournaledTable:
     table = reports.report_table(data.spark, new_folder(data.spark, "report"))
     table.append(data.indicator_history())
     try:
@@ -201,10 +201,5 @@ def _refreshed_history(data: Dataset, as_of: date) -> Table:
     return table
 
 
-def _taxi_tables(data: Dataset) -> list[Table]:
-    tables = []
-    for fleet in FLEETS:
-        table = reports.report_table(data.spark, new_folder(data.spark, fleet.colour))
-        reports.rebuild_taxi_table(table, data.taxi_trips(fleet), fleet)
-        tables.append(table)
-    return tables
+def _taxi_tables(data: Dataset) -> list[JournaledTable]:
+    return reports.rebuild_taxi_tables(data.both_fleets(), new_folder(data.spark, "taxis"))

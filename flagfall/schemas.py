@@ -44,7 +44,7 @@ CHARGES = ("fare", "surcharge", "mtatax", "tip", "tolls", "improvesurch", "ehail
 
 
 def taxi_trips(fleet: Fleet) -> StructType:
-    """One row of a fleet's daily trip files. ``hack`` is the driver's licence number."""
+    """One row of a fleet's daily trip files. ``hack`` is a taxi driver's licence number."""
     return schema_of(
         trip_id=LONG,
         file_name=TEXT,

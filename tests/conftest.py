@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from flagfall.session import session_builder
+from flagfall.sources.files import StagingFolder
 from flagfall.workspace import BROADCAST_BYTES, SLICE_ROWS
 from tests.awkward import write_awkward_dataset
 from tests.support import settings, write_dataset
@@ -43,6 +45,19 @@ def strained(spark: SparkSession) -> Iterator[SparkSession]:
         yield spark
 
 
+@pytest.fixture
+def stages(monkeypatch: pytest.MonkeyPatch) -> list[Path]:
+    """The staging folders that are made during the test."""
+    made, make = [], StagingFolder.__init__
+
+    def make_and_note(folder: StagingFolder, *arguments: object) -> None:
+        make(folder, *arguments)
+        made.append(Path(folder.path.removeprefix("file:")))
+
+    monkeypatch.setattr(StagingFolder, "__init__", make_and_note)
+    return made
+
+
 @pytest.fixture
 def database_url(spark: SparkSession) -> str:
     """A new Derby database in the session's own memory, which needs no server and keeps no log."""

@@ -2,10 +2,24 @@
 
 import csv
 import json
+import shutil
+from pathlib import Path
+
+import pytest
 
 from flagfall.cli import main
+from flagfall.indicators.feeds import Feeds
 from flagfall.sources.database import Database
-from tests.support import fhv_trip, hv_trip, taxi_trip, write_dataset
+from flagfall.sources.dataset import Dataset
+from tests.compare import assert_rows
+from tests.support import fhv_trip, hv_trip, taxi_trip, write_daily_files, write_dataset
+
+ONE_TRIP_EACH = {
+    "med_trips": [taxi_trip("2024-01-05 08:00")],
+    "fhv_trips": [fhv_trip("2024-01-05 08:00")],
+    "hv_trips": [hv_trip("2024-01-05 08:00")],
+    "bases": [{"lic_no": "B1", "lic_class": "BK"}],
+}
 
 
 def run(command):
@@ -13,7 +27,7 @@ def run(command):
 
 
 def test_from_trips_to_the_shift_table_and_the_warehouse(spark, tmp_path, capsys, database_url):
-    data = write_dataset(tmp_path, med_trips=[taxi_trip("2024-01-05 08:00")])
+    data = write_dataset(tmp_path, **ONE_TRIP_EACH)
     (tmp_path / "database.json").write_text(json.dumps({"url": database_url}))
     fleet = f"--root {tmp_path}/root --fleet yellow"
 
@@ -25,8 +39,6 @@ def test_from_trips_to_the_shift_table_and_the_warehouse(spark, tmp_path, capsys
     assert run(f"load-month {fleet} --as-of 2024-02-15") == 1
     assert run(f"load-warehouse {fleet} --month 2024-01 --database {tmp_path}/database.json") == 0
     assert Database(spark, database_url).count("med_monthly_shift_metrics") == 1
-    assert run(f"follow-shifts {fleet}") == 0
-    assert spark.read.parquet(f"{tmp_path}/root/med_shifts_live").count() == 1
 
 
 def test_from_old_files_and_trips_to_the_public_report(spark, tmp_path):
@@ -54,6 +66,48 @@ def test_from_old_files_and_trips_to_the_public_report(spark, tmp_path):
     ]
 
 
-def test_a_query_is_written_as_parquet(spark, awkward_data, tmp_path):
-    assert run(f"query identifier_audit --data {awkward_data} --output {tmp_path}/out") == 0
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 8
+def test_feeds_from_a_database_and_from_deliveries(spark, tmp_path, database_url):
+    data = write_dataset(tmp_path, **ONE_TRIP_EACH)
+    for table, rows in vars(Feeds.of(Dataset(spark, data))).items():
+        Database(spark, database_url).write(rows, table)
+    (tmp_path / "database.json").write_text(json.dumps({"url": database_url}))
+    remote = f"--database {tmp_path}/database.json --as-of 2024-02-15"
+
+    assert run(f"extract {remote} --data {tmp_path}/copy") == 0
+    delivery = f"--files {data}/copy/fhv_trips.parquet --load-id first"
+    assert run(f"apply-delivery --root {data} {delivery}") == 0
+    assert spark.read.parquet(f"{data}/current_fhv_trips").count() == 1
+    assert run(f"refresh-from-database {remote} --root {data}/a") == 0
+    assert run(f"replay --data {data} --root {data}/b --since 2024-02-15 --as-of 2024-02-21") == 0
+    direct, replayed = (spark.read.parquet(f"{data}/{root}/for_hire_indicators") for root in "ab")
+    assert direct.count() == 2
+    assert_rows(direct, replayed)
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("follow-trips --fleet yellow", "med_trips", 1),
+        ("follow-shifts --fleet yellow", "med_shifts", 1),
+        ("follow-idle-shifts --fleet yellow", "med_idle_shifts", 1),
+        ("follow-vehicles --fleet yellow", "med_vehicles", 1),
+        ("follow-indicators --files {0} --data {0}", "indicators", 2),
+        ("follow-hourly-counts --files {0} --data {0}", "hourly_counts", 1),
+        ("follow-app-trips --files {0}", "hv_trips", 1),
+    ],
+)
+def test_streams_fill_their_live_tables(spark, tmp_path, command, table, rows):
+    root = write_dataset(tmp_path, **ONE_TRIP_EACH)
+    write_daily_files(tmp_path / "med_trips", ONE_TRIP_EACH["med_trips"])
+    for feed in ("fhv", "hv"):
+        (tmp_path / feed).mkdir()
+        shutil.copy(tmp_path / f"{feed}_trips.parquet", tmp_path / feed)
+    assert run(f"{command.format(root)} --root {root}") == 0
+    assert spark.read.parquet(f"{root}/live/{table}").count() == rows
+
+
+def test_a_query_takes_arguments_and_tidies_up(spark, stages, awkward_data, tmp_path):
+    options = f"--data {awkward_data} --output {tmp_path}/out --set fleet=green"
+    assert run(f"query duplicate_taxi_trips {options}") == 0
+    assert spark.read.parquet(f"{tmp_path}/out").where("file_name LIKE 'shl%'").count() > 0
+    assert stages and not any(map(Path.exists, stages))

@@ -12,7 +12,6 @@ from flagfall.plans.folders import FleetFolders
 from flagfall.plans.shift_loads import LoadRefused, LoadReport
 from flagfall.shifts.building import build_shift_metrics
 from flagfall.sources.backups import ShiftBackups, shift_table
-from flagfall.workspace import shared_folder
 from tests.compare import assert_rows
 from tests.support import (
     FEBRUARY,
@@ -65,12 +64,11 @@ def test_the_monthly_job_loads_last_month_once(spark, folders, backups, table, s
 
 
 @pytest.mark.parametrize(("column", "value"), [("shift_id", 1), ("metric_month", None)])
-def test_a_load_with_broken_keys_leaves_no_rows_and_no_stage(spark, table, shifts, column, value):
-    stages = set(Path(shared_folder(spark)).glob("stage-*"))
+def test_a_load_with_broken_keys_leaves_no_rows_and_no_stage(stages, table, shifts, column, value):
     with pytest.raises(LoadRefused):
         shift_loads.append_shifts(shifts.withColumn(column, F.lit(value)), table)
     assert not data_files(table.path)
-    assert set(Path(shared_folder(spark)).glob("stage-*")) == stages
+    assert stages and not any(map(Path.exists, stages))
 
 
 def test_one_fleet_cannot_be_written_to_the_table_of_the_other(spark, table):
