@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,18 +13,19 @@ from flagfall.indicators.feeds import HV_DRIVER
 from flagfall.workspace import checkpoint
 
 _DAYS = BitSet("days", range(1, 32))
-_FEATURES = ("active_days", "idle_days", "idle_doublings", "trip_doublings", "worked_month_before")
+_FEATURES = ("idle_days", "log_active_days", "log_trips", "log_missed_days")
 
 
 def driver_months(hv_trips: DataFrame) -> DataFrame:
     """One row per driver and month worked: features known at its end, and whether they ``stopped``.
 
-    Only ``stopped`` looks at the next month.
+    Idle days are those since the last pickup, and missed days are how many of them would have been
+    worked at the pace kept until then. Only ``stopped`` looks at the next month.
     """
     month = F.col("month")
-    career = Window.partitionBy(HV_DRIVER).orderBy(month)
-    previous, following = F.lag(month).over(career), F.lead(month).over(career)
+    following = F.lead(month).over(Window.partitionBy(HV_DRIVER).orderBy(month))
     idle_days = F.datediff(F.last_day(month), day_of("last_pickup"))
+    pace = _DAYS.size() / F.dayofmonth("last_pickup")
     return (
         hv_trips.where(F.col(HV_DRIVER).isNotNull() & F.col("pickup_datetime").isNotNull())
         .groupBy(HV_DRIVER, month_start("pickup_datetime").alias("month"))
@@ -35,11 +36,10 @@ def driver_months(hv_trips: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "active_days": _DAYS.size(),
                 "idle_days": idle_days,
-                "idle_doublings": F.log2(idle_days + 1),
-                "trip_doublings": F.rint(F.log2("trips")),
-                "worked_month_before": previous.eqNullSafe(F.add_months(month, -1)),
+                "log_active_days": F.log2(_DAYS.size()),
+                "log_trips": F.rint(F.log2("trips")),
+                "log_missed_days": F.log2(1 + idle_days * pace),
                 "stopped": ~following.eqNullSafe(F.add_months(month, 1)),
             }
         )
@@ -61,16 +61,15 @@ def train(months: DataFrame, scored_month: date, model_path: str) -> None:
         F.col("id").alias("stopped"), *(F.lit(0.0) for _ in _FEATURES), F.lit(1)
     )
     examples = checkpoint(_with_vector(cells.sortWithinPartitions(cells.columns).union(prior)))
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="stopped", weightCol="count", regParam=0.01, tol=1e-4
-    )
+    regression = LogisticRegression(labelCol="stopped", weightCol="count", regParam=0.01)
     regression.fit(examples).save(model_path)
 
 
 def score(months: DataFrame, model_path: str) -> DataFrame:
     """Add ``stop_probability``, from the saved model."""
-    model = GeneralizedLinearRegressionModel.load(model_path).setPredictionCol("stop_probability")
-    return model.transform(_with_vector(months)).drop("features")
+    scored = LogisticRegressionModel.load(model_path).transform(_with_vector(months))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*months.columns, probability.alias("stop_probability"))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

@@ -113,15 +113,27 @@ def test_drivers_who_stop_score_higher(spark, large_data):
     assert ((score >= 0) & (score <= 1)).all()
 
 
-def test_attrition_scores_do_not_depend_on_later_trips(spark, small_data, tmp_path):
-    def scores(trips, model):
-        months = attrition.driver_months(trips)
-        attrition.train(months, APRIL, str(tmp_path / model))
-        scored = attrition.score(months.where(F.col("month") == APRIL), str(tmp_path / model))
-        return scored.select("tlc_driver_license_num", "stop_probability").collect()
+def attrition_scores(history, months, model_path):
+    attrition.train(history, APRIL, str(model_path))
+    scored = attrition.score(months.where(F.col("month") == APRIL), str(model_path))
+    return sorted(scored.select("tlc_driver_license_num", "stop_probability").collect())
+
 
+def test_attrition_scores_do_not_depend_on_later_trips(spark, small_data, tmp_path):
     trips = Dataset(spark, small_data).hv_trips()
-    assert_rows(scores(trips, "all"), scores(trips.where(f"pickup_datetime < '{MAY}'"), "early"))
+    everything = attrition.driver_months(trips)
+    earlier = attrition.driver_months(trips.where(f"pickup_datetime < '{MAY}'"))
+    assert_rows(
+        attrition_scores(everything, everything, tmp_path / "everything"),
+        attrition_scores(earlier, earlier, tmp_path / "earlier"),
+    )
+
+
+def test_the_attrition_fit_holds_with_a_thousand_times_as_many_drivers(spark, large_data, tmp_path):
+    months = attrition.driver_months(Dataset(spark, large_data).hv_trips())
+    crowd = months.withColumn("twin", F.explode(F.sequence(F.lit(1), F.lit(1000))))
+    few = dict(attrition_scores(months, months, tmp_path / "few"))
+    assert dict(attrition_scores(crowd, months, tmp_path / "many")) == pytest.approx(few, abs=0.05)
 
 
 def test_the_forecast_beats_the_mean_without_seeing_the_month(spark, large_data):
