@@ -98,9 +98,10 @@ def count_events_within(
         F.lit(0).alias("_step"), F.count("*").alias("_events")
     )
     probes = intervals.select("*", _boundaries(start, -1, end, 1))
+    tie_breakers = [name for name in intervals.columns if name not in keys]
     swept = with_running(
         checkpoint(probes.unionByName(instants, allowMissingColumns=True)),
-        Timeline(keys, ["_time", "_step"]),
+        Timeline(keys, ["_time", "_step", *tie_breakers]),
         {
             "_later": Measure(F.sum, F.coalesce("_events", F.lit(0))),
             "_next": Measure(F.min, F.when(F.col("_step") == 0, F.col("_time"))),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators import joins
 from flagfall.operators.components import connected_components
-from flagfall.operators.intervals import merge_intervals, split_by_hour
+from flagfall.operators.intervals import count_events_within, merge_intervals, split_by_hour
 from flagfall.operators.keys import KeyViolation, merge, require_valid_keys
 from flagfall.operators.numbering import number_rows
 from flagfall.operators.sequences import Measure, with_neighbours, with_running
@@ -91,6 +91,17 @@ def test_merged_intervals_equal_a_sequential_merge(strained, events):
     assert_rows(merged, expected)
 
 
+def test_events_within_intervals_equal_a_count_of_pairs(strained, events):
+    expected = []
+    for span in events:
+        same_key = (event["time"] for event in events if event["key"] == span["key"])
+        inside = [time for time in same_key if span["time"] <= time <= span["end"]]
+        expected.append((span["id"], len(inside), min(inside)))
+    rows = frame(strained, events, EVENTS)
+    counted = count_events_within(rows, rows, ["key"], "time", "end", "time")
+    assert_rows(counted.select("id", "events", "first_event"), expected)
+
+
 def test_hours_of_a_very_long_interval_add_up(spark):
     start, end = datetime(2024, 1, 1, 10, 30), datetime(2026, 1, 1, 3)
     hours = split_by_hour(frame(spark, [{"time": start, "end": end}], EVENTS), "time", "end")
