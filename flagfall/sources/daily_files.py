@@ -39,11 +39,16 @@ class DailyFiles:
     fleet: Fleet
 
     def days(self) -> dict[str, date]:
-        """The day of each daily file, by name. Stray files have no day and are left out."""
+        """The day of each daily file, by name.
+
+        Stray files have no day and are left out. So is a delivered file for which a day of the
+        same name has been written, or its trips would count twice.
+        """
         if not files.exists(self.spark, self.folder):
             raise FileNotFoundError(f"There is no folder of daily files at {self.folder}")
         names = files.list_names(self.spark, self.folder)
-        return {name: day for name in names if (day := day_in_name(name))}
+        replaced = {n.removeprefix(_FOLDER_PREFIX) for n in names if n.startswith(_FOLDER_PREFIX)}
+        return {n: day for n in names if n not in replaced and (day := day_in_name(n))}
 
     def months(self) -> list[date]:
         """The months that have files."""
@@ -58,7 +63,10 @@ class DailyFiles:
         return self._read([name for name, day in self.days().items() if month_of(day) in months])
 
     def stream(self) -> DataFrame:
-        """The trips of every Parquet file that lands in the folder, stray files included."""
+        """The trips of every Parquet file that lands in the folder, stray files included.
+
+        A stream sees only what is added: a day that is written again arrives again.
+        """
         reader = self.spark.readStream.schema(self._stored_schema)
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
         trips = reader.parquet(self.folder).withColumn("file_name", _name_in_path())

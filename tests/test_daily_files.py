@@ -81,6 +81,7 @@ def test_exporting_again_replaces_days_and_keeps_the_others(spark, tmp_path):
     daily, undated = DailyFiles(spark, str(tmp_path / "med"), YELLOW), str(tmp_path / "undated")
     first, second = taxi_trip("2024-01-01 10:00"), taxi_trip("2024-01-02 10:00", fare=2.0)
     without_pickup = taxi_trip("2024-01-02 11:00", pudt=None)
+    write_daily_files(daily.folder, [first])
     for trips in ([first, second, second], [second | {"fare": 3.0}, without_pickup]):
         export_daily_files(frame(spark, trips), daily, undated)
     assert_rows(daily.read_months([JANUARY]).select("fare"), [(10.0,), (3.0,)])
