@@ -32,7 +32,7 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
 def comparisons(request, spark):
     """The selected queries run side by side, since each is too small to keep the cores busy."""
     folder = request.getfixturevalue(request.param)
@@ -43,15 +43,16 @@ def comparisons(request, spark):
     }
 
     def compare(name):
-        return assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+        compared = assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+        assert compared > 0 or request.param == "empty_data"
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_ordinary_trips_and_on_edge_cases(comparisons, name):
-    assert comparisons[name].result() > 0
+def test_on_ordinary_trips_edge_cases_and_no_trips(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
