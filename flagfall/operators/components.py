@@ -16,7 +16,7 @@ from flagfall.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the text nodes ``a`` and ``b``, each ``node`` and its ``component``.
+    """For edges between the nodes ``a`` and ``b``, each ``node`` and its ``component``.
 
     A component is named by one of its nodes, and which one is arbitrary. The joins read stored
     tables, which is what lets adaptive execution split a hub's edges over many tasks.
@@ -58,9 +58,10 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
             )
 
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns(priorities)
-        .mapInArrow(batch_roots, "node string, root string, priority long")
+        .mapInArrow(batch_roots, f"node {node_type}, root {node_type}, priority long")
         .groupBy("node")
         .agg(F.min(F.struct("priority", "root"))["root"].alias("parent"))
     )

@@ -26,6 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its full address with the scheme."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark hides; none if there is no folder."""
     system, location = _locate(spark, folder)

@@ -4,9 +4,10 @@ Intermediate results go to storage that every executor can reach, so losing an e
 them.
 """
 
+import math
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 SLICE_ROWS = "spark.flagfall.sliceRows"
 BROADCAST_BYTES = "spark.flagfall.broadcastBytes"
 _RUN_FOLDER = "spark.flagfall.runFolder"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -35,6 +37,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_count(spark: SparkSession, work: float, per_task: float) -> int:
+    """Enough tasks that each gets about ``per_task`` of the ``work`` at most, and no core idles."""
+    return max(math.ceil(work / per_task), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give some of the session's settings other ``values`` until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -71,8 +94,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: readers can prune it and its size is known."""
+    """Like :func:`checkpoint`, but as Parquet: readers can prune it and its size is known.
+
+    The shuffle files behind the table are freed at once, since nothing will read them again.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    with settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

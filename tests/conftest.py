@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 from flagfall.session import session_builder
 from flagfall.sources.files import StagingFolder
-from flagfall.workspace import BROADCAST_BYTES, SLICE_ROWS
+from flagfall.workspace import BROADCAST_BYTES, SLICE_ROWS, settings
 from tests.awkward import write_awkward_dataset
-from tests.support import settings, write_dataset
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from flagfall.functions import clock, hour_keys, numbers
 from flagfall.functions.bitsets import BitSet
 from flagfall.functions.file_names import day_in_name, file_day
 from flagfall.months import last_day_of, month_of
-from tests.support import settings
+from flagfall.workspace import settings
 
 
 def evaluate(spark, *expressions):

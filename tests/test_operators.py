@@ -16,9 +16,9 @@ from flagfall.operators.numbering import number_rows
 from flagfall.operators.sequences import Measure, with_neighbours, with_running
 from flagfall.operators.slicing import SLICE, Timeline, with_slices
 from flagfall.schemas import INT, LONG, TEXT, TIME, schema_of
-from flagfall.workspace import SLICE_ROWS
+from flagfall.workspace import SLICE_ROWS, settings
 from tests.compare import assert_rows
-from tests.support import frame, settings
+from tests.support import frame
 
 EVENTS = schema_of(key=TEXT, time=TIME, id=LONG, end=TIME, value=LONG)
 TIMELINE = Timeline(["key"], ["time", "id"])

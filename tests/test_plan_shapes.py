@@ -13,7 +13,8 @@ from flagfall.indicators.feeds import Feeds
 from flagfall.shifts.building import driver_shifts
 from flagfall.shifts.cleaning import usable_trips
 from flagfall.sources.dataset import Dataset
-from tests.support import JANUARY, settings
+from flagfall.workspace import settings
+from tests.support import JANUARY
 
 
 def final_plan(rows):

@@ -9,8 +9,9 @@ from flagfall.operators.keys import KeyViolation
 from flagfall.plans import reports
 from flagfall.schemas import INDICATORS
 from flagfall.sources import report_files
+from flagfall.workspace import settings
 from tests.compare import assert_rows
-from tests.support import frame, settings
+from tests.support import frame
 
 REST = ",NA,3,4,5,6.1,7,-0.5,9.0,10.2,,12"
 
