@@ -18,6 +18,7 @@ from flagfall.sources.files import staging_folder
 SHARED_FOLDER = "spark.checkpoint.dir"
 SLICE_ROWS = "spark.flagfall.sliceRows"
 BROADCAST_BYTES = "spark.flagfall.broadcastBytes"
+_FALLBACK_FOLDER = "spark.flagfall.fallbackFolder"
 _RUN_FOLDER = "spark.flagfall.runFolder"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,8 +39,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession, work: float, per_task: float) -> int:
-    """Enough tasks that each gets about ``per_task`` of the ``work`` at most, and no core idles."""
-    return max(math.ceil(work / per_task), spark.sparkContext.defaultParallelism)
+    """The session's shuffle partitions, or more if each would get over ``per_task`` of the work."""
+    return max(math.ceil(work / per_task), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
@@ -61,11 +62,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER, None) or spark.conf.get(_FALLBACK_FOLDER, None)
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = context.getCheckpointDir()
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="flagfall-")
+        folder = folder or tempfile.mkdtemp(prefix="flagfall-")
+        spark.conf.set(_FALLBACK_FOLDER, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -78,13 +81,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def tidy_run(spark: SparkSession) -> Iterator[None]:
-    """Remove the block's new folders when it ends. Its DataFrames must not be used after that."""
-    with staging_folder(spark, shared_folder(spark)) as folder:
-        spark.conf.set(_RUN_FOLDER, folder)
+    """Remove the block's new folders and checkpoints when it ends, and with them its DataFrames."""
+    shared = shared_folder(spark)
+    with staging_folder(spark, shared) as folder, settings(spark, {_RUN_FOLDER: folder}):
+        spark.sparkContext.setCheckpointDir(folder)
         try:
             yield
         finally:
-            spark.conf.unset(_RUN_FOLDER)
+            spark.sparkContext.setCheckpointDir(shared)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

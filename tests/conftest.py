@@ -67,12 +67,12 @@ def database_url(spark: SparkSession) -> str:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +83,9 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
