@@ -6,16 +6,27 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flagfall.functions import ColumnOrName
+from flagfall.functions import ColumnOrName, as_column
 
 _DATED_ENDING = r"^_([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet"
 _ENDING_LENGTH = len("_yyyy-MM-dd.parquet")
 
 
 def file_day(name: ColumnOrName = "file_name") -> Column:
-    """The real date between a name's last underscore and ``.parquet``; null for stray files."""
-    ending = F.substring(name, -_ENDING_LENGTH, _ENDING_LENGTH)
-    return F.regexp_extract(ending, _DATED_ENDING, 1).try_cast("date")
+    """The real date between a name's last underscore and ``.parquet``; null for stray files.
+
+    This runs for every trip, so it tests single bytes where a pattern would be several times
+    slower. Given the dashes and a digit at either end, the cast accepts nothing but a full date.
+    """
+    name = as_column(name)
+
+    def byte(place: int) -> Column:
+        return F.substring(name.cast("binary"), place - _ENDING_LENGTH, 1)
+
+    has_marks = (byte(0) == b"_") & (byte(5) == b"-") & (byte(8) == b"-")
+    has_digits = byte(1).between(b"0", b"9") & byte(10).between(b"0", b"9")
+    text = F.substring(name.cast("binary"), 1 - _ENDING_LENGTH, 10).cast("string")
+    return F.when(name.endswith(".parquet") & has_marks & has_digits, text.try_cast("date"))
 
 
 def day_in_name(name: str) -> date | None:

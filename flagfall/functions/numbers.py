@@ -27,8 +27,12 @@ def finite_or_zero(amount: ColumnOrName) -> Column:
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, halves away from zero; 0 unless the amount is finite."""
-    scaled = finite_or_zero(amount) * 100
+    """An amount in whole cents, halves away from zero; 0 unless the amount is finite.
+
+    The amount is first read to eight decimal places, so 10.075 is a half although the nearest
+    double lies just below it.
+    """
+    scaled = F.rint(finite_or_zero(amount) * 1e8) / 1e6
     return (scaled + F.signum(scaled) / 2).cast("long")
 
 

@@ -3,8 +3,10 @@
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,12 @@ def test_cents_ignore_amounts_that_are_not_finite(spark):
     assert evaluate(spark, *cents) == [29, -13, 0, 0, 0, 0]
 
 
+def test_every_half_cent_goes_away_from_zero(spark):
+    thousandths = spark.range(-199_995, 200_000, 10)
+    expected = (F.col("id") + 5 * F.signum("id")) / 10
+    assert thousandths.where(numbers.cents(F.col("id") / 1000) != expected).collect() == []
+
+
 def test_real_hours(spark):
     keys = {2024022923: True, 2023022900: False, 2024010124: False, 202401010: False, -5: False}
     assert evaluate(spark, *(hour_keys.is_real_hour(F.lit(k)) for k in keys)) == list(keys.values())
@@ -94,6 +102,14 @@ def test_columns_and_listings_agree_on_a_file_day(spark, name, day):
     assert evaluate(spark, file_day(F.lit(name))) == [day]
 
 
+def test_no_change_of_two_characters_makes_columns_and_listings_disagree(spark):
+    name, names = "x_2024-01-05.parquet", []
+    for (i, j), (a, b) in product(combinations(range(1, 13), 2), product("1-+ T_é", repeat=2)):
+        names.append(name[:i] + a + name[i + 1 : j] + b + name[j + 1 :])
+    rows = spark.createDataFrame(pa.table({"file_name": names})).select("*", file_day()).collect()
+    assert [day for _, day in rows] == [day_in_name(name) for name, _ in rows]
+
+
 def test_bit_sets_count_distinct_values_across_words(spark):
     bits = BitSet("seen", range(-99, 100))
     values = [-99, -36, -35, 0, 0, 28, 29, 99, 99]
