@@ -8,7 +8,7 @@ from flagfall.activity.sectors import sector_trips
 from flagfall.audits import for_hire, identifiers, taxi
 from flagfall.fleets import YELLOW, Fleet
 from flagfall.indicators.feeds import Feeds
-from flagfall.sources.dataset import Dataset
+from flagfall.sources.dataset import Dataset, stack_fleets
 
 
 def overlapping_trips(spark: SparkSession, sf_dir: str, fleet: Fleet = YELLOW) -> DataFrame:
@@ -16,6 +16,13 @@ def overlapping_trips(spark: SparkSession, sf_dir: str, fleet: Fleet = YELLOW) -
     return taxi.overlaps(Dataset(spark, sf_dir).taxi_trips(fleet), fleet)
 
 
+def duplicate_trip_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much trips that were filed twice inflate each month's farebox and shift earnings."""
+    trips = Dataset(spark, sf_dir).trips_by_fleet()
+    impact = stack_fleets({fleet: taxi.duplicate_impact(trips[fleet], fleet) for fleet in trips})
+    return impact.select("fleet", *impact.drop("fleet").columns)
+
+
 def meter_consistency_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per cab, how often durations and totals disagree with its own times and charges."""
     return taxi.meter_faults(Dataset(spark, sf_dir).both_fleets())

@@ -3,7 +3,7 @@
 from flagfall.activity.sql import SECTOR_TRIPS
 from flagfall.indicators.sql import IN_APRIL_LOOKBACK, IS_REPORTED, TRIP_MINUTES
 from flagfall.schemas import CHARGES
-from flagfall.shifts.sql import BOTH_FLEETS, FILE_DAY, seconds
+from flagfall.shifts.sql import BOTH_FLEETS, FILE_DAY, IS_USABLE, seconds
 
 _BOTH_FEEDS = """(
     SELECT 'fhv' AS source, datetimeid, pickup_datetime, received_date FROM fhv_trips
@@ -178,3 +178,36 @@ FREQUENT_DRIVER_IDS = f"""
     GROUP BY sector, driver
     QUALIFY estimated_trips * 100 >= sector_trips
 """
+
+
+def _monthly_takings(kept: str) -> str:
+    return f"""(
+        SELECT fleet, metric_month, count(*) AS trips, sum(fare) AS farebox,
+            count(*) FILTER (opens AND vehicle IS NOT NULL) AS shifts,
+            sum(if(vehicle IS NULL, 0, fare + tip)) AS earnings
+        FROM (
+            SELECT *, coalesce({seconds("lag(pudt) OVER pair", "dodt")} >= 4 * 3600, true) AS opens
+            FROM signed WHERE {kept}
+            WINDOW pair AS (PARTITION BY fleet, metric_month, hack, vehicle ORDER BY pudt, trip_id)
+        )
+        GROUP BY ALL
+    )"""
+
+
+DUPLICATE_TRIP_IMPACT = f"""
+    WITH signed AS (
+        SELECT fleet, date_trunc('month', pudt)::DATE AS metric_month, hack, vehicle, pudt, dodt,
+            trip_id, if(isfinite(fare), fare, 0) AS fare, if(isfinite(tip), tip, 0) AS tip,
+            min(trip_id) OVER (PARTITION BY fleet, hack, vehicle, pudt, dodt, trip_time_secs)
+                AS kept_trip_id
+        FROM {BOTH_FLEETS} WHERE hack IS NOT NULL AND {IS_USABLE}
+    )
+    SELECT fleet, metric_month, filed.trips, once.trips AS dedup_trips,
+        filed.farebox, once.farebox AS dedup_farebox,
+        filed.farebox / nullif(once.farebox, 0) AS farebox_ratio,
+        filed.shifts, once.shifts AS dedup_shifts,
+        filed.earnings AS shift_earnings, once.earnings AS dedup_shift_earnings,
+        filed.earnings / nullif(once.earnings, 0) AS shift_earnings_ratio
+    FROM {_monthly_takings("true")} AS filed
+    JOIN {_monthly_takings("trip_id = kept_trip_id")} AS once USING (fleet, metric_month)
+"""

@@ -4,15 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.fleets import Fleet
+from flagfall.functions import ColumnOrName
 from flagfall.functions.clock import day_of, in_seconds
 from flagfall.functions.file_names import file_day
 from flagfall.functions.numbers import finite_or_zero, is_finite
 from flagfall.operators.intervals import with_reach
 from flagfall.operators.joins import with_repeats
+from flagfall.operators.sequences import Measure, combined
+from flagfall.operators.sessions import Sessions
 from flagfall.operators.slicing import Timeline
 from flagfall.schemas import CHARGES
-from flagfall.shifts.building import TRIP_ORDER
-from flagfall.shifts.cleaning import has_valid_duration
+from flagfall.shifts.building import REST_HOURS, TRIP_ORDER, ShiftRule
+from flagfall.shifts.cleaning import has_valid_duration, usable_trips
+from flagfall.workspace import materialize
 
 DURATION_TOLERANCE_SECONDS = 60
 AMOUNT_TOLERANCE = 0.005
@@ -24,10 +28,61 @@ def mark_duplicates(trips: DataFrame, fleet: Fleet) -> DataFrame:
     Rows are one trip if hack, cab, times and duration agree. Without a pickup too little is known,
     so such a row is told apart by its own id.
     """
-    identity = ["pudt", "hack", fleet.vehicle, "dodt", "trip_time_secs", "_undated"]
     rows = trips.withColumn("_undated", F.when(F.col("pudt").isNull(), F.col("trip_id")))
     totals = {"kept_trip_id": F.min("trip_id"), "copies": F.count("*")}
-    return with_repeats(rows, identity, ["trip_id"], totals).drop("_undated")
+    return with_repeats(rows, [*_trip_identity(fleet), "_undated"], totals).drop("_undated")
+
+
+def duplicate_impact(trips: DataFrame, fleet: Fleet, rest_hours: float = REST_HOURS) -> DataFrame:
+    """Per month, the signed-on trips, farebox, shifts and shift earnings, with and without copies.
+
+    Copies are folded first, and shifts are built once, without them. A copy follows a trip with
+    its own pickup, so it changes no other trip's break, and it opens a further shift exactly if it
+    is not known to last under ``rest_hours``.
+    """
+    fare = finite_or_zero("fare")
+    in_a_cab = F.col(fleet.vehicle).isNotNull().cast("int")
+    amounts = {"farebox": fare, "shift_earnings": (fare + finite_or_zero("tip")) * in_a_cab}
+    folded = materialize(
+        usable_trips(trips.where(F.col("hack").isNotNull()))
+        .groupBy("metric_month", *_trip_identity(fleet))
+        .agg(
+            F.min("trip_id").alias("trip_id"),
+            F.count("*").alias("trips"),
+            *(F.sum(value).alias(name) for name, value in amounts.items()),
+            *(F.min_by(value, "trip_id").alias(f"dedup_{name}") for name, value in amounts.items()),
+        )
+    )
+
+    breaks = ShiftRule(rest_hours).breaks(fleet)
+    copy_opens = breaks.opens(F.col("dodt") - F.col("pudt")).cast("int")
+    sums = {name: F.col(name) for name in ("trips", *amounts, *(f"dedup_{n}" for n in amounts))}
+    sums |= {"dedup_trips": F.lit(1), "opened_by_copies": (F.col("trips") - 1) * copy_opens}
+    measures = {name: Measure(F.sum, value) for name, value in sums.items()}
+    timeline = Timeline(["hack", fleet.vehicle, "metric_month"], TRIP_ORDER)
+
+    def compared(name: str) -> list[ColumnOrName]:
+        return [name, f"dedup_{name}", F.try_divide(name, f"dedup_{name}").alias(f"{name}_ratio")]
+
+    return (
+        Sessions(folded, timeline, breaks, measures)
+        .totals()
+        .groupBy("metric_month")
+        .agg(
+            *combined(measures),
+            F.sum(in_a_cab * (1 + F.col("opened_by_copies"))).alias("shifts"),
+            F.sum(in_a_cab).alias("dedup_shifts"),
+        )
+        .select(
+            "metric_month",
+            "trips",
+            "dedup_trips",
+            *compared("farebox"),
+            "shifts",
+            "dedup_shifts",
+            *compared("shift_earnings"),
+        )
+    )
 
 
 def overlaps(trips: DataFrame, fleet: Fleet) -> DataFrame:
@@ -108,3 +163,7 @@ def file_completeness(both_fleets: DataFrame) -> DataFrame:
             *(F.when(F.col("trip_day") == day, F.col(n)).otherwise(0).alias(n) for n in counts),
         )
     )
+
+
+def _trip_identity(fleet: Fleet) -> list[str]:
+    return ["pudt", "hack", fleet.vehicle, "dodt", "trip_time_secs"]

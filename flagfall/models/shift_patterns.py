@@ -1,5 +1,6 @@
 """Typical shift patterns, learned by k-means from start hour and length."""
 
+import logging
 import math
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from flagfall.schemas import DOUBLE, INT, LONG, schema_of
 
+log = logging.getLogger(__name__)
+
 _AXES = ("hour_sine", "hour_cosine", "scaled_length")
 PATTERNS = schema_of(cluster_id=INT, shifts=LONG, **dict.fromkeys(_AXES, DOUBLE))
 
@@ -61,4 +64,6 @@ def _weighted_k_means(points: np.ndarray, weights: np.ndarray, labels: np.ndarra
         if (nearest == labels).all():
             break
         labels = nearest
+    else:
+        log.warning("The shift patterns had not settled after %d steps", _MAX_STEPS)
     return [(n, int(weights[g].sum()), *centres[n].tolist()) for n, g in enumerate(groups)]

@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.workspace import broadcast_bytes, estimated_bytes, materialize
+from flagfall.workspace import broadcast_bytes, estimated_bytes, materialize, task_count
 
 _SALT = "_salt"
 _LOOKUP_COPIES = 16
-_GROUP_SALTS = 1024
 _COPIES_PER_CHUNK = 100_000
+_COPIES_PER_TASK = 5_000_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -53,35 +53,30 @@ def lookup_join(
     return join(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def with_repeats(
-    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], totals: Mapping[str, Column]
-) -> DataFrame:
+def with_repeats(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Give rows that share their ``keys`` the aggregates of their group; lone rows get nulls.
 
-    A window would put a whole group in one task. Here each row is salted by its ``row_id``, and a
-    group's totals are copied to just the salts that its rows occupy. Null keys equal each other.
+    A window would shuffle every row whole, and put a group in one task. Here only the keys are
+    aggregated, and the few groups that repeat are looked up. Null keys equal each other.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*row_id), F.lit(_GROUP_SALTS)))
-    groups = (
-        salted.groupBy(*keys)
-        .agg(
-            *(total.alias(name) for name, total in totals.items()),
-            F.count("*").alias("_rows"),
-            F.collect_set(_SALT).alias("_salts"),
-        )
+    repeated = (
+        rows.groupBy(*keys)
+        .agg(*(total.alias(name) for name, total in totals.items()), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)
-        .select(*keys, *totals, F.explode("_salts").alias(_SALT))
+        .drop("_rows")
     )
-    return join_matching_nulls(salted, groups, [*keys, _SALT], "left").drop(_SALT)
+    return lookup_join(rows, materialize(repeated), keys, "left", match_nulls=True)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Spell out each row as often as its positive ``count`` says, sharing large counts out."""
+    """Spell out each row as often as its positive ``count`` says, in tasks sized by the result."""
+    rows = materialize(rows)
+    total = rows.agg(F.sum(count)).first()[0] or 0
     chunks = F.sequence(F.col(count), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
     copies = F.least("_left", F.lit(_COPIES_PER_CHUNK)).cast("int")
     return (
         rows.withColumn("_left", F.explode(chunks))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_left")
+        .repartition(task_count(rows.sparkSession, total, _COPIES_PER_TASK), *rows.columns, "_left")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
         .drop("_left", "_copy")
     )

@@ -1,5 +1,6 @@
 """Row numbers and ranks within groups that are too large for one task, such as a month."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,9 @@ from flagfall.operators.joins import lookup_join, with_repeats
 from flagfall.operators.slicing import so_far
 from flagfall.workspace import checkpoint
 
+# A row id that Spark generates is the task's number, then the row's place in that many bits.
+_PLACE_BITS = 33
+
 
 def number_rows(
     rows: DataFrame,
@@ -49,13 +53,29 @@ def number_rows(
     )
 
 
+def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows in ``order``, merged in two levels.
+
+    A plain sort and limit sends the first rows of every task to a single one. Here no task merges
+    those of more than the square root of the tasks.
+    """
+    mergers = math.isqrt(rows.rdd.getNumPartitions()) or 1
+    return (
+        rows.sortWithinPartitions(*order)
+        .where(F.monotonically_increasing_id() % 2**_PLACE_BITS < count)
+        .repartition(mergers, *rows.columns)
+        .orderBy(*order)
+        .limit(count)
+    )
+
+
 def rank_descending(
     rows: DataFrame, groups: Sequence[str], score: str, row_id: Sequence[str], name: str
 ) -> DataFrame:
     """Add ``name``: 1 plus the number of rows in the group with a higher ``score``."""
     numbered = number_rows(rows, groups, [F.desc(score), *row_id], "_place")
     return (
-        with_repeats(numbered, [*groups, score], row_id, {"_shared_place": F.min("_place")})
+        with_repeats(numbered, [*groups, score], {"_shared_place": F.min("_place")})
         .withColumn(name, F.coalesce("_shared_place", "_place"))
         .drop("_place", "_shared_place")
     )

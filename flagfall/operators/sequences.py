@@ -65,22 +65,25 @@ def with_running(
     so checkpoint it first if it is costly to compute.
 
     Rows that tie on the whole order cannot be sliced apart. Where there may be many, ``fold_ties``
-    gives the aggregates that make one row of them, on which the measures must mean the same.
+    gives the aggregates that make one row of them, on which the measures must mean the same. The
+    rows are then read only once.
     """
     direction = F.desc if backwards else F.asc
-    sliced = with_slices(rows, timeline)
+    sliced, folded = with_slices(rows, timeline), []
+    if fold_ties:
+        sliced = sliced.groupBy(*timeline.slice_keys, *timeline.order).agg(*fold_ties)
+        folded = [name for name in sliced.columns[-len(fold_ties) :] if name not in measures]
 
+    # The leads carry the folded columns too: Spark shares a shuffle only if both need it whole.
     earlier_slices = before(Window.partitionBy(*timeline.keys).orderBy(direction(SLICE)))
     leads = (
         sliced.withColumns(measure_values(measures))
         .groupBy(*timeline.slice_keys)
-        .agg(*combined(measures))
+        .agg(*combined(measures), *(F.first(name).alias(name) for name in folded))
         .withColumns({name: m.combine(name).over(earlier_slices) for name, m in measures.items()})
         .withColumn("_is_row", F.lit(False))
     )
 
-    if fold_ties:
-        sliced = sliced.groupBy(*timeline.slice_keys, *timeline.order).agg(*fold_ties)
     in_order = Window.partitionBy(*timeline.slice_keys).orderBy(
         "_is_row", *map(direction, timeline.order)
     )

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import ColumnOrName
 from flagfall.functions.clock import interval
+from flagfall.operators.joins import join_matching_nulls
 from flagfall.operators.numbering import number_rows
 from flagfall.operators.sequences import Measure, combined, measure_values
 from flagfall.operators.slicing import SLICE, SLICE_HASH, Timeline, so_far, with_slices
+from flagfall.workspace import materialize
 
 _PLACE = "_place"
 
@@ -53,14 +55,28 @@ class Sessions:
     rule: BreakRule
     measures: Mapping[str, Measure]
 
-    def totals(self, **over_parts: Column) -> DataFrame:
-        """One row per session: its keys, its measures and any further aggregates of its parts.
+    def totals(self) -> DataFrame:
+        """One row per session: its keys and its measures."""
+        sessions = self._parts.groupBy(*self._session_keys).agg(*combined(self.measures))
+        return sessions.drop("_inside", "_session")
+
+    def spanning(self, period: Column, **over_periods: Column) -> DataFrame:
+        """The :meth:`totals` of the sessions with rows in several ``periods`` of whole days.
 
-        A part has the measures of some of the session's rows, all from one calendar day.
+        ``period`` is a function of the measures of one day's rows, and ``over_periods`` are further
+        aggregates of the measures per period. A part inside a slice cannot pass midnight, so only
+        those at the seams are shuffled.
         """
-        further = [aggregate.alias(name) for name, aggregate in over_parts.items()]
-        sessions = self._parts.groupBy(*self._session_keys).agg(*combined(self.measures), *further)
-        return sessions.drop("_inside", "_session")
+        seams = self._stitch(self._fold(self._marked).where(F.col("_inside").isNull()))
+        further = [aggregate.alias(name) for name, aggregate in over_periods.items()]
+        return (
+            seams.groupBy(*self._session_keys, period.alias("_period"))
+            .agg(F.min(_PLACE).alias(_PLACE), *combined(self.measures))
+            .groupBy(*self._session_keys)
+            .agg(F.count("*").alias("periods"), *combined(self.measures), *further)
+            .where(F.col("periods") > 1)
+            .drop("_inside", "_session")
+        )
 
     def rows_with_totals(self) -> DataFrame:
         """Every row whose keys are not null, with ``opens`` and the measures of its session."""
@@ -94,35 +110,41 @@ class Sessions:
             .select(*kept, "opens", "_totals.*")
         )
 
-    def numbered_rows(self, groups: Sequence[str], key_order: Sequence[ColumnOrName]) -> DataFrame:
-        """Every row with its ``gap``, ``opens`` and ``session_no``.
+    def numbered_rows(
+        self, columns: Sequence[str], groups: Sequence[str], key_order: Sequence[ColumnOrName]
+    ) -> DataFrame:
+        """Every row's keys and further ``columns``, with its ``gap``, ``opens`` and ``session_no``.
 
         Sessions count from 1 within ``groups``, which are some of the keys. ``key_order`` sorts
-        the other keys, and time breaks ties.
+        the other keys, and time breaks ties. The rows are sorted and stored once, numbered within
+        their slices; each slice then learns how many sessions came before it.
         """
-        head = F.struct(SLICE_HASH, SLICE, "opens", F.col("_previous_since").alias("_since"))
-        sessions = self._parts.groupBy(*self._session_keys).agg(
-            F.min(SLICE).alias("_first_slice"),
-            earliest("_part").alias("_first_part"),
-            F.collect_list(F.when(F.col("_part") == 1, head)).alias("_heads"),
+        slice_keys = self.timeline.slice_keys
+        marks = [_PLACE, "_part", "_ends_slice", "_since", "_until", "gap", *self.measures]
+        marked = materialize(self._marked.select(*slice_keys, *columns, *marks))
+        edges = marked.where(self.rule.opens(F.col("gap")) | F.col("_ends_slice"))
+        head = F.struct(SLICE_HASH, SLICE, "_previous_since")
+        sessions = (
+            self._stitch(self._fold(edges))
+            .groupBy(*self._session_keys)
+            .agg(
+                F.min(SLICE).alias("_first_slice"),
+                earliest("_part").alias("_first_part"),
+                F.collect_list(F.when(F.col("_part") == 1, head)).alias("_heads"),
+            )
         )
-        # One extra row per slice brings what earlier rows leave. It has no time, so it sorts first.
-        leads = (
+        heads = (
             number_rows(sessions, groups, [*key_order, "_first_slice", "_first_part"], "_number")
             .select(*self.timeline.keys, "_number", F.inline("_heads"))
-            .withColumn("_opened_before", F.col("_number") - F.col("opens").cast("int"))
-            .drop("_number", "opens")
+            .hint("shuffle_hash")
         )
-        window = self.timeline.within_slice
-        opened = F.coalesce("_opened_before", F.col("opens").cast("int"))
+        at_seam = F.when(F.col(_PLACE) == 1, F.col("_until") - F.col("_previous_since"))
         return (
-            self._sliced.withColumn("_since", self.rule.since)
-            .unionByName(leads, allowMissingColumns=True)
-            .withColumn("gap", self.rule.until - F.lag("_since").over(window))
+            join_matching_nulls(marked, heads, slice_keys)
+            .withColumn("gap", at_seam.otherwise(F.col("gap")))
             .withColumn("opens", self.rule.opens(F.col("gap")))
-            .withColumn("session_no", F.sum(opened).over(so_far(window)))
-            .where(F.col("_opened_before").isNull())
-            .select(*self.rows.columns, "gap", "opens", "session_no")
+            .withColumn("session_no", F.col("_number") + F.col("_part") - 1)
+            .select(*self.timeline.keys, *columns, "gap", "opens", "session_no")
         )
 
     @property

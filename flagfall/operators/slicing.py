@@ -2,7 +2,8 @@
 
 A window partitioned by driver sorts all of a driver's trips in one task, and a default licence
 number can hold a third of a table. The ordered operators therefore work on slices, and then
-exchange a row or two per slice to mend the seams. Where the seams fall never changes a result.
+exchange a row or two per slice to mend the seams. Where the seams fall changes no result, except
+that it can move the last bits of a sum of doubles, as any other order of adding would.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import day_of
 from flagfall.operators.joins import lookup_join
-from flagfall.workspace import estimated_bytes, materialize, slice_rows
+from flagfall.workspace import materialize, slice_rows
 
 # A slice number is the day in the high bits and the piece of that day in the low ones.
 SLICE = "_slice"
@@ -23,8 +24,7 @@ _BEFORE_ALL_DAYS = -(2**31)
 # Spark sorts on a prefix of the first key, so leading with a hash spares most string comparisons.
 SLICE_HASH = "_slice_hash"
 
-_STORED_BYTES_PER_ROW = 16
-_FEWEST_CUTS = 64
+_CUTS_PER_FULL_SLICE = 2
 _CUTS_OF_A_CROWDED_DAY = 4
 
 
@@ -64,21 +64,18 @@ def before(window: WindowSpec) -> WindowSpec:
 def with_slices(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the timeline's slice keys. The slice number never falls along a key's timeline.
 
-    A slice is one calendar day of one key. Unless the whole table fits one slice, days that are
-    still crowded, be it by copies of a single trip, are cut again at randomly chosen rows.
+    A slice is one calendar day of one key. Days that are still crowded, be it by copies of a single
+    trip, are cut again at randomly chosen rows. Tables of every size take this one path.
     """
     day = F.coalesce(F.unix_date(day_of(timeline.order[0])), F.lit(_BEFORE_ALL_DAYS)).cast("long")
-    rows = rows.withColumn(SLICE, F.shiftleft(day, _PIECE_BITS))
-    limit, size = slice_rows(rows.sparkSession), estimated_bytes(rows) // _STORED_BYTES_PER_ROW
-    if size > limit:
-        rows = _cut_crowded_days(rows, timeline, min(limit, size // _FEWEST_CUTS + 1))
+    rows = _cut_crowded_days(rows.withColumn(SLICE, F.shiftleft(day, _PIECE_BITS)), timeline)
     if timeline.where is not None:
         rows = rows.where(timeline.where)
     return rows.withColumn(SLICE_HASH, F.xxhash64(*timeline.keys, SLICE))
 
 
-def _cut_crowded_days(rows: DataFrame, timeline: Timeline, target: int) -> DataFrame:
-    """Draw one row in ``target`` as a cut, and apply the cuts of the days that drew several.
+def _cut_crowded_days(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """Draw a fixed share of the rows as cuts, and apply the cuts of the days that drew several.
 
     The sample only places seams; no row is dropped. The cuts are written out, so every later read
     and retry slices alike. A row's piece is the number of cuts at or before it, by binary search.
@@ -86,14 +83,14 @@ def _cut_crowded_days(rows: DataFrame, timeline: Timeline, target: int) -> DataF
     day_keys, place = [*timeline.keys, SLICE], F.struct(*timeline.order)
     cuts = materialize(
         rows.select(*day_keys, place.alias("_cut"))
-        .sample(fraction=1 / target, seed=0)
+        .sample(fraction=min(1.0, _CUTS_PER_FULL_SLICE / slice_rows(rows.sparkSession)), seed=0)
         .groupBy(*day_keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
         .where(F.size("_cuts") >= _CUTS_OF_A_CROWDED_DAY)
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if not most_cuts:
+    if cuts.isEmpty():
         return rows
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     rows = lookup_join(rows, cuts, day_keys, "left", match_nulls=True)
     rows = rows.withColumn("_piece", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):

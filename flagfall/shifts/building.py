@@ -21,7 +21,7 @@ from flagfall.functions.clock import (
     weekday_name,
 )
 from flagfall.functions.numbers import or_zero, to_hundredths
-from flagfall.operators.numbering import number_rows
+from flagfall.operators.numbering import first_rows, number_rows
 from flagfall.operators.sequences import Measure
 from flagfall.operators.sessions import BreakRule, Sessions, earliest, latest_known
 from flagfall.operators.slicing import Timeline, so_far
@@ -168,7 +168,7 @@ def assign_shifts(trips: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RUL
     timeline = _monthly_timeline(fleet, is_usable())
     return (
         Sessions(monthly_trips(trips), timeline, rule.breaks(fleet), measures={})
-        .numbered_rows(["metric_month"], _pair_order(fleet))
+        .numbered_rows(["trip_id", "pudt", "dodt"], ["metric_month"], _pair_order(fleet))
         .select("trip_id", "metric_month", *_trip_columns(fleet), *_assignment_columns())
     )
 
@@ -178,18 +178,16 @@ def preview_assignment(
 ) -> DataFrame:
     """The first ``rows`` trips of a month in shift order, marked as by :func:`assign_shifts`.
 
-    A trip's marks depend only on trips sorted before it. So a top-k comes first, with one heap per
-    core rather than per file, and the windows see ``rows`` rows however large the month is.
+    A trip's marks depend only on trips sorted before it. So a top-k comes first, and the windows
+    see ``rows`` rows however large the month is.
     """
     breaks = rule.breaks(fleet)
     order = [*_pair_order(fleet), *TRIP_ORDER]
     shown = Window.partitionBy("metric_month").orderBy(*order)
     pair = Window.partitionBy("hack", fleet.vehicle).orderBy(*TRIP_ORDER)
+    usable = usable_trips(trips, [month]).select("trip_id", "metric_month", *_trip_columns(fleet))
     return (
-        usable_trips(trips, [month])
-        .coalesce(trips.sparkSession.sparkContext.defaultParallelism)
-        .orderBy(*order)
-        .limit(rows)
+        first_rows(usable, order, rows)
         .withColumn("gap", breaks.until - F.lag(breaks.since).over(pair))
         .withColumn("opens", breaks.opens(F.col("gap")))
         .withColumns(

@@ -18,6 +18,7 @@ from flagfall.functions.clock import (
 from flagfall.functions.numbers import or_zero, quotient
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.numbering import number_rows
+from flagfall.operators.sessions import earliest
 from flagfall.shifts.building import (
     STANDARD_RULE,
     ShiftRule,
@@ -35,16 +36,12 @@ _PADDING_ANSWERS = {"lead_seconds": "minutes_to_first_trip", "tail_seconds": "mi
 def monthly_summary(shifts: DataFrame) -> DataFrame:
     """Per ``fleet`` and month: hacks, cabs, and the length, cruising and ``fare`` of shifts.
 
-    Only shifts that end after they start count, as in :func:`weekday_profile`.
+    Every shift is counted, but the means are over those that end after they start.
     """
-    return (
-        _timed(shifts)
-        .groupBy("fleet", "metric_month")
-        .agg(
-            F.count_distinct("hack").alias("drivers"),
-            F.count_distinct("vehicle").alias("vehicles"),
-            *_profile(),
-        )
+    return shifts.groupBy("fleet", "metric_month").agg(
+        F.count_distinct("hack").alias("drivers"),
+        F.count_distinct("vehicle").alias("vehicles"),
+        *_profile(),
     )
 
 
@@ -57,7 +54,7 @@ def weekday_profile(shifts: DataFrame) -> DataFrame:
         "metric_weekday": weekday_name("shift_start_time"),
         "shift_type": half_of_day("shift_start_time"),
     }
-    profile = _timed(shifts).withColumns(labels).cube(*labels).agg(*_profile())
+    profile = shifts.where(_is_timed()).withColumns(labels).cube(*labels).agg(*_profile())
     return profile.fillna("ALL", list(labels))
 
 
@@ -96,23 +93,17 @@ def shifts_across_months(
     """The shifts with pickups in several months, which the monthly jobs cut at the month's end."""
     timeline = identified_timeline(fleet.vehicle)
     sessions = shift_sessions(trips, timeline, rule.breaks(fleet), {"fare": or_zero("fare")})
-    part = F.struct(month_start("shift_start_time").alias("month"), "trips")
-    first_month = F.filter("parts", lambda p: p["month"] == month_start("shift_start_time"))
-    first_month_trips = F.aggregate(first_month["trips"], F.lit(0).cast("long"), lambda a, b: a + b)
-    return (
-        sessions.totals(parts=F.collect_list(part))
-        .select(
-            "first_trip_id",
-            "hack",
-            fleet.vehicle,
-            "shift_start_time",
-            "shift_end_time",
-            F.size(F.array_distinct("parts.month")).alias("months"),
-            "trips",
-            first_month_trips.alias("trips_in_first_month"),
-            "fare",
-        )
-        .where(F.col("months") > 1)
+    month = month_start("shift_start_time")
+    return sessions.spanning(month, trips_in_first_month=earliest("trips")).select(
+        "first_trip_id",
+        "hack",
+        fleet.vehicle,
+        "shift_start_time",
+        "shift_end_time",
+        F.col("periods").cast("int").alias("months"),
+        "trips",
+        "trips_in_first_month",
+        "fare",
     )
 
 
@@ -142,16 +133,19 @@ def pad_shifts(shifts: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def _timed(shifts: DataFrame) -> DataFrame:
-    return shifts.where(F.col("shift_end_time") > F.col("shift_start_time"))
+def _is_timed() -> Column:
+    return F.col("shift_end_time") > F.col("shift_start_time")
 
 
 def _profile() -> list[Column]:
-    seconds = F.sum(in_seconds(shift_length())).cast("double")
+    def total(value: Column) -> Column:
+        return F.sum(F.when(_is_timed(), value)).cast("double")
+
+    seconds, timed = total(in_seconds(shift_length())), total(F.lit(1))
     return [
         F.count("*").alias("shifts"),
-        F.avg("trips").alias("mean_trips"),
-        (seconds_to_hours(seconds) / F.count("*")).alias("mean_hours"),
-        (1 - F.sum("trip_seconds") / seconds).alias("cruise_fraction"),
-        (F.sum("fare") / seconds_to_hours(seconds)).alias("fare_per_hour"),
+        (total(F.col("trips")) / timed).alias("mean_trips"),
+        (seconds_to_hours(seconds) / timed).alias("mean_hours"),
+        (1 - total(F.col("trip_seconds")) / seconds).alias("cruise_fraction"),
+        (total(F.col("fare")) / seconds_to_hours(seconds)).alias("fare_per_hour"),
     ]

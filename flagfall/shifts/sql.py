@@ -22,7 +22,7 @@ def summed(amount: str) -> str:
 
 def cents(amount: str) -> str:
     """An amount in whole cents, 0 unless it is finite."""
-    return f"CASE WHEN isfinite({amount}) THEN round({amount} * 100)::BIGINT ELSE 0 END"
+    return f"round(if(isfinite({amount}), {amount}, 0)::DECIMAL(30, 8) * 100)::BIGINT"
 
 
 def seconds(start: str, end: str) -> str:
@@ -210,9 +210,10 @@ SURVEY_PADDED_SHIFTS = f"""
 """
 
 _PROFILE = """
-    count(*) AS shifts, avg(trips) AS mean_trips, avg(hours) AS mean_hours,
-    1 - sum(trip_seconds) / sum(hours * 3600) AS cruise_fraction,
-    sum(fare) / sum(hours) AS fare_per_hour
+    count(*) AS shifts, avg(trips) FILTER (hours > 0) AS mean_trips,
+    avg(hours) FILTER (hours > 0) AS mean_hours,
+    1 - avg(trip_seconds) FILTER (hours > 0) / (mean_hours * 3600) AS cruise_fraction,
+    avg(fare) FILTER (hours > 0) / mean_hours AS fare_per_hour
 """
 
 MONTHLY_SHIFT_SUMMARY = f"""
@@ -221,7 +222,7 @@ MONTHLY_SHIFT_SUMMARY = f"""
     FROM (
         SELECT 'med' AS fleet, * FROM {SHIFTS} UNION ALL SELECT 'shl', * FROM {driver_shifts("shl")}
     )
-    WHERE hours > 0 GROUP BY fleet, start_month
+    GROUP BY fleet, start_month
 """
 
 SHIFT_WEEKDAY_PROFILE = f"""

@@ -3,16 +3,20 @@
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FOOTER_THREADS = 32
 
-_HIDDEN_PREFIXES = ("_", ".")
 
-# A top-level line of a printed Parquet schema: repetition, type, name.
-_PARQUET_COLUMN = re.compile(r"^  \w+ \S+ (\w+)(?:;| [({=])", re.MULTILINE)
+class ParquetPart(NamedTuple):
+    """One Parquet file, and its schema as the Parquet library prints it."""
+
+    name: str
+    schema: str
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,13 +39,18 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, less those that Spark hides; none if there is no folder."""
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name, even if told to read it."""
+    return name.startswith(("_", "."))
+
+
+def list_names(spark: SparkSession, folder: str, *, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, by default less the hidden ones; none if there is no folder."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
+    return sorted(name for name in names if hidden or not is_hidden(name))
 
 
 def literal_path(folder: str, name: str) -> str:
@@ -49,20 +58,49 @@ def literal_path(folder: str, name: str) -> str:
     return folder + "/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
-def parquet_columns(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, set[str]]:
-    """The lower-case columns of some Parquet files, or folders of parts, from one footer each."""
+def parquet_parts(
+    spark: SparkSession, folder: str, names: Iterable[str]
+) -> dict[str, list[ParquetPart]]:
+    """Every part of some Parquet files or folders of parts, named from ``folder`` on.
+
+    Only footers are read, many at a time and without their row groups.
+    """
     system, location = _locate(spark, folder)
-    settings, parquet = system.getConf(), spark._jvm.org.apache.parquet
-    read_footer = parquet.hadoop.ParquetFileReader.readFooter
-    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
-    columns = {}
-    for name in names:
-        for part in system.listStatus(location.suffix(f"/{name}")):
-            if not part.getPath().getName().startswith(_HIDDEN_PREFIXES):
-                schema = read_footer(settings, part, schema_only).getFileMetaData().getSchema()
-                columns[name] = set(_PARQUET_COLUMN.findall(schema.toString().lower()))
-                break
-    return columns
+    parts: dict[str, list[ParquetPart]] = {name: [] for name in names}
+    statuses, found = spark._jvm.java.util.ArrayList(), []
+    for name in parts:
+        own = system.getFileStatus(location.suffix(f"/{name}"))
+        if own.isFile():
+            members = {name: own}
+        else:
+            listed = ((part.getPath().getName(), part) for part in system.listStatus(own.getPath()))
+            members = {f"{name}/{leaf}": part for leaf, part in listed if not is_hidden(leaf)}
+        for member, status in members.items():
+            statuses.add(status)
+            found.append((name, member))
+
+    settings = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")(system.getConf())
+    settings.setInt("parquet.metadata.read.parallelism", _FOOTER_THREADS)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footers = reader.readAllFootersInParallel(settings, statuses, True)
+    for (name, member), footer in zip(found, footers):
+        schema = footer.getParquetMetadata().getFileMetaData().getSchema()
+        parts[name].append(ParquetPart(member, schema.toString()))
+    return parts
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file, or a part in the folder, is written anew."""
+    system, location = _locate(spark, path)
+    parts = system.listStatus(location)
+    return str(sorted((part.getModificationTime(), part.getLen()) for part in parts))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a folder to a path that does not exist yet."""
+    system, location = _locate(spark, source)
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(system, location, *_locate(spark, target), False, False, system.getConf())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -101,10 +139,24 @@ class StagingFolder:
     """A new, uniquely named folder. It is the only kind of path that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
         self.path = f"{parent}/stage-{uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
+    def __enter__(self) -> "StagingFolder":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.remove()
+
+    def move_out(self, name: str, target: str) -> None:
+        """Move something that was staged to a path on the same file system that is still free."""
+        path = self._location.suffix(f"/{name}")
+        system, location = _locate(self._spark, target)
+        if system.exists(location) or not system.rename(path, location):
+            raise FileExistsError(target)
+
     def remove(self) -> None:
         """Remove the folder with all that was staged in it."""
         self._system.delete(self._location, True)
@@ -113,8 +165,5 @@ class StagingFolder:
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A :class:`StagingFolder` that is removed when the block ends, also after an error."""
-    folder = StagingFolder(spark, parent)
-    try:
+    with StagingFolder(spark, parent) as folder:
         yield folder.path
-    finally:
-        folder.remove()

@@ -1,5 +1,7 @@
 """The monthly report as comma-separated text: older files to read, and the public file to write."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from flagfall.operators.numbering import number_rows
 from flagfall.schemas import INDICATOR_KEY, INDICATORS
 from flagfall.sources import files
 from flagfall.sources.tables import no_rows
+from flagfall.workspace import new_folder
 
 # Quotes are escaped by doubling, and spaces belong to the field.
 _CSV = {
@@ -24,20 +27,29 @@ _NUMBER_PATTERNS = {schemas.INT: r"^-?[0-9]+\z", schemas.TENTHS: r"^-?[0-9]+(\.[
 
 
 def read_report_lines(spark: SparkSession, folder: str, name_contains: str) -> DataFrame:
-    """The lines of the files whose name contains the text, numbered from 1 within each file."""
+    """The lines of the files whose name contains the text, numbered from 1 within each file.
+
+    Spark would pass over a name such as ``_old.csv``, so such a file is read from a copy.
+    """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of report files at {folder}")
-    names = [name for name in files.list_names(spark, folder) if name_contains in name]
+    names = [name for name in files.list_names(spark, folder, hidden=True) if name_contains in name]
     if not names:
         return no_rows(spark, schemas.HISTORY_LINES)
-    lines = spark.read.text([files.literal_path(folder, name) for name in names]).select(
+    paths = [files.literal_path(folder, name) for name in names if not files.is_hidden(name)]
+    originals = {f"{uuid4().hex}{name}": name for name in names if files.is_hidden(name)}
+    for visible, name in originals.items():
+        stage = new_folder(spark, "copy")
+        files.copy(spark, f"{folder}/{name}", f"{stage}/{visible}")
+        paths.append(files.literal_path(stage, visible))
+    lines = spark.read.text(paths).select(
         unescape(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("line_text"),
     )
     numbered = number_rows(lines, ["file_name"], ["block", "place_in_block"], "line_no")
-    return numbered.select(*schemas.HISTORY_LINES.names)
+    return numbered.replace(originals, subset="file_name").select(*schemas.HISTORY_LINES.names)
 
 
 def parse_report_lines(lines: DataFrame) -> DataFrame:
@@ -57,9 +69,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
             *(_field(c.name).try_cast(c.dataType).alias(c.name) for c in INDICATORS),
         )
     )
-    repeats = with_repeats(
-        parsed, [*INDICATOR_KEY, "reason"], ["file_name", "line_no"], {"first": F.min(place)}
-    )
+    repeats = with_repeats(parsed, [*INDICATOR_KEY, "reason"], {"first": F.min(place)})
     repeated = F.when(F.col("first") < place, "repeated_key")
     return repeats.withColumn("reason", F.coalesce("reason", repeated)).drop("first")
 

@@ -47,6 +47,14 @@ def test_seeding_loads_valid_lines_and_keeps_the_rest_with_a_reason(spark, tmp_p
     assert table.read().count() == len(loaded)
 
 
+def test_files_whose_names_spark_hides_are_read_too(spark, tmp_path):
+    names = ["_fhv_old.csv", ".fhv[1].csv", "fhv.csv"]
+    for name in names:
+        (tmp_path / name).write_text(f"in {name}")
+    lines = report_files.read_report_lines(spark, str(tmp_path), "fhv")
+    assert_rows(lines, [(name, 1, f"in {name}") for name in names])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     (tmp_path / "fhv.csv").write_text("".join(f"{n}\n" for n in range(1, 1001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
