@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from flagfall.functions.bitsets import BitSet
 from flagfall.functions.hour_keys import key_day, key_month, month_label
 from flagfall.indicators.feeds import FHV_DRIVER, classify_trips
+from flagfall.indicators.utilisation import per_entity, total_of
 from flagfall.schemas import INDICATOR_KEY
 
-# What is left of any hour key after its day, negative keys included.
+# The last two digits of any hour key or key day, negative ones included.
 _HOURS = BitSet("hours", range(-99, 100))
+_DAYS = BitSet("days", range(-99, 100))
 
 
 def driver_days(counted_trips: DataFrame) -> DataFrame:
@@ -29,33 +31,42 @@ def subtotals(counted_trips: DataFrame) -> DataFrame:
     """Trips and unique counts by month and class, by month, by class, and in all.
 
     A driver counts once per row, so these cannot be had by adding up the report. Trips are folded
-    to driver, vehicle and day before the cube multiplies them.
+    to one row per driver or vehicle, month and class, with its days as bits. Only those few rows
+    are rolled up: first over classes, which unites days, and then over months, which adds them.
     """
-    all_months, all_classes = F.grouping("key_month") == 1, F.grouping("license_class") == 1
+
+    def and_overall(name: str) -> Column:
+        return F.explode(F.array(name, F.lit(None)))
+
+    all_months, all_classes = F.isnull("key_month"), F.isnull("license_class")
     grain = (
         F.when(all_months & all_classes, "total")
         .when(all_months, "class")
         .when(all_classes, "month")
         .otherwise("month_class")
     )
-    counts = {
-        "trips": F.sum("trips"),
-        "unique_drivers": F.count_distinct("driver"),
-        "unique_vehicles": F.count_distinct("vehicle"),
-        "driver_days": F.count_distinct("driver", "key_day"),
-    }
-    return (
-        _with_key_day(counted_trips)
-        .groupBy("key_month", "license_class", "driver", "vehicle", "key_day")
-        .agg(F.sum("trips").alias("trips"))
-        .cube("key_month", "license_class")
-        .agg(grain.alias("grain"), *(count.alias(name) for name, count in counts.items()))
-        .select(
-            "grain",
-            F.nvl2("key_month", month_label("key_month"), F.lit("ALL")).alias("month_year"),
-            F.coalesce("license_class", F.lit("ALL")).alias("license_class"),
-            *counts,
-        )
+    cell, trips = ["key_month", "license_class", "kind", "entity"], F.sum("trips").alias("trips")
+    entities = (
+        per_entity(_with_key_day(counted_trips))
+        .groupBy(*cell)
+        .agg(trips, *_DAYS.collect(F.col("key_day") % 100))
+        .repartition("kind", "entity")
+        .withColumn("license_class", and_overall("license_class"))
+        .groupBy(*cell)
+        .agg(trips, _DAYS.union_size().alias("days"))
+        .withColumn("key_month", and_overall("key_month"))
+        .groupBy(*cell)
+        .agg(trips, F.sum("days").alias("days"))
+    )
+    return entities.groupBy(
+        grain.alias("grain"),
+        F.nvl2("key_month", month_label("key_month"), F.lit("ALL")).alias("month_year"),
+        F.coalesce("license_class", F.lit("ALL")).alias("license_class"),
+    ).agg(
+        total_of("driver", F.col("trips")).alias("trips"),
+        total_of("driver", F.lit(1)).alias("unique_drivers"),
+        total_of("vehicle", F.lit(1)).alias("unique_vehicles"),
+        total_of("driver", F.col("days")).alias("driver_days"),
     )
 
 

@@ -131,6 +131,7 @@ def _common_columns(source: str, driver: str) -> list[Column]:
         F.lit(source).alias("source"),
         key_month("datetimeid").alias("key_month"),
         F.col("datetimeid"),
+        F.col("received_date"),
         F.col(driver).alias("driver"),
         F.col("license_plate").alias("vehicle"),
         F.col("pickup_datetime").alias("first_pickup"),

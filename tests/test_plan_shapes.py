@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from flagfall import workspace
+from flagfall.activity import app_work
+from flagfall.audits.taxi import mark_duplicates
 from flagfall.catalog import ready_made_queries
 from flagfall.fleets import YELLOW
 from flagfall.indicators.feeds import Feeds
@@ -60,6 +62,46 @@ def test_indicators_do_not_copy_trips_for_each_distinct_count(spark, small_data)
     assert not re.search("Expand|ObjectHashAggregate|SortAggregate", plan)
 
 
+@pytest.mark.parametrize("name", ["indicator_subtotals", "indicator_lookback_shortfall"])
+def test_breakdowns_scan_each_feed_once_and_expand_nothing(spark, small_data, name):
+    plan = final_plan(ready_made_queries()[name](spark, small_data))
+    assert (plan.count("/fhv_trips"), plan.count("/hv_trips"), plan.count("Expand")) == (1, 1, 0)
+
+
+def test_the_file_day_is_found_without_a_pattern(data):
+    assert not re.search("regexp|RLIKE", final_plan(usable_trips(data.taxi_trips(YELLOW))))
+
+
+def test_assigned_trips_are_not_read_or_sorted_a_second_time(spark, small_data):
+    plan = final_plan(ready_made_queries()["trip_shift_assignment"](spark, small_data))
+    assert not re.search(r"Sort .*(_slice|pudt)|SortMergeJoin|med_trips", plan)
+
+
+def test_only_parts_at_the_seams_are_stitched_across_months(spark, small_data):
+    plan = final_plan(ready_made_queries()["cross_month_shifts"](spark, small_data))
+    assert "Filter isnull(_inside" in plan and "collect_list" not in plan
+
+
+def test_lone_trips_are_not_shuffled_to_mark_duplicates(data):
+    plan = final_plan(mark_duplicates(data.taxi_trips(YELLOW), YELLOW))
+    assert not re.search("hashpartitioning|collect_set", plan)
+
+
+def test_a_preview_scans_at_full_width(spark, small_data):
+    plan = final_plan(ready_made_queries()["shift_trip_preview"](spark, small_data))
+    assert "Coalesce" not in plan
+
+
+def test_plates_are_filled_from_one_scan(data, monkeypatch):
+    monkeypatch.setattr(app_work, "repeat_rows", lambda rows, count: rows.where(f"{count} > 0"))
+    plan = final_plan(app_work.fill_plates(data.hv_trips()))
+    assert plan.count("/hv_trips") == 1
+
+
+def test_the_number_of_tasks_grows_with_the_work(spark):
+    assert workspace.task_count(spark, 10**12, 10**6) == 10**6
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1000000", True), ("100", False)])
 def test_the_base_list_is_broadcast_only_while_it_is_small(data, limit, is_broadcast):
     limits = {workspace.BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
