@@ -1,29 +1,44 @@
 """A fleet's folder of daily trip files, named like ``med_trips_2024-01-05.parquet``."""
 
+import hashlib
 import logging
-from collections.abc import Collection, Iterator
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from flagfall import schemas
 from flagfall.fleets import Fleet
-from flagfall.functions.file_names import day_in_name, unescape
+from flagfall.functions.file_names import day_in_name, file_day, unescape
 from flagfall.months import month_of
 from flagfall.operators.joins import stack
 from flagfall.sources import files
+from flagfall.sources.stored_types import StoredTypes
 from flagfall.sources.tables import no_rows
+from flagfall.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 # A day that Spark writes is a folder of parts, ``daily_file=<name>``, so it may be of any size.
 _FOLDER_COLUMN = "daily_file"
 _FOLDER_PREFIX = f"{_FOLDER_COLUMN}="
+_EVERY_FILE = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _OPTIONAL_COLUMNS = {"trip_id", "payment_type", "meter_note"}
-_ROW_BITS = 40
+_ROW_BITS, _PART_BITS = 32, 14
+
+# What a stream reads in place of a column that a file lacks. No real trip has these values.
+_ABSENT = {
+    schemas.TEXT: "'(absent from the file)'",
+    schemas.TIME: "TIMESTAMP_NTZ '0001-01-01 00:00:00.000001'",
+    schemas.LONG: "-9223372036854775807L",
+}
 
 
 class MissingColumns(ValueError):
@@ -32,7 +47,10 @@ class MissingColumns(ValueError):
 
 @dataclass(frozen=True)
 class DailyFiles:
-    """Reads and writes daily files. A daily file is one Parquet file or a folder of parts."""
+    """Reads and writes daily files. A daily file is one Parquet file or a folder of parts.
+
+    Each file or part may have its own types and its own order and case of columns.
+    """
 
     spark: SparkSession
     folder: str
@@ -46,7 +64,7 @@ class DailyFiles:
         """
         if not files.exists(self.spark, self.folder):
             raise FileNotFoundError(f"There is no folder of daily files at {self.folder}")
-        names = files.list_names(self.spark, self.folder)
+        names = files.list_names(self.spark, self.folder, hidden=True)
         replaced = {n.removeprefix(_FOLDER_PREFIX) for n in names if n.startswith(_FOLDER_PREFIX)}
         return {n: day for n in names if n not in replaced and (day := day_in_name(n))}
 
@@ -54,6 +72,15 @@ class DailyFiles:
         """The months that have files."""
         return sorted({month_of(day) for day in self.days().values()})
 
+    def versions(self, months: Collection[date] | None = None) -> dict[date, str]:
+        """For all or some months with files, a text that changes when one comes or is replaced."""
+        digests = defaultdict(hashlib.sha256)
+        for name, day in self.days().items():
+            if months is None or month_of(day) in months:
+                version = files.version_of(self.spark, f"{self.folder}/{name}")
+                digests[month_of(day)].update(f"{name}/{version}/".encode())
+        return {month: digest.hexdigest() for month, digest in digests.items()}
+
     def read_days(self, first_day: date, last_day: date) -> DataFrame:
         """The trips in the files of a closed range of days. No other file is opened."""
         return self._read([n for n, day in self.days().items() if first_day <= day <= last_day])
@@ -62,15 +89,43 @@ class DailyFiles:
         """The trips in the files of some months. No other file is opened."""
         return self._read([name for name, day in self.days().items() if month_of(day) in months])
 
-    def stream(self) -> DataFrame:
+    def arrivals(self) -> DataFrame:
+        """A stream of the ``file_name`` of each file that lands in the folder. None is opened."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        return reader.load(self.folder, **_EVERY_FILE).select(_name_in_path().alias("file_name"))
+
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The trips of every Parquet file that lands in the folder, stray files included.
 
-        A stream sees only what is added: a day that is written again arrives again.
+        A stream sees only what is added: a day that is written again arrives again. A backlog is
+        taken in batches of about ``batch_bytes``, if given. The stream stops with an error at a
+        daily file that lacks an essential column, or that stores one in another type than declared.
         """
-        reader = self.spark.readStream.schema(self._stored_schema)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        trips = reader.parquet(self.folder).withColumn("file_name", _name_in_path())
-        return trips.select(*schemas.taxi_trips(self.fleet).names)
+        essential = [field for field in self._stored_schema if field.name in self._essential]
+        marks = {field.name: _ABSENT[field.dataType] for field in essential}
+        schema = StructType(
+            [
+                StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": marks[f.name]})
+                if f.name in marks
+                else f
+                for f in self._stored_schema
+            ]
+        )
+        absent = [F.when(F.col(name) == F.expr(mark), name) for name, mark in sorted(marks.items())]
+        refusal = F.raise_error(F.concat("file_name", F.lit(" lacks "), F.concat_ws(", ", *absent)))
+        is_refused = F.coalesce(*absent).isNotNull() & file_day().isNotNull()
+        checked = {
+            name: F.when(is_refused, refusal).otherwise(F.nullif(name, F.expr(mark)))
+            for name, mark in marks.items()
+        }
+        reader = self.spark.readStream.schema(schema).options(**_EVERY_FILE)
+        return (
+            with_batch_limit(reader, batch_bytes)
+            .parquet(self.folder)
+            .withColumns({"file_name": _name_in_path(), "row_id": _row_id()})
+            .withColumns(checked | {"trip_id": F.coalesce("trip_id", "row_id")})
+            .select(*schemas.taxi_trips(self.fleet).names)
+        )
 
     def write(self, trips: DataFrame, name: Column) -> None:
         """Write each trip to the daily file that ``name`` gives, replacing files of those names."""
@@ -85,56 +140,90 @@ class DailyFiles:
     def _stored_schema(self) -> StructType:
         return StructType([f for f in schemas.taxi_trips(self.fleet) if f.name != "file_name"])
 
+    @property
+    def _essential(self) -> set[str]:
+        return {"hack", self.fleet.vehicle, "pudt", "dodt", "trip_time_secs"}
+
     def _read(self, names: list[str]) -> DataFrame:
-        schema = schemas.taxi_trips(self.fleet)
-        if not names:
+        """One scan for each set of stored types, converted to the declared ones and stacked."""
+        schema, wanted = schemas.taxi_trips(self.fleet), frozenset(self._stored_schema.names)
+        parts = files.parquet_parts(self.spark, self.folder, names)
+        stored = {p.name: StoredTypes.parse(p.schema, wanted) for n in names for p in parts[n]}
+        if not stored:
             return no_rows(self.spark, schema)
-        stored = files.parquet_columns(self.spark, self.folder, names)
         self._require_columns(stored)
-        trips = stack(self._scans(names))
-        if not all("trip_id" in columns for columns in stored.values()):
+
+        copies, scans = new_folder(self.spark, "copies"), defaultdict(list)
+        for name in names:
+            types = {stored[part.name] for part in parts[name]}
+            if files.is_hidden(name):
+                # Spark would pass over this name, so it reads a copy laid out like a written day.
+                for number, part in enumerate(parts[name]):
+                    copy = f"{written_name(name)}/part-{number}.parquet"
+                    files.copy(self.spark, f"{self.folder}/{part.name}", f"{copies}/{copy}")
+                    scans[stored[part.name], copies, True].append(copy)
+            elif len(types) == 1:
+                scans[types.pop(), self.folder, name.startswith(_FOLDER_PREFIX)].append(name)
+            else:
+                for part, _ in parts[name]:
+                    scans[stored[part], self.folder, name.startswith(_FOLDER_PREFIX)].append(part)
+
+        trips = stack(self._scan(*kind, chosen) for kind, chosen in scans.items())
+        if not all("trip_id" in types.names for types in stored.values()):
             trips = trips.withColumn("trip_id", F.coalesce("trip_id", _place_among(names)))
         return trips.select(*schema.names)
 
-    def _scans(self, names: list[str]) -> Iterator[DataFrame]:
+    def _scan(self, types: StoredTypes, folder: str, written: bool, names: list[str]) -> DataFrame:
         """Written days are read as partitions, which is cheaper than parsing each row's path."""
-        for is_written in (True, False):
-            chosen = [name for name in names if name.startswith(_FOLDER_PREFIX) == is_written]
-            if chosen:
-                options = {"basePath": self.folder} if is_written else {"recursiveFileLookup": True}
-                reader = self.spark.read.schema(self._stored_schema).options(**options)
-                yield reader.parquet(*(files.literal_path(self.folder, n) for n in chosen)).select(
-                    *self._stored_schema.names,
-                    (F.col(_FOLDER_COLUMN) if is_written else _name_in_path()).alias("file_name"),
-                    "_metadata.row_index",
-                )
-
-    def _require_columns(self, stored: dict[str, set[str]]) -> None:
-        """Every file must say who drove what, and when. An amount need only be in some of them."""
+        options = {"basePath": folder} if written else {"recursiveFileLookup": True}
+        reader = self.spark.read.schema(types.read_schema).options(**options)
+        return reader.parquet(*(files.literal_path(folder, name) for name in names)).select(
+            *map(types.converted, self._stored_schema),
+            (F.col(_FOLDER_COLUMN) if written else _name_in_path()).alias("file_name"),
+            _row_id().alias("row_id"),
+        )
+
+    def _require_columns(self, stored: Mapping[str, StoredTypes]) -> None:
+        """Every part must say who drove what, and when. An amount need only be in some of them."""
         needed = set(self._stored_schema.names) - _OPTIONAL_COLUMNS
-        essential = {"hack", self.fleet.vehicle, "pudt", "dodt", "trip_time_secs"}
-        essential |= needed.difference(*stored.values())
-        for name, columns in stored.items():
-            if missing := essential - columns:
+        essential = self._essential | needed.difference(*(t.names for t in set(stored.values())))
+        for name, types in stored.items():
+            if missing := essential - types.names:
                 raise MissingColumns(f"{self.folder}/{name} lacks {', '.join(sorted(missing))}")
-            if missing := needed - columns:
+            if missing := needed - types.names:
                 log.warning("%s has no %s, read as null", name, ", ".join(sorted(missing)))
 
 
+def written_name(name: str) -> str:
+    """The name of the folder of parts that stands for the daily file ``name``."""
+    return _FOLDER_PREFIX + re.sub(r"[%:/\\]", lambda char: f"%{ord(char[0]):02X}", name)
+
+
+def with_batch_limit(reader: DataStreamReader, batch_bytes: int | None) -> DataStreamReader:
+    """Let a stream of files take a backlog in several batches, so that a stop loses only one."""
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+
+
 def _name_in_path() -> Column:
     leaf = F.col("_metadata.file_name")
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     partition_value = F.substr(parent, F.lit(len(_FOLDER_PREFIX) + 1))
-    is_part = leaf.startswith("part-")
+    is_part = parent.endswith(".parquet") & file_day(leaf).isNull()
     return (
-        F.when(is_part & parent.startswith(_FOLDER_PREFIX), unescape(unescape(partition_value)))
-        .when(is_part & parent.endswith(".parquet"), unescape(parent))
+        F.when(parent.startswith(_FOLDER_PREFIX), unescape(unescape(partition_value)))
+        .when(is_part, unescape(parent))
         .otherwise(unescape(leaf))
     )
 
 
+def _row_id() -> Column:
+    """A row's place in its part, after a hash of the part's name."""
+    part = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(2**_PART_BITS))
+    return F.shiftleft(part, _ROW_BITS) + F.col("_metadata.row_index")
+
+
 def _place_among(names: list[str]) -> Column:
-    """An id for the rows of plain files that have none: the file's place, then the row's."""
+    """An id for the rows of files that have none: the file's place, then the row's."""
     listing = F.split(F.lit("/".join(name.removeprefix(_FOLDER_PREFIX) for name in names)), "/")
     file_place = F.array_position(listing, F.col("file_name"))
-    return F.shiftleft(file_place, _ROW_BITS) + F.col("row_index")
+    return F.shiftleft(file_place, _PART_BITS + _ROW_BITS) + F.col("row_id")

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from flagfall.sources.daily_files import with_batch_limit
 from flagfall.sources.tables import JournaledTable
 from flagfall.workspace import checkpoint
 
 
-def read_deliveries(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of every Parquet file that lands anywhere in ``folder``, each file once."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+def read_deliveries(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of every Parquet file that lands anywhere in ``folder``, each file once.
+
+    A backlog is taken in batches of about ``batch_bytes``, if given.
+    """
+    reader = with_batch_limit(spark.readStream.schema(schema), batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def upsert_updates(aggregated: DataFrame, table: JournaledTable) -> DataStreamWriter:

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from flagfall import schemas
 from flagfall.fleets import Fleet
 from flagfall.functions.clock import day_of, interval, midnight, month_start, plus_seconds
+from flagfall.functions.file_names import file_day
 from flagfall.functions.numbers import or_zero
 from flagfall.operators.intervals import merge_intervals
 from flagfall.operators.slicing import Timeline
 from flagfall.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME
 from flagfall.shifts.building import REST_HOURS, STANDARD_RULE, ShiftRule, build_shift_metrics
-from flagfall.shifts.cleaning import has_valid_duration, route_trips, usable_trips
+from flagfall.shifts.cleaning import has_valid_duration, route_trips
 from flagfall.sources.daily_files import DailyFiles
 from flagfall.sources.tables import JournaledTable, Table
 from flagfall.streaming.running import Schedule, upsert_updates
@@ -27,16 +28,18 @@ def follow_shifts(
     """Keep a shift table current by rebuilding the months that new daily files touch.
 
     One late trip can renumber a whole month, so the month is the least that can be redone. It is
-    rebuilt from its files alone, so doing it twice after a stop is harmless.
+    rebuilt from its files alone, so doing it twice after a stop is harmless. The stream itself
+    carries only file names, so it accepts and refuses the same files as the monthly job.
     """
 
     def rebuild(arrived: DataFrame, _batch_id: int) -> None:
-        if months := table.partitions_of(usable_trips(arrived)):
+        if months := table.partitions_of(arrived.dropna()):
             shifts = build_shift_metrics(daily.read_months(months), daily.fleet, rule, months)
             table.replace_partitions(shifts, months)
 
     table.create()
-    return schedule.start(daily.stream().writeStream.foreachBatch(rebuild))
+    months = daily.arrivals().select(month_start(file_day()).alias("metric_month"))
+    return schedule.start(months.writeStream.foreachBatch(rebuild))
 
 
 def routed_trips_table(spark: SparkSession, path: str, fleet: Fleet) -> Table:

@@ -9,6 +9,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flagfall import schemas
 from flagfall.fleets import YELLOW
@@ -172,3 +173,30 @@ def test_a_late_trip_revises_its_hour(spark, tmp_path, path, run):
         table.read().select("hour_start", "trips", "trip_minutes"),
         [(at("2024-01-05 08:00"), 2, 20), (at("2024-01-30 09:00"), 1, 10)],
     )
+
+
+def test_streams_refuse_a_file_that_the_monthly_job_refuses(spark, tmp_path, path):
+    (tmp_path / "daily").mkdir()
+    trips = arrow([taxi_trip("2024-01-05 08:00")], YELLOW_TRIPS).drop_columns("trip_time_secs")
+    pq.write_table(trips, tmp_path / "daily" / "a_2024-01-05.parquet")
+    daily = DailyFiles(spark, str(tmp_path / "daily"), YELLOW)
+    status = taxi.vehicle_status_table(spark, f"{path}_status", YELLOW)
+    for stream in (
+        taxi.follow_shifts(daily, shift_table(spark, path, YELLOW), Schedule(f"{path}_1")),
+        taxi.follow_vehicles(daily.stream(), YELLOW, status, Schedule(f"{path}_2")),
+    ):
+        with pytest.raises(StreamingQueryException, match="05.parquet lacks trip_time_secs"):
+            stream.awaitTermination()
+
+
+def test_a_backlog_comes_in_batches_and_trips_get_ids(spark, tmp_path, path):
+    (tmp_path / "daily").mkdir()
+    for day in "567":
+        trips = arrow([taxi_trip(f"2024-01-0{day} 08:00", hack=None)] * 2, YELLOW_TRIPS)
+        pq.write_table(trips.drop_columns("trip_id"), tmp_path / f"daily/a_2024-01-0{day}.parquet")
+    arriving = DailyFiles(spark, str(tmp_path / "daily"), YELLOW).stream(batch_bytes=1)
+    table = taxi.routed_trips_table(spark, path, YELLOW)
+    stream = taxi.ingest_trips(arriving, table, Schedule(f"{path}_progress"))
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == [2, 2, 2]
+    assert table.read().select("trip_id").dropna().distinct().count() == 6
