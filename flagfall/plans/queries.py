@@ -178,10 +178,10 @@ def taxi_monthly_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
 def industry_indicator_report(
     spark: SparkSession, sf_dir: str, as_of: date = date(2024, 4, 15)
 ) -> DataFrame:
-    """The table behind the public report: for-hire, yellow and green, up to the current month."""
+    """The table behind the public report: yellow, green, and for-hire as refreshed on a date."""
     data = Dataset(spark, sf_dir)
     table = reports.report_table(spark, new_folder(spark, "industry"))
-    reports.roll_up(table, [_refreshed_history(data, as_of), *_taxi_tables(data)], as_of)
+    reports.roll_up(table, [_refreshed_history(data, as_of), *_taxi_tables(data)])
     return table.read()
 
 

@@ -71,19 +71,25 @@ RESUBMISSION_UPSERT = """
     ) = 1
 """
 
-INDICATOR_REFRESH = f"""
-    WITH computed AS {for_hire_indicators(IN_APRIL_LOOKBACK)},
-    fresh AS (
-        SELECT * EXCLUDE (source) FROM computed
-        WHERE (SELECT count(*) = count(DISTINCT (month_year, license_class)) FROM computed)
-    )
-    SELECT fresh.* REPLACE (
-        stored.percent_of_trips_paid_with_credit_card AS percent_of_trips_paid_with_credit_card
-    )
-    FROM fresh LEFT JOIN indicator_history AS stored USING (month_year, license_class)
-    UNION ALL
-    SELECT * FROM indicator_history ANTI JOIN fresh USING (month_year, license_class)
-"""
+
+def refreshed_history(in_lookback: str) -> str:
+    """The report table after a refresh from the trips that meet the condition."""
+    return f"""
+        WITH computed AS {for_hire_indicators(in_lookback)},
+        fresh AS (
+            SELECT * EXCLUDE (source) FROM computed
+            WHERE (SELECT count(*) = count(DISTINCT (month_year, license_class)) FROM computed)
+        )
+        SELECT fresh.* REPLACE (
+            stored.percent_of_trips_paid_with_credit_card AS percent_of_trips_paid_with_credit_card
+        )
+        FROM fresh LEFT JOIN indicator_history AS stored USING (month_year, license_class)
+        UNION ALL
+        SELECT * FROM indicator_history ANTI JOIN fresh USING (month_year, license_class)
+    """
+
+
+INDICATOR_REFRESH = refreshed_history(IN_APRIL_LOOKBACK)
 
 
 def _weekly_run(day: str, first_month: int) -> str:
@@ -124,10 +130,7 @@ TAXI_MONTHLY_INDICATORS = "SELECT * EXCLUDE (source) FROM " + report_rows(
     card_share=tenths("100 * count(*) FILTER (by_card)", "count(*)"),
 )
 
-INDUSTRY_INDICATOR_REPORT = f"""
-    SELECT * FROM (({INDICATOR_REFRESH}) UNION ALL ({TAXI_MONTHLY_INDICATORS}))
-    WHERE month_year <= '2024-04'
-"""
+INDUSTRY_INDICATOR_REPORT = f"({INDICATOR_REFRESH}) UNION ALL ({TAXI_MONTHLY_INDICATORS})"
 
 DRIVER_DAY_ACTIVITY = f"""
     SELECT source, license_class, driver, key_day, count(*) AS trips,

@@ -1,5 +1,7 @@
 """Jobs that store trips: as daily files, split by validity, without copies, or across sectors."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from flagfall.activity.sectors import SECTOR_TRIPS
 from flagfall.audits.taxi import mark_duplicates
 from flagfall.fleets import Fleet
 from flagfall.functions.clock import day_of, month_start
+from flagfall.functions.file_names import file_day
+from flagfall.functions.numbers import nan_to_null
 from flagfall.indicators.feeds import FHV_DRIVER
 from flagfall.operators.keys import is_incomplete
-from flagfall.schemas import DATE, LONG, TEXT
+from flagfall.schemas import DATE, DOUBLE, LONG, TEXT
 from flagfall.shifts.cleaning import route_trips
 from flagfall.sources.daily_files import DailyFiles
 from flagfall.sources.tables import JournaledTable, Table
@@ -24,12 +28,26 @@ _VERSION_ORDER = ("received_date", "dropoff_datetime", "license_plate", "datetim
 def export_daily_files(trips: DataFrame, daily: DailyFiles, undated_path: str) -> None:
     """Write trips, uncleaned, to the daily file of their pickup day, replacing those days.
 
-    Trips without a pickup belong to no day and go to ``undated_path``.
+    Trips without a pickup belong to no day and go to ``undated_path``, by the file that they came
+    from. So exporting a file again replaces its own undated trips and no others.
     """
     name = F.concat(F.lit(f"{daily.fleet.code}_trips_"), day_of("pudt"), F.lit(".parquet"))
     daily.write(trips.where(F.col("pudt").isNotNull()), name)
-    undated = Table(daily.spark, undated_path, schemas.taxi_trips(daily.fleet))
-    undated.overwrite(trips.where(F.col("pudt").isNull()))
+    undated = Table(daily.spark, undated_path, schemas.taxi_trips(daily.fleet), (), ["file_name"])
+    undated.replace_partitions(trips.where(F.col("pudt").isNull()).hint("rebalance", "file_name"))
+
+
+def ingest_archive(daily: DailyFiles, path: str) -> Table:
+    """Store the rows of all daily files in one typed table, by the month of their ``file_day``.
+
+    The files may differ in their columns and types. No trip is left out, and NaN becomes null.
+    """
+    schema = schemas.extended(schemas.taxi_trips(daily.fleet), file_day=DATE, file_month=DATE)
+    table = Table(daily.spark, path, schema, partition_by=["file_month"])
+    amounts = {field.name: nan_to_null(field.name) for field in schema if field.dataType == DOUBLE}
+    days = {"file_day": file_day(), "file_month": month_start(file_day())}
+    table.overwrite(daily.read_days(date.min, date.max).withColumns(amounts | days))
+    return table
 
 
 def quarantine_trips(both_fleets: DataFrame, path: str) -> DataFrame:
@@ -66,15 +84,15 @@ def store_sector_trips(sector_trips: DataFrame, path: str) -> Table:
 
 
 def current_trips_table(spark: SparkSession, path: str) -> JournaledTable:
-    """The table of each traditional trip's latest version, by pickup month."""
-    schema = schemas.extended(schemas.FHV_TRIPS, versions=LONG, pickup_month=DATE)
-    return JournaledTable(spark, path, schema, RESUBMISSION_KEY, ["pickup_month"])
+    """The table of each traditional trip's latest version, by pickup day."""
+    schema = schemas.extended(schemas.FHV_TRIPS, versions=LONG, pickup_day=DATE)
+    return JournaledTable(spark, path, schema, RESUBMISSION_KEY, ["pickup_day"])
 
 
 def apply_delivery(
     table: JournaledTable, load_id: str, delivery: DataFrame, quarantine_path: str
 ) -> None:
-    """Upsert a delivery of traditional trips, once per ``load_id``.
+    """Upsert a delivery of traditional trips, once per ``load_id``, rewriting only its days.
 
     Picking the greatest version and adding up counts give the same table however deliveries are
     divided or ordered. Rows with an incomplete key are quarantined under their load.
@@ -87,14 +105,13 @@ def apply_delivery(
     quarantine.replace_partitions(incomplete.withColumn("load_id", F.lit(load_id)))
 
     versions = delivery.dropna(subset=RESUBMISSION_KEY).withColumns(
-        {"versions": F.lit(1), "pickup_month": month_start("pickup_datetime")}
+        {"versions": F.lit(1), "pickup_day": day_of("pickup_datetime")}
     )
-    months = table.partitions_of(versions)
     current = (
-        table.read(months)
+        table.read(table.partitions_of(versions))
         .unionByName(table.typed(versions))
-        .groupBy(*reversed(RESUBMISSION_KEY), "pickup_month")
+        .groupBy(*reversed(RESUBMISSION_KEY), "pickup_day")
         .agg(F.max(F.struct(*_VERSION_ORDER)).alias("latest"), F.sum("versions").alias("versions"))
         .select("*", "latest.*")
     )
-    table.commit(load_id, current, months)
+    table.commit(load_id, current.hint("rebalance", "pickup_day"))

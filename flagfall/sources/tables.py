@@ -123,6 +123,16 @@ class JournaledTable(Table):
             if files.exists(self.spark, f"{stage}/load.json"):
                 self._copy_in(stage)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, after any interrupted load, which would otherwise overwrite them later."""
+        self.recover()
+        super().append(rows)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows, after any interrupted load."""
+        self.recover()
+        super().overwrite(rows)
+
     def has_load(self, load_id: str) -> bool:
         """Whether the load has taken effect, once any interrupted load has been finished."""
         self.create()
@@ -132,7 +142,7 @@ class JournaledTable(Table):
     def commit(
         self, load_id: str, rows: DataFrame, partitions: Collection[PartitionValue] = ()
     ) -> None:
-        """Make ``rows`` the content of ``partitions``, or of the whole table if it has none."""
+        """Make ``rows`` the content of their own and the listed ``partitions``, or of the table."""
         stage = files.StagingFolder(self.spark, self._pending)
         try:
             self.typed(rows).write.parquet(f"{stage.path}/rows")
@@ -170,5 +180,5 @@ class JournaledTable(Table):
         if self.partition_by:
             self.replace_partitions(rows, load["partitions"])
         else:
-            self.overwrite(rows)
+            super().overwrite(rows)
         files.write_text(self.spark, self._receipt(load["id"]), json.dumps(load))

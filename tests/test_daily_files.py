@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from flagfall.fleets import YELLOW
 from flagfall.plans.trip_tables import export_daily_files
+from flagfall.shifts.building import build_shift_metrics
 from flagfall.sources.daily_files import DailyFiles, MissingColumns
 from tests.compare import assert_rows
 from tests.support import JANUARY, MAY, YELLOW_TRIPS, arrow, frame, taxi_trip, write_daily_files
@@ -85,4 +87,50 @@ def test_exporting_again_replaces_days_and_keeps_the_others(spark, tmp_path):
     for trips in ([first, second, second], [second | {"fare": 3.0}, without_pickup]):
         export_daily_files(frame(spark, trips), daily, undated)
     assert_rows(daily.read_months([JANUARY]).select("fare"), [(10.0,), (3.0,)])
-    assert_rows(spark.read.parquet(undated), frame(spark, [without_pickup]))
+    set_aside = spark.read.parquet(undated).select(YELLOW_TRIPS.names)
+    assert_rows(set_aside, frame(spark, [without_pickup]))
+
+
+def test_undated_trips_outlive_later_exports_and_are_never_doubled(spark, tmp_path):
+    daily, undated = DailyFiles(spark, str(tmp_path / "med"), YELLOW), str(tmp_path / "undated")
+    first, second = (taxi_trip(f"2024-01-0{day} 10:00", pudt=None, fare=day) for day in (1, 2))
+    for trip in (first, second, second):
+        export_daily_files(frame(spark, [trip]), daily, undated)
+    assert_rows(spark.read.parquet(undated).select("fare"), [(1.0,), (2.0,)])
+
+
+def test_a_later_part_without_a_needed_column_is_named(daily, tmp_path):
+    (day := tmp_path / "a_2024-01-05.parquet").mkdir()
+    for number in range(6):
+        part = stored(1.0).drop_columns(["trip_time_secs"] if number == 3 else [])
+        pq.write_table(part, day / f"part-{number}.parquet")
+    with pytest.raises(MissingColumns, match="05.parquet/part-3.parquet lacks trip_time_secs"):
+        daily.read_months([JANUARY])
+
+
+def test_a_file_is_read_whatever_its_name_begins_with(daily, tmp_path):
+    names = ["_2024-01-05.parquet", ".50%_2024-01-06.parquet", "_parts_2024-01-07.parquet"]
+    (tmp_path / names[2]).mkdir()
+    for path in (*names[:2], f"{names[2]}/0.parquet"):
+        pq.write_table(stored(1.0), tmp_path / path)
+    assert_rows(daily.read_months([JANUARY]).select("file_name"), [(name,) for name in names])
+
+
+def test_files_as_pandas_writes_them_give_the_same_shifts(spark, daily, tmp_path):
+    stored_types = [
+        {"pudt": pa.timestamp("ns"), "dodt": pa.timestamp("ns")},
+        {"trip_time_secs": pa.float64()},
+        {"fare": pa.int64()},
+        {"hack": pa.int64()},
+        {"hack": pa.float64(), "fare": pa.decimal128(6, 2), "trip_time_secs": pa.int16()},
+    ]
+    trips = [taxi_trip(f"2024-01-05 1{n}:00:00.000001", hack="501") for n in range(10)]
+    (tmp_path / "parts_2024-01-05.parquet").mkdir()
+    for number, (trip, types) in enumerate(zip(trips, stored_types * 2)):
+        rows = arrow([trip], YELLOW_TRIPS).drop_columns("file_name")
+        columns = {c.name: rows[c.name].cast(types.get(c.name, c.type)) for c in rows.schema}
+        name = f"{number}_2024-01-05" if number < 5 else f"parts_2024-01-05.parquet/{number}"
+        pq.write_table(pa.table(columns | {"ehailfee": pa.nulls(1)}), tmp_path / f"{name}.parquet")
+    read, clean = daily.read_months([JANUARY]), frame(spark, trips)
+    assert_rows(read.drop("file_name"), clean.drop("file_name"))
+    assert_rows(build_shift_metrics(read, YELLOW), build_shift_metrics(clean, YELLOW))

@@ -105,7 +105,7 @@ def test_a_refresh_upserts_and_a_second_one_changes_nothing(spark, table):
         assert_refreshed(table)
 
 
-def test_a_refresh_that_stops_with_the_table_emptied_loses_no_rows(spark, table):
+def stop_a_refresh_with_the_table_emptied(spark, table):
     overwrite = Table.overwrite
 
     def stop_after_clearing(self, rows):
@@ -115,10 +115,24 @@ def test_a_refresh_that_stops_with_the_table_emptied_loses_no_rows(spark, table)
     with patch.object(Table, "overwrite", stop_after_clearing), pytest.raises(ConnectionError):
         reports.refresh(table, feeds(spark), AS_OF)
     assert table.read().isEmpty()
+
+
+def test_a_refresh_that_stops_with_the_table_emptied_loses_no_rows(spark, table):
+    stop_a_refresh_with_the_table_emptied(spark, table)
     reports.refresh(table, feeds(spark), AS_OF)
     assert_refreshed(table)
 
 
+def test_rows_seeded_after_a_stopped_refresh_survive_the_next_one(spark, table, tmp_path):
+    (folder := tmp_path / "old").mkdir()
+    (folder / "fhv.csv").write_text(f"header\n2010-01,{LIVERY}" + "," * 12)
+    stop_a_refresh_with_the_table_emptied(spark, table)
+    reports.seed_from_files(table, str(folder), str(tmp_path / "rejects"))
+    reports.refresh(table, feeds(spark), AS_OF)
+    months = table.read().where("month_year < '2024'").select("month_year")
+    assert_rows(months, [("2010-01",), ("2023-06",)])
+
+
 def test_feeds_that_share_a_key_leave_the_table_unchanged(spark, table):
     conflicting = feeds(spark, CONFLICTING_TRIP)
     with pytest.raises(FeedConflict, match="2024-01") as raised:
@@ -154,10 +168,10 @@ def test_a_replay_resumes_and_absorbs_late_trips_only_within_the_lookback(spark,
 
 def test_a_roll_up_refuses_sectors_that_claim_the_same_row(spark, table, tmp_path):
     industry = reports.report_table(spark, str(tmp_path / "industry"))
-    reports.roll_up(industry, [table], date(2024, 1, 31))
+    reports.roll_up(industry, [table])
     with pytest.raises(KeyViolation):
-        reports.roll_up(industry, [table, table], AS_OF)
-    assert_rows(industry.read().select("month_year"), [("2023-06",)])
+        reports.roll_up(industry, [table, table])
+    assert_rows(industry.read(), frame(spark, HISTORY, INDICATORS))
 
 
 def test_storing_driver_days_replaces_only_the_months_given(spark, tmp_path):

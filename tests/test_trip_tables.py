@@ -11,7 +11,7 @@ from flagfall.plans import trip_tables
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.tables import JournaledTable, Table
 from tests.compare import assert_rows
-from tests.support import FEBRUARY, at, data_files, fhv_trip, frame, taxi_trip
+from tests.support import at, data_files, fhv_trip, frame, taxi_trip
 
 
 def test_every_trip_is_stored_whole_as_accepted_or_quarantined(spark, awkward_data, tmp_path):
@@ -46,8 +46,9 @@ def test_a_delivery_counts_once_even_if_it_stops_or_is_repeated(spark, tmp_path)
 
     original = fhv_trip("2024-01-05 08:00", 30)
     corrected = fhv_trip("2024-01-05 08:00", 20, received_date=date(2024, 3, 1))
-    apply("2024/03", corrected, fhv_trip("2024-02-05 08:00"))
-    february = data_files(table.partition_path(FEBRUARY))
+    apply("2024/03", corrected, fhv_trip("2024-01-25 08:00"))
+    untouched_day = date(2024, 1, 25)
+    untouched = data_files(table.partition_path(untouched_day))
     late = ("2024/04", original, original, fhv_trip("2024-01-06 08:00", base=None))
     with patch.object(JournaledTable, "replace_partitions", stop_before_the_receipt):
         with pytest.raises(ConnectionError):
@@ -57,7 +58,7 @@ def test_a_delivery_counts_once_even_if_it_stops_or_is_repeated(spark, tmp_path)
 
     assert_rows(
         table.read().select("dropoff_datetime", "versions"),
-        [(at("2024-01-05 08:20"), 3), (at("2024-02-05 08:10"), 1)],
+        [(at("2024-01-05 08:20"), 3), (at("2024-01-25 08:10"), 1)],
     )
-    assert data_files(table.partition_path(FEBRUARY)) == february
+    assert data_files(table.partition_path(untouched_day)) == untouched != set()
     assert_rows(spark.read.parquet(quarantine).select("load_id"), [("2024/04",)])
