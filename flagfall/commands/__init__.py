@@ -32,7 +32,8 @@ def command(*options: str) -> Callable[[Action], Command]:
 def open_database(spark: SparkSession, args: Namespace) -> Database:
     """The settings come from a file, so that no password shows in the list of processes."""
     properties = json.loads(args.database.read_text())
-    return Database(spark, properties.pop("url"), properties)
+    sizes = {key: properties.pop(key) for key in ("connections", "text_width") if key in properties}
+    return Database(spark, properties.pop("url"), properties, **sizes)
 
 
 def fleet(name: str) -> Fleet:
@@ -59,10 +60,14 @@ OPTIONS = {
     "--rest-hours": dict(type=float, default=REST_HOURS, help="break that ends a shift"),
     "--resume": dict(action="store_true", help="keep the months whose backup is complete"),
     "--database": dict(required=True, type=Path, help="JSON file with url and JDBC properties"),
+    "--table": dict(help="name of the database table to write; default: the usual one"),
+    "--sources": dict(nargs=3, default=[], metavar=("FHV", "HV", "BASES"), help="tables to read"),
+    "--from-catalog": dict(action="store_true", help="find --sources in Spark, not the database"),
     "--files": dict(required=True, help="folder of the files to read"),
     "--load-id": dict(required=True, help="name under which the load takes effect once"),
     "--csv": dict(required=True, help="file to publish"),
     "--every": dict(help="keep running and look for files this often, such as '10 minutes'"),
+    "--batch-bytes": dict(type=int, default=2**36, help="input per batch; default: 64 GiB"),
     "--output": dict(help="new folder for the result as Parquet; default: show some rows"),
     "--set": dict(nargs="+", default=[], metavar="NAME=VALUE", help="the query's own arguments"),
     "name": dict(choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s"),

@@ -1,6 +1,7 @@
 """The commands that run a batch job once."""
 
 from argparse import Namespace
+from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import get_type_hints
 
@@ -13,9 +14,11 @@ from flagfall.fleets import Fleet
 from flagfall.indicators.feeds import Feeds
 from flagfall.indicators.validation import key_conflicts, require_no_conflicts
 from flagfall.months import month_of
-from flagfall.plans import backfills, reports, shift_loads, trip_tables, warehouse
+from flagfall.plans import backfills, reloads, reports, shift_loads, trip_tables, warehouse
 from flagfall.plans.folders import FleetFolders
 from flagfall.plans.shift_loads import LoadReport
+from flagfall.plans.warehouse import FeedTables
+from flagfall.shifts.building import ShiftRule
 from flagfall.sources.backups import ShiftBackups, shift_table
 from flagfall.sources.daily_files import DailyFiles
 from flagfall.sources.dataset import Dataset
@@ -39,12 +42,12 @@ def load_month(spark: SparkSession, args: Namespace) -> LoadReport:
     )
 
 
-@command("--root", "--fleet", "--as-of", "--month", "--rest-hours", "--database")
+@command("--root", "--fleet", "--as-of", "--month", "--rest-hours", "--database", "--table")
 def load_warehouse(spark: SparkSession, args: Namespace) -> LoadReport:
     """Build a month's shifts from the daily files, back them up and load a database."""
     database, month = open_database(spark, args), _chosen_month(args)
     shifts = shift_loads.build_month(spark, args.fleet, _folders(args), month, args.rest_hours)
-    return warehouse.load_warehouse(shifts, args.fleet, database)
+    return warehouse.load_warehouse(shifts, args.fleet, database, args.table)
 
 
 @command("--root", "--fleet", "--months", "--rest-hours", "--resume")
@@ -62,10 +65,33 @@ def restore(spark: SparkSession, args: Namespace) -> LoadReport:
     return shift_loads.restore_table(backups, shift_table(spark, _folders(args).table, args.fleet))
 
 
-@command("--data", "--as-of", "--database")
+@command("--root", "--fleet", "--rest-hours")
+def reconcile(spark: SparkSession, args: Namespace) -> str:
+    """Name the months whose loaded shifts no longer match their daily files."""
+    months = reloads.reconcile(spark, args.fleet, _folders(args), ShiftRule(args.rest_hours))
+    return f"Stale months: {_listed(row.metric_month for row in months.where('stale').collect())}"
+
+
+@command("--root", "--fleet", "--as-of", "--rest-hours")
+def reload(spark: SparkSession, args: Namespace) -> str:
+    """Replace the past months for which files have come since they were loaded."""
+    rule, before = ShiftRule(args.rest_hours), month_of(args.as_of)
+    months = reloads.reload_changed_months(spark, args.fleet, _folders(args), rule, before)
+    return f"Months reloaded: {_listed(months)}"
+
+
+@command("--root", "--fleet")
+def ingest_archive(spark: SparkSession, args: Namespace) -> None:
+    """Store all daily files, whatever their stored types, as one typed trip table."""
+    daily = DailyFiles(spark, _folders(args).trips, args.fleet)
+    trip_tables.ingest_archive(daily, f"{daily.folder}_typed")
+
+
+@command("--data", "--as-of", "--database", "--sources")
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the lookback's traditional trips and the base list from a database."""
-    warehouse.extract_lookback(open_database(spark, args), args.as_of, args.data)
+    tables = FeedTables(*args.sources)
+    warehouse.extract_lookback(open_database(spark, args), args.as_of, args.data, tables)
 
 
 @command("--root", "--files", "--load-id")
@@ -97,13 +123,25 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     reports.refresh(_for_hire_table(spark, args), Feeds.of(Dataset(spark, args.data)), args.as_of)
 
 
-@command("--root", "--database", "--as-of")
+@command("--root", "--database", "--as-of", "--sources")
 def refresh_from_database(spark: SparkSession, args: Namespace) -> None:
     """Refresh the for-hire indicators from the feeds in a database."""
-    feeds = warehouse.remote_feeds(open_database(spark, args), args.as_of)
+    tables = FeedTables(*args.sources)
+    feeds = warehouse.remote_feeds(open_database(spark, args), args.as_of, tables)
     reports.refresh(_for_hire_table(spark, args), feeds, args.as_of)
 
 
+@command("--database", "--as-of", "--sources", "--from-catalog", "--table")
+def refresh_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the lookback's for-hire indicators and merge them into a database table."""
+    database, tables = open_database(spark, args), FeedTables(*args.sources)
+    if args.from_catalog:
+        feeds = warehouse.catalog_feeds(spark, tables)
+    else:
+        feeds = warehouse.remote_feeds(database, args.as_of, tables)
+    warehouse.merge_indicators(feeds, database, args.as_of, args.table or warehouse.REPORT_TABLE)
+
+
 @command("--root", "--data", "--since", "--as-of")
 def replay(spark: SparkSession, args: Namespace) -> str:
     """Catch up on weekly refreshes, each from the trips that had been received by its date."""
@@ -114,12 +152,12 @@ def replay(spark: SparkSession, args: Namespace) -> str:
     return f"Refreshes run: {len(ran)}"
 
 
-@command("--root", "--data", "--as-of", "--csv")
+@command("--root", "--data", "--csv")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the taxi indicators, roll all sectors up, and write the public CSV file."""
     taxis = reports.rebuild_taxi_tables(Dataset(spark, args.data).both_fleets(), args.root)
     industry = reports.sector_table(spark, args.root, "industry")
-    reports.roll_up(industry, [_for_hire_table(spark, args), *taxis], args.as_of)
+    reports.roll_up(industry, [_for_hire_table(spark, args), *taxis])
     publish_report(industry.read(), args.csv)
 
 
@@ -147,6 +185,10 @@ def _query_arguments(function: Query, assignments: list[str]) -> dict[str, objec
     return arguments
 
 
+def _listed(months: Iterable[date]) -> str:
+    return ", ".join(f"{month:%Y-%m}" for month in sorted(months)) or "none"
+
+
 def _folders(args: Namespace) -> FleetFolders:
     return FleetFolders.under(args.root, args.fleet)
 

@@ -17,11 +17,11 @@ from flagfall.streaming import for_hire, taxi
 from flagfall.streaming.running import Schedule, read_deliveries
 
 
-@command("--root", "--fleet", "--every")
+@command("--root", "--fleet", "--every", "--batch-bytes")
 def follow_trips(spark: SparkSession, args: Namespace) -> None:
     """Route the rows of arriving daily files to monthly folders or to the quarantine."""
     table = taxi.routed_trips_table(spark, _fleet_path(args, "trips"), args.fleet)
-    trips = _daily_files(spark, args).stream()
+    trips = _daily_files(spark, args).stream(args.batch_bytes)
     taxi.ingest_trips(trips, table, _schedule(table, args)).awaitTermination()
 
 
@@ -33,28 +33,28 @@ def follow_shifts(spark: SparkSession, args: Namespace) -> None:
     taxi.follow_shifts(daily, table, _schedule(table, args), rule).awaitTermination()
 
 
-@command("--root", "--fleet", "--rest-hours", "--every")
+@command("--root", "--fleet", "--rest-hours", "--every", "--batch-bytes")
 def follow_idle_shifts(spark: SparkSession, args: Namespace) -> None:
     """Detect shifts by idle time, across months, as daily files arrive."""
     table = taxi.idle_shifts_table(spark, _fleet_path(args, "idle_shifts"), args.fleet)
-    trips, schedule = _daily_files(spark, args).stream(), _schedule(table, args)
+    trips, schedule = _daily_files(spark, args).stream(args.batch_bytes), _schedule(table, args)
     taxi.follow_idle_shifts(trips, args.fleet, table, schedule, args.rest_hours).awaitTermination()
 
 
-@command("--root", "--fleet", "--every")
+@command("--root", "--fleet", "--every", "--batch-bytes")
 def follow_vehicles(spark: SparkSession, args: Namespace) -> None:
     """Keep each cab's latest trip and days on the road as daily files arrive."""
     table = taxi.vehicle_status_table(spark, _fleet_path(args, "vehicles"), args.fleet)
-    trips = _daily_files(spark, args).stream()
+    trips = _daily_files(spark, args).stream(args.batch_bytes)
     taxi.follow_vehicles(trips, args.fleet, table, _schedule(table, args)).awaitTermination()
 
 
-@command("--root", "--data", "--files", "--every")
+@command("--root", "--data", "--files", "--every", "--batch-bytes")
 def follow_indicators(spark: SparkSession, args: Namespace) -> None:
     """Keep live indicators as deliveries land in the subfolders fhv and hv of --files."""
     feeds = Feeds(
-        read_deliveries(spark, f"{args.files}/fhv", schemas.FHV_TRIPS),
-        read_deliveries(spark, f"{args.files}/hv", schemas.HV_TRIPS),
+        read_deliveries(spark, f"{args.files}/fhv", schemas.FHV_TRIPS, args.batch_bytes),
+        read_deliveries(spark, f"{args.files}/hv", schemas.HV_TRIPS, args.batch_bytes),
         Dataset(spark, args.data).bases(),
     )
     table = for_hire.live_indicators_table(spark, f"{args.root}/live/indicators")
@@ -62,19 +62,19 @@ def follow_indicators(spark: SparkSession, args: Namespace) -> None:
     for_hire.follow_indicators(feeds, table, f"{table.path}_activity", schedule).awaitTermination()
 
 
-@command("--root", "--data", "--files", "--every")
+@command("--root", "--data", "--files", "--every", "--batch-bytes")
 def follow_hourly_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly trips per class as deliveries land in the subfolder fhv of --files."""
-    trips = read_deliveries(spark, f"{args.files}/fhv", schemas.FHV_TRIPS)
+    trips = read_deliveries(spark, f"{args.files}/fhv", schemas.FHV_TRIPS, args.batch_bytes)
     table = for_hire.hourly_counts_table(spark, f"{args.root}/live/hourly_counts")
     bases = Dataset(spark, args.data).bases()
     for_hire.follow_hourly_counts(trips, bases, table, _schedule(table, args)).awaitTermination()
 
 
-@command("--root", "--files", "--every")
+@command("--root", "--files", "--every", "--batch-bytes")
 def follow_app_trips(spark: SparkSession, args: Namespace) -> None:
     """Store each app trip once as deliveries land in the subfolder hv of --files."""
-    trips = read_deliveries(spark, f"{args.files}/hv", schemas.HV_TRIPS)
+    trips = read_deliveries(spark, f"{args.files}/hv", schemas.HV_TRIPS, args.batch_bytes)
     table = for_hire.distinct_trips_table(spark, f"{args.root}/live/hv_trips")
     for_hire.drop_resent_trips(trips, table, _schedule(table, args)).awaitTermination()
 

@@ -1,7 +1,7 @@
 """A fleet's shift table and its monthly Parquet backups."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,22 @@ def shift_table(spark: SparkSession, path: str, fleet: Fleet) -> Table:
     return Table(spark, path, schemas.shift_metrics(fleet), schemas.SHIFT_KEY, ["metric_month"])
 
 
+def loaded_version(table: Table, month: date) -> str | None:
+    """The version of the daily files from which the table's month was made, if it is known."""
+    marker = _version_marker(table, month)
+    return files.read_text(table.spark, marker) if files.exists(table.spark, marker) else None
+
+
+def record_versions(table: Table, versions: Mapping[date, str]) -> None:
+    """Note that the table's months were made from these versions of their daily files."""
+    for month, version in versions.items():
+        files.write_text(table.spark, _version_marker(table, month), version)
+
+
+def _version_marker(table: Table, month: date) -> str:
+    return f"{table.path}/_versions/{month}"
+
+
 class ShiftBackups:
     """One backup per month, each sealed by a receipt that names its run and its files.
 

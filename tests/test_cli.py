@@ -11,6 +11,7 @@ from flagfall.cli import main
 from flagfall.indicators.feeds import Feeds
 from flagfall.sources.database import Database
 from flagfall.sources.dataset import Dataset
+from flagfall.workspace import shared_folder
 from tests.compare import assert_rows
 from tests.support import fhv_trip, hv_trip, taxi_trip, write_daily_files, write_dataset
 
@@ -40,6 +41,11 @@ def test_from_trips_to_the_shift_table_and_the_warehouse(spark, tmp_path, capsys
     assert run(f"load-warehouse {fleet} --month 2024-01 --database {tmp_path}/database.json") == 0
     assert Database(spark, database_url).count("med_monthly_shift_metrics") == 1
 
+    write_daily_files(f"{tmp_path}/root/med_trips", [taxi_trip("2024-01-09 08:00")])
+    assert [run(f"{job} {fleet}") for job in ("reconcile", "reload", "ingest-archive")] == [0] * 3
+    assert "Stale months: 2024-01\nMonths reloaded: 2024-01" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/root/med_trips_typed").count() == 2
+
 
 def test_from_old_files_and_trips_to_the_public_report(spark, tmp_path):
     data = write_dataset(
@@ -56,7 +62,7 @@ def test_from_old_files_and_trips_to_the_public_report(spark, tmp_path):
     assert run(f"seed-report --root {tmp_path}/root --files {tmp_path}/old") == 0
     assert run(f"check-refresh --data {data} --as-of 2024-03-15") == 1
     assert run(f"refresh {inputs}") == 0
-    assert run(f"publish {inputs} --csv {tmp_path}/report.csv") == 0
+    assert run(f"publish --root {tmp_path}/root --data {data} --csv {tmp_path}/report.csv") == 0
     with open(tmp_path / "report.csv", newline="") as file:
         keys = [tuple(record[:2]) for record in csv.reader(file)][1:]
     assert keys == [
@@ -70,7 +76,7 @@ def test_feeds_from_a_database_and_from_deliveries(spark, tmp_path, database_url
     data = write_dataset(tmp_path, **ONE_TRIP_EACH)
     for table, rows in vars(Feeds.of(Dataset(spark, data))).items():
         Database(spark, database_url).write(rows, table)
-    (tmp_path / "database.json").write_text(json.dumps({"url": database_url}))
+    (tmp_path / "database.json").write_text(json.dumps({"url": database_url, "connections": 2}))
     remote = f"--database {tmp_path}/database.json --as-of 2024-02-15"
 
     assert run(f"extract {remote} --data {tmp_path}/copy") == 0
@@ -82,6 +88,8 @@ def test_feeds_from_a_database_and_from_deliveries(spark, tmp_path, database_url
     direct, replayed = (spark.read.parquet(f"{data}/{root}/for_hire_indicators") for root in "ab")
     assert direct.count() == 2
     assert_rows(direct, replayed)
+    assert run(f"refresh-warehouse {remote} --sources app.fhv_trips hv_trips bases --table r") == 0
+    assert_rows(Database(spark, database_url).read("r", direct.schema), direct)
 
 
 @pytest.mark.parametrize(
@@ -111,3 +119,10 @@ def test_a_query_takes_arguments_and_tidies_up(spark, stages, awkward_data, tmp_
     assert run(f"query duplicate_taxi_trips {options}") == 0
     assert spark.read.parquet(f"{tmp_path}/out").where("file_name LIKE 'shl%'").count() > 0
     assert stages and not any(map(Path.exists, stages))
+
+
+def test_a_command_leaves_no_checkpoints_behind(spark, awkward_data, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("rdd-*"))
+    assert run(f"query frequent_driver_ids --data {awkward_data} --output {tmp_path}/out") == 0
+    assert set(shared.rglob("rdd-*")) <= before

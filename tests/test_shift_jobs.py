@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.fleets import GREEN, YELLOW
-from flagfall.plans import backfills, shift_loads
+from flagfall.plans import backfills, reloads, shift_loads
 from flagfall.plans.folders import FleetFolders
 from flagfall.plans.shift_loads import LoadRefused, LoadReport
 from flagfall.shifts.building import build_shift_metrics
@@ -120,3 +121,49 @@ def test_a_restore_loads_missing_months_once(backups, table, shifts):
     assert shift_loads.restore_table(backups, table) == LoadReport([JANUARY, MARCH], 3, 1, 4)
     assert shift_loads.restore_table(backups, table) == LoadReport([], 0, 4, 4)
     assert_rows(table.read(), shifts)
+
+
+def test_a_resent_file_makes_its_month_stale_until_it_is_reloaded(spark, folders, backups, table):
+    shift_loads.load_month(spark, YELLOW, folders, month=FEBRUARY)
+    assert reloads.reload_changed_months(spark, YELLOW, folders, before=MARCH) == [JANUARY]
+    february = data_files(table.partition_path(FEBRUARY))
+    resent = {"file_name": "resend_2024-01-05.parquet"}
+    late = [taxi_trip("2024-01-02 08:00", **resent), taxi_trip("2024-01-05 09:00", **resent)]
+    write_daily_files(folders.trips, late)
+    assert_rows(
+        reloads.reconcile(spark, YELLOW, folders),
+        [(JANUARY, 2, 3, 1, 2, True), (FEBRUARY, 1, 1, 0, 0, False), (MARCH, 0, 1, 0, 1, True)],
+    )
+
+    record = reloads.record_versions
+
+    def stop_once_the_table_is_replaced(stored, versions):
+        if stored == table:
+            raise ConnectionError("stopped")
+        record(stored, versions)
+
+    with patch.object(reloads, "record_versions", stop_once_the_table_is_replaced):
+        with pytest.raises(ConnectionError):
+            reloads.reload_changed_months(spark, YELLOW, folders, before=MARCH)
+    assert reloads.reload_changed_months(spark, YELLOW, folders, before=MARCH) == [JANUARY]
+    assert reloads.reload_changed_months(spark, YELLOW, folders, before=MARCH) == []
+
+    assert data_files(table.partition_path(FEBRUARY)) == february
+    assert_rows(backups.read(), table.read())
+    former = reloads.replaced_shifts(spark, YELLOW, folders).read()
+    matched = reloads.match_predecessors(table.read([JANUARY]), former, YELLOW)
+    ids_and_trips = matched.drop("metric_month", "hack", "med", "shift_start_time")
+    assert_rows(ids_and_trips, [(1, 1, None, None), (2, 2, 1, 1), (3, 1, 2, 1)])
+
+
+def test_shifts_that_look_alike_pair_one_to_one(spark, table):
+    def month_of_shifts(*hacks):
+        rows = [{"metric_month": MARCH, "shift_id": n, "hack": h} for n, h in enumerate(hacks, 1)]
+        return frame(spark, rows, table.schema)
+
+    old, new = month_of_shifts("B", "B", "B", None), month_of_shifts("A", "B", "B", "C", None, None)
+    assert_rows(reloads.compare_shifts(old, new, YELLOW), [(MARCH, 4, 6, 1, 3, True)])
+    assert_rows(
+        reloads.match_predecessors(new, old, YELLOW).select("shift_id", "previous_shift_id"),
+        [(1, None), (2, 1), (3, 2), (4, None), (5, 4), (6, None)],
+    )
