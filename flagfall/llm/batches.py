@@ -40,6 +40,11 @@ def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners_of(bounds: np.ndarray) -> np.ndarray:
+    """For each place between the first and the last of the ``bounds``, the number of its run."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     bounds = bounds_of(lengths)

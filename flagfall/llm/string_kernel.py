@@ -6,23 +6,25 @@ characters at most, which makes the kernel linear in a word's length. The word's
 characters, and the kernel is normalised to 1 for equal words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from flagfall.llm.batches import bounds_of, ranges
+from flagfall.llm.batches import bounds_of, owners_of, ranges
 from flagfall.llm.learning import Linear, squared_hinge_loss
 
 DECAY = 0.7
 SPAN = 5
 
 _PATTERNS = [(0, *rest) for more in range(2, SPAN) for rest in combinations(range(1, SPAN), more)]
-_HASH_BITS = 22
+_HASH_BITS = 20
 _GAP_BITS = 2
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,14 @@ class Subsequences:
     @classmethod
     def of(cls, words: Sequence[str]) -> "Subsequences":
         """Expand at least one word. None may be empty or hold a space."""
-        parts = [_expand(part) for part in batched(words, _WORDS_AT_ONCE)]
-        ids, weights, counts = map(np.concatenate, zip(*parts))
-        return cls(ids, weights, bounds_of(counts))
+        # Filled in place, since joining parts would take twice the memory.
+        most = len(_PATTERNS) * sum(map(len, words))
+        ids, weights, bounds = np.empty(most, np.int32), np.empty(most, np.float32), [0]
+        for part_ids, part_weights, counts in map(_expand, batched(words, _WORDS_AT_ONCE)):
+            place = slice(bounds[-1], bounds[-1] + len(part_ids))
+            ids[place], weights[place] = part_ids, part_weights
+            bounds += (place.start + counts.cumsum()).tolist()
+        return cls(ids[: bounds[-1]], weights[: bounds[-1]], np.array(bounds))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -55,23 +62,29 @@ class Subsequences:
 
     def owners(self) -> np.ndarray:
         """The word of each subsequence."""
-        return np.repeat(np.arange(len(self)), np.diff(self.bounds))
+        return owners_of(self.bounds)
+
+    def parts(self) -> Iterator["Subsequences"]:
+        """The words in consecutive runs, each small enough to work on in the processor's cache."""
+        for start in range(0, len(self), _WORDS_AT_ONCE):
+            bounds = self.bounds[start : start + _WORDS_AT_ONCE + 1]
+            own = slice(bounds[0], bounds[-1])
+            yield Subsequences(self.ids[own], self.weights[own], bounds - bounds[0])
 
     def kernel(self, others: "Subsequences") -> np.ndarray:
         """The kernel between each of these words and each of a few ``others``."""
         order = np.argsort(others.ids)
         columns, weights = others.owners()[order], others.weights[order]
-        postings = bounds_of(np.bincount(others.ids, minlength=2**_HASH_BITS))
-        matrix = np.empty((len(self), len(others)), np.float32)
-        for start in range(0, len(self), _WORDS_AT_ONCE):
-            block = matrix[start : start + _WORDS_AT_ONCE]
-            part = self.take(start + np.arange(len(block)))
-            counts = postings[part.ids + 1] - postings[part.ids]
-            shared = ranges(postings[part.ids], counts)
+        known, holders = np.unique(others.ids, return_counts=True)
+        postings, blocks = bounds_of(np.append(holders, 0)), []
+        for part in self.parts():
+            places = pc.index_in(part.ids, pa.array(known)).fill_null(len(known)).to_numpy()
+            counts = postings[places + 1] - postings[places]
+            shared = ranges(postings[places], counts)
             cells = np.repeat(part.owners() * len(others), counts) + columns[shared]
             products = np.repeat(part.weights, counts) * weights[shared]
-            block[:] = np.bincount(cells, products, block.size).reshape(block.shape)
-        return matrix
+            blocks.append(np.bincount(cells, products, len(part) * len(others)).astype(np.float32))
+        return np.concatenate(blocks).reshape(len(self), len(others))
 
 
 @dataclass(frozen=True)
@@ -100,9 +113,11 @@ class KernelMachine:
 
     def margins(self, words: Subsequences) -> np.ndarray:
         """Each word's signed distance from the boundary, which is positive on the side of 1."""
-        terms = self.weights[words.ids]
-        terms *= words.weights
-        return np.add.reduceat(terms, words.bounds[:-1]) + np.float32(self.bias)
+        sums = [
+            np.add.reduceat(self.weights.take(part.ids) * part.weights, part.bounds[:-1])
+            for part in words.parts()
+        ]
+        return np.concatenate(sums) + np.float32(self.bias)
 
 
 def _expand(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

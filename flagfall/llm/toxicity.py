@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.batches import Words, bounds_of, cached, text_slices
+from flagfall.llm.batches import Words, bounds_of, cached, owners_of, ranges, scramble, text_slices
 from flagfall.llm.corpus import whole_text
 from flagfall.llm.learning import Linear, class_weights, logistic_loss, sample_strata, sigmoid
 from flagfall.llm.string_kernel import KernelMachine, Subsequences
@@ -31,6 +31,7 @@ _FOLDS = 3
 _TRAINING_PASSES = 3
 _CLEAN_WORDS_PER_PASS = 1500
 _COST = 10.0
+_DISGUISE_COST = 0.5
 _LEVELS = (-0.5, 0.0, 0.5)
 
 
@@ -139,20 +140,21 @@ class _Sample:
         sentences = Words.split(pc.list_flatten(sample["sentences"]).combine_chunks())
         firsts = bounds_of(pc.list_value_length(sample["sentences"]).to_numpy())
         self._texts = Words(sentences.distinct, sentences.codes, sentences.bounds[firsts])
-        self._sentence_of = _owners(sentences.bounds)
-        self._text_of = _owners(self._texts.bounds)
+        self._sentence_of = owners_of(sentences.bounds)
+        self._text_of = owners_of(self._texts.bounds)
         self._words = len(sentences.distinct)
-        self._vectors = Subsequences.of(sentences.distinct.to_pylist() or ["-"])
+        self._spelled = sentences.distinct.to_numpy(zero_copy_only=False)
+        self._vectors = Subsequences.of(self._spelled.tolist() or ["-"])
 
     def model(self) -> ToxicityModel:
         """The calibration sees each text through a machine that was not trained on it."""
-        everything = np.ones(len(self._labels), bool)
-        if (machine := self._machine(everything)) is None:
+        originals = _originals(self._texts, self._labels)
+        if (machine := self._machine(originals)) is None:
             return ToxicityModel(None, None)
         features = _pooled(self._texts, machine.margins(self._vectors))
         for fold in range(_FOLDS):
             unseen = np.arange(len(self._labels)) % _FOLDS == fold
-            if partial := self._machine(~unseen):
+            if partial := self._machine(originals & ~unseen):
                 features[unseen] = _pooled(self._texts, partial.margins(self._vectors))[unseen]
         calibration = Linear.fit(features, self._labels, self._weights, logistic_loss)
         return ToxicityModel(machine, calibration)
@@ -162,7 +164,9 @@ class _Sample:
         toxic, clean = texts & (self._labels == 1), texts & (self._labels == 0)
         in_toxic, in_clean = self._texts_with_word(toxic), self._texts_with_word(clean)
         evidence = _evidence(in_toxic, in_clean)
-        witnesses = self._witnesses(toxic, evidence, evidence > 0, np.inf)
+        # Among this many words, chance would hardly give one such odds.
+        proven = evidence > np.log(self._words + 1)
+        witnesses = self._witnesses(toxic, evidence, evidence > 0, proven)
         innocent = np.flatnonzero((in_clean > 0) & (evidence <= 0))
         if not len(witnesses) or not len(innocent):
             return None
@@ -170,21 +174,34 @@ class _Sample:
         hardest = self._random.permutation(innocent)[:_CLEAN_WORDS_PER_PASS]
         negatives = hardest
         for _ in range(_TRAINING_PASSES):
-            positives, sentences = np.unique(witnesses, return_counts=True)
-            common = positives[np.argsort(-sentences, kind="stable")[: self._landmarks // 2]]
-            landmarks = np.append(common, hardest)[: self._landmarks]
-            machine = KernelMachine.fit(
-                self._vectors.take(np.append(positives, negatives)),
-                np.arange(len(positives) + len(negatives)) < len(positives),
-                _COST * np.sqrt(np.append(sentences, in_clean[negatives])),
-                self._vectors.take(landmarks),
-            )
+            machine = self._fit(witnesses, negatives, in_clean[negatives], hardest)
             margins = machine.margins(self._vectors)
             hardest = innocent[np.argsort(-margins[innocent])[:_CLEAN_WORDS_PER_PASS]]
             negatives = np.union1d(negatives, hardest)
-            witnesses = self._witnesses(toxic, margins, evidence > 0, 0.0)
+            witnesses = self._witnesses(toxic, margins, evidence > 0, proven | (margins > 0))
         return machine
 
+    def _fit(
+        self, witnesses: np.ndarray, clean: np.ndarray, uses: np.ndarray, hardest: np.ndarray
+    ) -> KernelMachine:
+        """The landmarks are the commonest witnesses and the hardest clean words.
+
+        Those witnesses are also shown with a foreign character put in at each place, which makes
+        the machine rely on the subsequences that survive such a disguise.
+        """
+        toxic, sentences = np.unique(witnesses, return_counts=True)
+        common = np.argsort(-sentences, kind="stable")[: self._landmarks // 2]
+        examples = dict(zip(self._spelled[toxic], np.sqrt(sentences)))
+        for word in self._spelled[toxic[common[sentences[common] > 1]]]:
+            share = _DISGUISE_COST * examples[word] / len(word)
+            examples |= {f"{word[:at]}*{word[at:]}": share for at in range(1, len(word))}
+        return KernelMachine.fit(
+            Subsequences.of([*examples, *self._spelled[clean]]),
+            np.arange(len(examples) + len(clean)) < len(examples),
+            _COST * np.append(list(examples.values()), np.sqrt(uses)),
+            self._vectors.take(np.append(toxic[common], hardest)[: self._landmarks]),
+        )
+
     def _texts_with_word(self, texts: np.ndarray) -> np.ndarray:
         inside = texts[self._text_of]
         pairs = np.sort(self._text_of[inside] * self._words + self._texts.codes[inside])
@@ -192,14 +209,14 @@ class _Sample:
         return np.bincount(pairs % max(self._words, 1), minlength=self._words)
 
     def _witnesses(
-        self, texts: np.ndarray, strength: np.ndarray, eligible: np.ndarray, enough: float
+        self, texts: np.ndarray, strength: np.ndarray, eligible: np.ndarray, certain: np.ndarray
     ) -> np.ndarray:
-        """The strongest word of each toxic sentence: a text's worst, and those strong enough."""
+        """The strongest word of each toxic sentence: a text's worst, and any that is certain."""
         places = np.flatnonzero(texts[self._text_of] & eligible[self._texts.codes])
         places = places[np.argsort(-strength[self._texts.codes[places]], kind="stable")]
         places = places[np.sort(np.unique(self._sentence_of[places], return_index=True)[1])]
         words = self._texts.codes[places]
-        is_toxic = strength[words] > enough
+        is_toxic = certain[words]
         is_toxic[np.unique(self._text_of[places], return_index=True)[1]] = True
         return words[is_toxic]
 
@@ -211,5 +228,19 @@ def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     return in_toxic * np.log(marked / usual) + in_clean * np.log((1 - marked) / (1 - usual))
 
 
-def _owners(bounds: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+def _originals(texts: Words, labels: np.ndarray) -> np.ndarray:
+    """Marks one text of each group of near copies, by a few MinHashes of five-word shingles.
+
+    Otherwise every rare word of a much-copied toxic text would look like an insult.
+    """
+    is_original, lengths = np.ones(len(labels), bool), np.diff(texts.bounds)
+    long = np.flatnonzero(lengths >= 5)
+    starts = ranges(texts.bounds[long], lengths[long] - 4)
+    hashes = np.repeat(labels[long], lengths[long] - 4).astype(np.uint64)
+    for step in range(5):
+        hashes = scramble(hashes) ^ texts.codes[starts + step].astype(np.uint64)
+    for _ in range(3):
+        hashes = scramble(hashes)
+        least = np.minimum.reduceat(hashes, bounds_of(lengths[long] - 4)[:-1])
+        is_original[np.delete(long, np.unique(least, return_index=True)[1])] = False
+    return is_original
