@@ -7,6 +7,8 @@ the reporting threshold and stay there. The others are reported only beside a wo
 
 import codecs
 import operator
+import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +20,6 @@ from flagfall.llm.expressions import let, running
 
 MIN_SCORE = 0.5
 
-_SPANS = "array<struct<start: int, rank: int, kind: string, end: int, score: double>>"
 _CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.3, 0.15
 # Words which suggest that a match is a placeholder or some other kind of number.
@@ -27,14 +28,18 @@ _DOUBTING_WORDS = "example|sample|dummy|version|build|order|invoice|serial|isbn|
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``context`` holds the words that name it, joined by ``|``."""
+    """One kind of personal data.
+
+    ``context`` holds the words that name it, joined by ``|``. Every match holds one of the
+    characters in ``needs``, so a text without them is not searched.
+    """
 
     kind: str
     pattern: str
     confirms: Callable[[Column], Column]
     score: float
     context: str
-    needs: str = ""
+    needs: str = string.digits
 
 
 def _digits(match: Column) -> Column:
@@ -171,47 +176,60 @@ def redact_personal_data(
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
-    found = F.concat(*(_spans_of(text, kind, rank) for rank, kind in enumerate(recognizers)))
+    needed = re.escape("".join(sorted({char for kind in recognizers for char in kind.needs})))
+    proposals = F.array(*(_proposals(text, kind, rank) for rank, kind in enumerate(recognizers)))
+    proposals = F.when(text.rlike(f"[{needed}]"), F.array_compact(proposals)).otherwise(F.array())
+    found = F.flatten(F.transform(proposals, lambda kind: _confirmed(kind, recognizers)))
     ordered = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
     fields = ("kind", "start", "end", "score")
     return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
-def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """One element per match, which is null where the validator refuses it.
-
-    Spark tells what a pattern matches but not where. The matches alternate with the gaps that
-    splitting by the same pattern leaves, so their ends are running sums of both lengths.
-    """
-
-    def spans(matches: Column, gaps: Column) -> Column:
-        def span(end: Column, at: Column) -> Column:
-            match, kind = F.get(matches, at), F.lit(recognizer.kind)
-            score = _score(recognizer, F.get(gaps, at), F.get(gaps, at + 1))
-            fields = F.struct(end - F.length(match), F.lit(rank), kind, end, score)
-            return F.when(recognizer.confirms(match), fields)
-
-        steps = F.transform(matches, lambda match, at: F.length(F.get(gaps, at)) + F.length(match))
-        return F.transform(running(steps, operator.add), span).cast(_SPANS)
-
-    def if_any(matches: Column) -> Column:
-        gaps = F.split(text, recognizer.pattern)
-        return F.when(F.size(matches) > 0, let(gaps, lambda between: spans(matches, between)))
+def _proposals(text: Column, recognizer: Recognizer, rank: int) -> Column:
+    """The ``matches`` of one kind, with the ``gaps`` around them; null if there are none."""
 
-    proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    found = F.when(text.contains(recognizer.needs), let(proposed, if_any))
-    return F.coalesce(found, F.array().cast(_SPANS))
+    def with_gaps(matches: Column) -> Column:
+        gaps = F.split(text, recognizer.pattern).alias("gaps")
+        found = F.struct(F.lit(rank).alias("rank"), matches.alias("matches"), gaps)
+        return F.when(F.size(matches) > 0, found)
 
+    proposed = let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), with_gaps)
+    is_single = len(recognizer.needs) == 1
+    return F.when(text.contains(recognizer.needs), proposed) if is_single else proposed
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(_CONTEXT_CHARS)
-    nearby = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
 
-    def mentions(words: str) -> Column:
-        return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
+def _confirmed(proposals: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """One span per match, which is null where the validator refuses it.
 
-    change = _SUPPORT * mentions(recognizer.context) - _DOUBT * mentions(_DOUBTING_WORDS)
-    return F.round(F.least(recognizer.score + change, F.lit(1.0)), 2)
+    Spark tells what a pattern matches but not where. The matches alternate with the gaps that
+    splitting by the same pattern leaves, so their ends are running sums of both lengths.
+    """
+    rank, matches, gaps = proposals["rank"], proposals["matches"], proposals["gaps"]
+
+    def by_kind(choice: Callable[[Recognizer], Column | str | float]) -> Column:
+        return F.coalesce(*(F.when(rank == n, choice(kind)) for n, kind in enumerate(recognizers)))
+
+    def span(end: Column, at: Column) -> Column:
+        before, match, after = F.get(gaps, at), F.get(matches, at), F.get(gaps, at + 1)
+        reach = F.lit(_CONTEXT_CHARS)
+        nearby = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+        raised = by_kind(lambda kind: kind.score + _SUPPORT * _mentions(nearby, kind.context))
+        score = F.least(raised - _DOUBT * _mentions(nearby, _DOUBTING_WORDS), F.lit(1.0))
+        fields = F.struct(
+            (end - F.length(match)).alias("start"),
+            rank.alias("rank"),
+            by_kind(lambda kind: kind.kind).alias("kind"),
+            end.alias("end"),
+            F.round(score, 2).alias("score"),
+        )
+        return F.when(by_kind(lambda kind: kind.confirms(match)), fields)
+
+    steps = F.transform(matches, lambda match, at: F.length(F.get(gaps, at)) + F.length(match))
+    return F.transform(running(steps, operator.add), span)
+
+
+def _mentions(text: Column, words: str) -> Column:
+    return text.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
 
 def _with_tags(text: Column, spans: Column) -> Column:
