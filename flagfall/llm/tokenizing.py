@@ -4,21 +4,24 @@ A *pre-token* here is a word with the spaces before it. No token of the supporte
 reaches across two of them, so a text's ids are its pre-tokens' ids end to end.
 """
 
+import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from flagfall.llm.batches import Words, cached, cut_bytes, raw_bytes
+from flagfall.llm.batches import Words, bounds_of, cached, cut_bytes, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -26,9 +29,22 @@ _SPACE = 0x20
 _PRETOKENS_PER_CALL = 256
 _PROBE = " One of the  words,\n and\tit's 12 345   ▁ café 日本 語 <s> <|endoftext|> end "
 
+# The split pattern of byte-level vocabularies, and the bytes that they write as themselves.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+# Characters so long in Unicode that all pattern libraries class them alike: Latin, Greek, Cyrillic,
+# punctuation, kana, the basic ideographs and Hangul.
+SETTLED_CHARACTERS = "\x00-\u052f\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"
+_LONGEST_ORDINARY_WORD = 256
+_SEPARATOR, _SEPARATOR_ID = "\uffff", 2**31
+
 
 class _TokenizersEncoder:
-    """A ``tokenizer.json`` file."""
+    """A ``tokenizer.json`` file.
+
+    Ordinary words of a plain byte-level vocabulary go through tiktoken, which applies the same
+    merges several times faster. Everything else goes through the file's own library.
+    """
 
     def __init__(self, model: bytes) -> None:
         # Spark already runs one task per core.
@@ -36,6 +52,9 @@ class _TokenizersEncoder:
         self._library = tokenizers.Tokenizer.from_buffer(model)
         self._library.no_truncation()
         self._library.no_padding()
+        self._quick = _as_ranks(self._library)
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        self._unusual = "|".join([f"[^{SETTLED_CHARACTERS}]", *map(re.escape, added)])
 
     def whole(self, text: str) -> list[int]:
         return self._library.encode(text, add_special_tokens=False).ids
@@ -43,14 +62,53 @@ class _TokenizersEncoder:
     def prepare(self, texts: pa.Array) -> pa.Array:
         return texts
 
-    def encode(self, pretokens: list[str]) -> list[list[int]]:
-        ids = []
+    def encode(self, pretokens: list[str]) -> pa.BinaryArray:
+        if self._quick is None:
+            return self._by_library(pretokens)
+        words = pa.array(pretokens, pa.string())
+        too_long = pc.greater(pc.binary_length(words), _LONGEST_ORDINARY_WORD)
+        unusual = pc.or_(too_long, pc.match_substring_regex(words, self._unusual))
+        ordinary = pc.if_else(unusual, "", words).to_numpy(zero_copy_only=False)
+        ids = self._quick.encode_to_numpy(_SEPARATOR.join([*ordinary, ""]), allowed_special="all")
+        lengths = np.diff(np.flatnonzero(ids == _SEPARATOR_ID), prepend=-1) - 1
+        rest = self._by_library(words.filter(unusual).to_pylist())
+        return pc.replace_with_mask(_per_word(ids[ids != _SEPARATOR_ID], lengths), unusual, rest)
+
+    def _by_library(self, pretokens: list[str]) -> pa.BinaryArray:
+        ids, lengths = [], []
         for chunk in batched(pretokens, _PRETOKENS_PER_CALL):
             encoded = self._library.encode(chunk, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(chunk) + 1)).tolist()
-            flat = encoded.ids
-            ids += [flat[start:stop] for start, stop in pairwise(bounds)]
-        return ids
+            ids += encoded.ids
+            lengths += np.bincount(np.array(encoded.word_ids, int), minlength=len(chunk)).tolist()
+        return _per_word(ids, lengths)
+
+
+def _as_ranks(library: tokenizers.Tokenizer) -> tiktoken.Encoding | None:
+    """The vocabulary for tiktoken, or nothing unless that is sure to give the same ids.
+
+    tiktoken ranks a merge by the token that it makes, and not by the pair. Both come to the same if
+    ids rise in the order of the merges, and every merged token is encoded as itself.
+    """
+    settings = json.loads(library.to_str())
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    plain_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if settings["normalizer"] or model["type"] != "BPE" or plain_bytes.items() - splitter.items():
+        return None
+    vocabulary, merged = model["vocab"], map("".join, model["merges"])
+    ids = {token: vocabulary[token] for token in merged if len(library.model.tokenize(token)) == 1}
+    if len(ids) < len(model["merges"]) or list(ids.values()) != sorted(ids.values()):
+        return None
+
+    others = sorted({*range(256)} - {*_PRINTABLE_BYTES})
+    byte_of = dict(zip(_PRINTABLE_BYTES, _PRINTABLE_BYTES)) | dict(enumerate(others, 256))
+    if not all(chr(code) in vocabulary for code in byte_of):
+        return None
+    ids |= {chr(code): vocabulary[chr(code)] for code in byte_of}
+    ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in ids.items()}
+    separator = {_SEPARATOR: _SEPARATOR_ID}
+    return tiktoken.Encoding(
+        "byte level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=separator
+    )
 
 
 class _SentencePieceEncoder:
@@ -72,10 +130,11 @@ class _SentencePieceEncoder:
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, "▁", " "), 0, 0, " ")
         return pc.if_else(pc.equal(texts, ""), texts, spaced)
 
-    def encode(self, pretokens: list[str]) -> list[list[int]]:
+    def encode(self, pretokens: list[str]) -> pa.BinaryArray:
         skipped = len(self.whole(self._DUMMY))
         encoded = self._library.encode([self._DUMMY + word for word in pretokens], num_threads=1)
-        return [ids[skipped:] for ids in encoded]
+        own = pc.list_slice(pa.array(encoded, pa.list_(pa.uint32())), skipped)
+        return _per_word(own.flatten().to_numpy(), own.value_lengths().to_numpy())
 
 
 _ENCODERS = {".json": _TokenizersEncoder, ".model": _SentencePieceEncoder}
@@ -107,7 +166,7 @@ class Tokenizer:
         encoder = _ENCODERS[suffix](model)
         words = _split(encoder.prepare(pa.array([_PROBE])))
         apart = encoder.encode(words.distinct.take(words.codes).to_pylist())
-        if list(chain.from_iterable(apart)) != encoder.whole(_PROBE):
+        if raw_bytes(apart)[0].view(ID_TYPE).tolist() != encoder.whole(_PROBE):
             raise ValueError(f"{path} does not encode a text word by word")
         return cls(suffix, spark.sparkContext.broadcast({"model": model}))
 
@@ -117,15 +176,15 @@ class Tokenizer:
 
     def lengths(self, pretokens: pa.Array) -> list[int]:
         """The number of tokens of each pre-token."""
-        return self._through_cache("lengths", pretokens, len)
+        return self._through_cache("lengths", pretokens, _counts)
 
     def ids(self, pretokens: pa.Array) -> list[bytes]:
         """The ids of each pre-token, as little-endian unsigned 32-bit integers."""
-        return self._through_cache("ids", pretokens, lambda ids: np.array(ids, ID_TYPE).tobytes())
+        return self._through_cache("ids", pretokens, lambda ids: ids.to_numpy(zero_copy_only=False))
 
     def _through_cache(self, name: str, pretokens: pa.Array, keep: Callable) -> list:
         cache, encoder = self.worker_state.value.setdefault(name, {}), self._encoder()
-        return cached(cache, pretokens, lambda misses: list(map(keep, encoder.encode(misses))))
+        return cached(cache, pretokens, lambda misses: keep(encoder.encode(misses)).tolist())
 
     def _encoder(self) -> _TokenizersEncoder | _SentencePieceEncoder:
         state = self.worker_state.value
@@ -134,6 +193,15 @@ class Tokenizer:
         return state["encoder"]
 
 
+def _per_word(ids: Sequence[int], lengths: Sequence[int]) -> pa.BinaryArray:
+    data = np.asarray(ids, ID_TYPE).view(np.uint8)
+    return cut_bytes(data, bounds_of(lengths) * ID_TYPE.itemsize, pa.binary())
+
+
+def _counts(ids: pa.BinaryArray) -> np.ndarray:
+    return pc.binary_length(ids).to_numpy() // ID_TYPE.itemsize
+
+
 def _split(texts: pa.Array) -> Words:
     """Cut before each space that follows something other than white space.
 

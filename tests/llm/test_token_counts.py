@@ -1,7 +1,9 @@
 """Token counts equal those of the tokenizers' own libraries."""
 
+import re
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -9,7 +11,7 @@ import tokenizers
 
 from flagfall.llm import batches, queries
 from flagfall.llm.token_counts import count_tokens, frequent_lengths, look_up
-from flagfall.llm.tokenizing import Tokenizer, tokenizer_path
+from flagfall.llm.tokenizing import ID_TYPE, SETTLED_CHARACTERS, Tokenizer, tokenizer_path
 from tests.compare import assert_rows
 from tests.llm.support import (
     documents,
@@ -42,6 +44,14 @@ def test_odd_and_random_texts_count_as_in_the_library(spark, vocabulary):
     assert_rows(counted.select("doc_id", "n_tokens"), expected)
 
 
+def test_quickly_merged_words_get_the_ids_of_the_library(spark):
+    settled = re.findall(f"[{SETTLED_CHARACTERS}]", "".join(map(chr, range(0xD800))))
+    words = [f" a{char}'s1{char}'s.{char}{char}'s\n\n{char}" for char in settled]
+    found = Tokenizer.load(spark, tokenizer_path(VOCABULARIES[1])).ids(pa.array(words))
+    expected = map(library_encoder(VOCABULARIES[1]), words)
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == list(expected)
+
+
 def test_the_query_counts_every_document(spark, small_data):
     encode = library_encoder(VOCABULARIES[0])
     expected = [
