@@ -14,20 +14,29 @@ from flagfall.llm.corpus import one_row_per_id, whole_text
 from flagfall.llm.expressions import let
 
 _PARAGRAPH = r"[^\n]*+\n(?:\r?\n)*+|[^\n]++"
-_HASH_CHARS = 64
+_SENTENCE = r"[^.!?]*+[.!?]++ *+|[^.!?]++"
+_LENGTH_BITS = 24
+_LENGTH_MASK = 2**_LENGTH_BITS - 1
 
 
 def merkle_tree(text: ColumnOrName = "text") -> Column:
     """The ``root`` hash and the ``sections``, each with its ``hash`` and its ``paragraphs``.
 
-    A paragraph has a ``hash`` and a length in ``chars``. Hashes are SHA-256 in hex, and two roots
-    are equal only if the texts are. A null text is the empty one, which has no sections.
+    A paragraph has a ``hash``, a length in ``chars`` and a short mark of each of its ``sentences``.
+    Hashes are SHA-256 in hex, and two roots are equal only if the texts are. A null text is the
+    empty one, which has no sections.
     """
 
+    def mark(sentence: Column) -> Column:
+        length = F.least(F.length(sentence), F.lit(_LENGTH_MASK))
+        return F.shiftleft(F.xxhash64(sentence), _LENGTH_BITS).bitwiseOR(length)
+
     def leaf(paragraph: Column) -> Column:
+        sentences = F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0)
         return F.struct(
             _hash("paragraph", paragraph).alias("hash"),
             F.length(paragraph).alias("chars"),
+            F.transform(sentences, mark).alias("sentences"),
             (paragraph.endswith("\n\n") | paragraph.endswith("\n\r\n")).alias("before_blank"),
         )
 
@@ -40,24 +49,27 @@ def merkle_tree(text: ColumnOrName = "text") -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``tree``, which is all that later comparisons need of it."""
+    """Each row's ``doc_id`` and ``tree``, which is all that later comparisons need of it.
+
+    Every row stays, also a repeated one or one without an id. Other columns are not read.
+    """
     return docs.select("doc_id", merkle_tree().alias("tree"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts' distinct paragraphs that both hold, weighted by their length.
+    """The share of two texts that both hold, from 0 to 1.
 
-    Equal roots give 1 without a look at the leaves, also for two empty texts. So do the same
-    paragraphs in another order or number, which only the roots tell apart.
+    Equal roots give 1 without a look at the leaves, also for two empty texts. Otherwise the leaves'
+    distinct sentences are compared, weighted by length, so a paragraph that was edited in part
+    still counts in part. Only the roots tell apart the same sentences in another order or number.
     """
 
     def leaves(of: Column) -> Column:
-        paragraphs = F.flatten(of["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda p: F.concat(p["hash"], p["chars"].cast("string")))
+        return F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
 
-    def chars(some: Column) -> Column:
-        lengths = F.transform(some, lambda key: F.substr(key, F.lit(_HASH_CHARS + 1)).cast("long"))
-        return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+    def chars(marks: Column) -> Column:
+        nothing = F.lit(0).cast("long")
+        return F.aggregate(marks, nothing, lambda total, new: total + new.bitwiseAND(_LENGTH_MASK))
 
     def share(both: Column) -> Column:
         return chars(F.array_intersect(both[0], both[1])) / chars(F.array_union(both[0], both[1]))

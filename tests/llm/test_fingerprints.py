@@ -36,12 +36,13 @@ def test_trees_equal_a_plain_version_and_cover_the_whole_text(spark):
     assert len({root for _, root, _ in found}) == len({text or "" for _, text in rows})
 
 
-def test_likeness_is_the_share_of_paragraphs_in_common(spark):
+def test_likeness_is_the_share_of_text_in_common(spark):
     cases = [
         (None, "", 1.0),
         ("same\n", "same\n", 1.0),
         ("", "text", 0.0),
         ("aaa\nb\n", "aaa\nccc\n", 0.4),
+        ("One. Two.", "One. Seven.", 1 / 3),
         ("a\nb\n", "b\na\na\n", 1.0),
     ]
     pairs = spark.createDataFrame(cases, "one string, other string, expected double")
