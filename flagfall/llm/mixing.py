@@ -67,9 +67,10 @@ class Supply:
         )
         documents = one_row_per_id(materialize(sized))
         totals = documents.groupBy("sources").agg(F.sum("size"), F.count("*"))
-        rows = totals.orderBy("sources").take(max_patterns + 1)
+        rows = totals.take(max_patterns + 1)
         if len(rows) > max_patterns:
             raise ValueError(f"The documents have over {max_patterns} different sets of sources")
+        rows.sort(key=lambda row: list(map(source_order, row.sources)))
         sizes = {tuple(members): words for members, words, _ in rows}
         return cls(documents, sizes, {tuple(members): count for members, _, count in rows})
 

@@ -66,9 +66,9 @@ class ShingleSets:
             F.coalesce("representative", "doc_id").alias("representative"),
         )
 
-        postings = profiles.agg(F.sum("size")).first()[0] or 0
-        tasks = task_count(docs.sparkSession, postings, _POSTINGS_PER_TASK)
-        shared = _shared_tokens(texts, width, tasks, _hot_shingles(profiles))
+        postings, samples = profiles.agg(F.sum("size"), F.sum(F.size("sampled"))).first()
+        tasks = task_count(docs.sparkSession, postings or 0, _POSTINGS_PER_TASK)
+        shared = _shared_tokens(texts, width, tasks, _hot_shingles(profiles, samples or 0))
         owners = classes.select("representative", "size", _lane("representative", tasks))
         left, right = (s.repartitionById(tasks, "lane").groupBy("lane") for s in (owners, shared))
         sets = left.cogroup(right).applyInArrow(
@@ -122,15 +122,13 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         )
 
 
-def _hot_shingles(profiles: DataFrame) -> Broadcast:
-    """Their sorted hashes and frequencies. Any other holds a millionth of the postings at most."""
+def _hot_shingles(profiles: DataFrame, samples: int) -> Broadcast:
+    """Their sorted hashes and frequencies. The share that each must hold bounds their number."""
     hot = (
         profiles.select(F.explode("sampled").alias("shingle"))
         .groupBy("shingle")
         .count()
-        .where(F.col("count") >= _HOT_SAMPLES)
-        .orderBy(F.desc("count"), "shingle")
-        .limit(_MOST_HOT_SHINGLES)
+        .where(F.col("count") >= max(_HOT_SAMPLES, samples / _MOST_HOT_SHINGLES))
         .toArrow()
         .sort_by("shingle")
     )
