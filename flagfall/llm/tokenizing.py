@@ -27,7 +27,7 @@ ID_TYPE = np.dtype("<u4")
 
 _SPACE = 0x20
 _PRETOKENS_PER_CALL = 256
-_PROBE = " One of the  words,\n and\tit's 12 345   ▁ café 日本 語 <s> <|endoftext|> end "
+_PROBE = " One of the  words,\n and\tit's 12 345 \u00a0 ▁ café 日本 語 <s> <|endoftext|> end "
 
 # The split pattern of byte-level vocabularies, and the bytes that they write as themselves.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

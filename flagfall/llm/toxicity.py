@@ -47,7 +47,7 @@ def normalized(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``machine`` that judges words, and the ``calibration`` from their margins to a score."""
+    """The ``machine`` that rates words, and the ``calibration`` from their margins to a score."""
 
     machine: KernelMachine | None
     calibration: Linear | None
@@ -110,13 +110,13 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights, cache = shared.value
 
-            def judge(words: list[str]) -> list[float]:
+            def margins_of(words: list[str]) -> list[float]:
                 return KernelMachine(weights, bias).margins(Subsequences.of(words)).tolist()
 
             for texts in batches:
                 for part in text_slices(texts):
                     words = Words.split(texts[part])
-                    margins = np.array(cached(cache, words.distinct, judge), np.float32)
+                    margins = np.array(cached(cache, words.distinct, margins_of), np.float32)
                     scores = sigmoid(calibration(_pooled(words, margins)))
                     yield pa.array(np.where(np.diff(words.bounds) > 0, scores, 0.0))
 

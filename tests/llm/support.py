@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "one",
     "  two  spaces  ",
     "it's <|endoftext|> and <s> or </s>\n\n next",
-    "a  b　  c▁ ▁d \u0085 e\x1c f  \ng",
-    "naïve 日本語 😀 İSTANBUL é \x00 ﻿ end.\r\n",
+    "a\u00a0 b\u3000  c▁ ▁d \u0085 e\x1c f\u2003 \ng",
+    "naïve 日本語 😀 İSTANBUL e\u0301 \x00 \ufeff end.\r\n",
     "x" * 100_000,
     "word " * 30_000,
 ]

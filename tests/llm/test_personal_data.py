@@ -88,7 +88,7 @@ def test_very_long_runs_and_very_many_spans_stay_cheap(spark):
 
 def test_redaction_replaces_spans_and_nothing_else(spark):
     changed = {
-        "😀 a@b.cd﻿, é 10.0.0.1": "😀 <EMAIL>﻿, é <IP>",
+        "😀 a@b.cd\ufeff, é 10.0.0.1": "😀 <EMAIL>\ufeff, é <IP>",
         f"1.2.3.4@b.cd and {CARD}!": "<EMAIL> and <CARD>!",
         "+1 10.20.30.40@b.cd": "<PHONE>",
     }

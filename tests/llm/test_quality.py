@@ -54,7 +54,7 @@ def test_too_few_labels_give_an_even_score(spark, described):
 
 def test_held_out_accuracy_and_calibration(spark, large_data):
     scores = queries.quality_scores(spark, large_data).where("held_out")
-    judged = scores.join(Corpus(spark, large_data).labels(), "doc_id")
+    known = scores.join(Corpus(spark, large_data).labels(), "doc_id")
     is_right = (F.col("predicted") == F.col("quality")).cast("int")
-    accuracy, bias = judged.agg(F.avg(is_right), F.avg(F.col("score") - F.col("quality"))).first()
+    accuracy, bias = known.agg(F.avg(is_right), F.avg(F.col("score") - F.col("quality"))).first()
     assert accuracy > 0.95 and abs(bias) < 0.02

@@ -22,7 +22,7 @@ from tests.llm.support import (
 )
 
 VOCABULARIES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*"   \n\t\r.,'1é語▁ 　 ", "the", "'s", "ing", "<s>", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\r.,'1é語▁\u00a0\u3000\u2028", "the", "'s", "ing", "<s>", "<|endoftext|>"]
 
 
 def library_encoder(vocabulary):

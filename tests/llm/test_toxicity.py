@@ -95,6 +95,6 @@ def test_a_sample_is_bounded_in_each_class_and_ignores_partitioning(spark):
 
 def test_held_out_accuracy(spark, large_data):
     scores = queries.toxicity_scores(spark, large_data).where("held_out")
-    judged = scores.join(Corpus(spark, large_data).labels(), "doc_id")
-    counts = Counter(judged.select("toxic", "predicted").collect())
+    known = scores.join(Corpus(spark, large_data).labels(), "doc_id")
+    counts = Counter(known.select("toxic", "predicted").collect())
     assert counts[1, 1] > 0.9 * (counts[1, 1] + max(counts[1, 0], counts[0, 1]))
