@@ -2,9 +2,11 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
 pass every node joins the nearby node with the least random priority. The graph shrinks by a
-constant factor in expectation whatever its shape, so long chains need only a few more passes.
+constant factor in expectation whatever its shape, so long chains need only a few more passes. Each
+task contracts a bounded number of edges, and the passes end once what is left fits into one.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.workspace import checkpoint, materialize
+from flagfall.workspace import materialize
+
+_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,49 +26,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     tables, which is what lets adaptive execution split a hub's edges over many tasks.
     """
     passes: list[DataFrame] = []
-    edges = checkpoint(edges.select("a", "b").distinct())
-    while not passes or not edges.isEmpty():
-        passes.append(materialize(_choose_parents(edges, seed=len(passes))))
-        edges = checkpoint(_shrink(edges, passes[-1]))
-
-    ancestors = passes.pop()
+    while True:
+        edges = materialize(edges.select("a", "b"))
+        tasks = math.ceil(edges.count() / _EDGES_PER_TASK) or 1
+        roots = _local_roots(edges.repartition(tasks), seed=len(passes))
+        if tasks == 1:
+            break
+        least = F.min(F.struct("priority", "parent"))["parent"]
+        passes.append(materialize(roots.groupBy("node").agg(least.alias("parent"))))
+        edges = _shrink(edges, passes[-1])
+
+    ancestors = materialize(roots.drop("priority"))
     for parents in reversed(passes):
         ancestors = materialize(_follow(parents, "parent", ancestors))
     return ancestors.select("node", F.col("parent").alias("component"))
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """The helper is local so that it is shipped whole: executors need not import this package."""
 
-    def batch_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each node's least-priority node among those that one batch of edges links it to."""
-        for batch in batches:
-            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-            codes = ends.indices.to_numpy()
-            priority = np.empty(len(ends.dictionary), dtype=np.int64)
-            priority[codes] = np.concatenate([batch["a_priority"], batch["b_priority"]])
-            by_priority = np.argsort(priority)
-            a, b = np.split(np.argsort(by_priority)[codes], 2)
-
-            root = np.arange(len(priority))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-
-            nodes = ends.dictionary.take(by_priority)
-            yield pa.record_batch(
-                {"node": nodes, "root": nodes.take(root), "priority": priority[by_priority][root]}
-            )
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each node's least-priority node among those that one task's edges link it to."""
+        if not (batches := list(batches)):
+            return
+        batch = pa.concat_batches(batches)
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        priority = np.empty(len(ends.dictionary), dtype=np.int64)
+        priority[codes] = np.concatenate([batch["a_priority"], batch["b_priority"]])
+        by_priority = np.argsort(priority)
+        a, b = np.split(np.argsort(by_priority)[codes], 2)
+
+        root = np.arange(len(priority))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+
+        nodes = ends.dictionary.take(by_priority)
+        yield pa.record_batch(
+            {"node": nodes, "parent": nodes.take(root), "priority": priority[by_priority][root]}
+        )
 
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
-    node_type = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.withColumns(priorities)
-        .mapInArrow(batch_roots, f"node {node_type}, root {node_type}, priority long")
-        .groupBy("node")
-        .agg(F.min(F.struct("priority", "root"))["root"].alias("parent"))
-    )
+    node = edges.schema["a"].dataType.simpleString()
+    schema = f"node {node}, parent {node}, priority long"
+    return edges.withColumns(priorities).mapInArrow(roots, schema)
 
 
 def _shrink(edges: DataFrame, parents: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flagfall.operators import joins
+from flagfall.operators import components, joins
 from flagfall.operators.components import connected_components
 from flagfall.operators.intervals import count_events_within, merge_intervals, split_by_hour
 from flagfall.operators.keys import KeyViolation, merge, require_valid_keys
-from flagfall.operators.numbering import number_rows
+from flagfall.operators.numbering import first_rows, number_rows
 from flagfall.operators.sequences import Measure, with_neighbours, with_running
 from flagfall.operators.slicing import SLICE, Timeline, with_slices
 from flagfall.schemas import INT, LONG, TEXT, TIME, schema_of
@@ -56,6 +56,19 @@ def test_copies_of_one_instant_are_cut_into_ordered_slices(spark, events):
     assert len(rows) == sum(event["key"] == "hot" for event in events)
 
 
+def test_millions_of_copies_are_split_however_well_they_compress(spark, tmp_path):
+    copies = spark.range(4_000_000).selectExpr("'hot' key", "TIMESTAMP_NTZ '2024-01-05' time")
+    copies.write.parquet(path := str(tmp_path / "copies"))
+    rows = spark.read.parquet(path).withColumn("id", F.monotonically_increasing_id())
+    sizes = [size for _, size in with_slices(rows, TIMELINE).groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 4_000_000 and len(sizes) > 4 and max(sizes) < 2_000_000
+
+
+def test_the_first_rows_of_many_tasks_equal_a_plain_limit(spark, events):
+    rows, order = frame(spark, events, EVENTS).repartition(9), [F.desc("time"), "id"]
+    assert first_rows(rows, order, 40).collect() == rows.orderBy(*order).limit(40).collect()
+
+
 def test_neighbours_equal_lag_and_lead(strained, events):
     rows = frame(strained, events, EVENTS)
     whole_key = Window.partitionBy("key").orderBy("time", "id")
@@ -132,14 +145,14 @@ def test_large_counts_are_spelled_out_by_several_tasks(spark):
     assert_rows(totals, [(1, 1, False), (100_000, 100_000, False), (700_001, 700_001, True)])
 
 
-def test_components_of_a_chain_a_star_and_a_pair(spark):
+def test_components_of_a_chain_a_star_and_a_pair(spark, monkeypatch):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(60)]
     star = [("hub", f"s{n}") for n in range(40)]
     pairs = [*chain, *star, *star, ("", "\0"), ("alone", "alone")]
     Random(0).shuffle(pairs)
     edges = frame(spark, [{"a": a, "b": b} for a, b in pairs], schema_of(a=TEXT, b=TEXT))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        labelled = connected_components(edges)
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", 7)
+    labelled = connected_components(edges)
     found = labelled.groupBy("component").agg(F.collect_list("node")).collect()
     parts = [chain, star, [("", "\0")], [("alone",)]]
     expected = [sorted({node for edge in part for node in edge}) for part in parts]
