@@ -29,6 +29,7 @@ from flagfall.operators.components import connected_components
 from flagfall.workspace import materialize
 
 _TOKENS_PER_TILE = 200_000
+_SMALLEST_TILE_SHARE = 0.1
 _SUFFIX_PROBES = 16
 _LINKS_PER_BATCH = 10_000
 
@@ -152,15 +153,17 @@ class JaccardJoin:
         )
         probing = F.col("probing")
 
-        def parts(side: Column) -> Column:
-            return F.ceil(F.sum(F.when(side, F.col("size"))) / _TOKENS_PER_TILE)
+        def tokens(side: Column) -> Column:
+            return F.sum(F.when(side, F.col("size"))) / _TOKENS_PER_TILE
 
         def own_or_every(side: Column, count: str) -> Column:
             own = F.array(F.pmod(F.xxhash64("doc_id"), count))
             return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
+        # Few members are cheap to copy, so their probes can be spread more finely.
+        fill = F.least(F.greatest(tokens(~probing), F.lit(_SMALLEST_TILE_SHARE)), F.lit(1))
         cuts = roles.groupBy("group").agg(
-            parts(probing).alias("rows"), parts(~probing).alias("cols")
+            F.ceil(tokens(probing) / fill).alias("rows"), F.ceil(tokens(~probing)).alias("cols")
         )
         percent = self.percent
         return (
