@@ -28,7 +28,8 @@ Pattern = tuple[Source, ...]
 MAX_REPEATS = 3
 
 _COST_STEPS_PER_REPEAT = 16
-_DOCUMENTS_PER_DRAW = 50_000
+_TAKEN_PER_LOT = 128
+_LARGEST_LOT = 50_000
 
 
 def word_count() -> Column:
@@ -118,7 +119,7 @@ def mix_sources(
     flows = route_words(supply.sizes, quotas, max_repeats)
     plan = spark.createDataFrame(
         [
-            (list(pattern), flows[pattern], size, -(-supply.counts[pattern] // _DOCUMENTS_PER_DRAW))
+            (list(pattern), flows[pattern], size, _lots(supply, pattern, flows[pattern]))
             for pattern, size in supply.sizes.items()
         ],
         "sources array<string>, flows array<long>, pattern_size long, lots long",
@@ -198,6 +199,17 @@ class _Network:
         return []
 
 
+def _lots(supply: Supply, pattern: Pattern, flows: Sequence[int]) -> int:
+    """Into how many random parts a pattern's documents are split, to be drawn from separately.
+
+    Small lots spread a large source over many tasks, but each must give a source enough documents
+    that long ones fit too.
+    """
+    count, size = supply.counts[pattern], supply.sizes[pattern]
+    fewest_taken = count * min([size, *filter(None, flows)]) // max(size, 1)
+    return max(fewest_taken // _TAKEN_PER_LOT, math.ceil(count / _LARGEST_LOT))
+
+
 def _draw_lot(lot: pa.Table) -> pa.Table:
     """Fill a random part of a pattern's documents up to the same part of the pattern's flows.
 

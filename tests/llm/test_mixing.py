@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.llm import mixing, queries
+from flagfall.llm import queries
 from flagfall.llm.mixing import Supply, capped_targets, mix_sources, mixed_documents, route_words
 from tests.compare import assert_rows
 from tests.llm.support import documents, odd_rows, with_clashing_columns, words_of
@@ -41,8 +41,7 @@ def test_the_flow_is_the_largest_and_then_the_cheapest_of_all():
         assert merit(route_words(sizes, quotas, 3)) == best
 
 
-def test_shared_documents_go_to_the_source_that_needs_them(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_DOCUMENTS_PER_DRAW", 120)
+def test_shared_documents_go_to_the_source_that_needs_them(spark):
     random, memberships = Random(1), [["a"], ["b", "a", "b"], ["b"], None]
     rows = [(n, memberships[n % 4], random.randint(1, 99)) for n in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, member_of array<string>, words long")
