@@ -32,7 +32,11 @@ _TRAINING_PASSES = 3
 _CLEAN_WORDS_PER_PASS = 1500
 _COST = 10.0
 _DISGUISE_COST = 0.5
-_LEVELS = (-0.5, 0.0, 0.5)
+_DOUBTFUL_MARGINS, _CLEAR_MARGIN = (-0.5, 0.0), 0.5
+_PADDING_TEXTS, _PADDED_COST = 16, 0.1
+# How many times likelier an insult is taken to be in a toxic text than in a clean one.
+_INSULT_ODDS = 30
+_SHINGLE_WORDS, _MIN_HASHES = 5, 3
 
 
 def normalized(text: Column) -> Column:
@@ -117,17 +121,30 @@ class ToxicityModel:
                 for part in text_slices(texts):
                     words = Words.split(texts[part])
                     margins = np.array(cached(cache, words.distinct, margins_of), np.float32)
-                    scores = sigmoid(calibration(_pooled(words, margins)))
+                    scores = sigmoid(calibration(_pooled(_tallies(words, margins))))
                     yield pa.array(np.where(np.diff(words.bounds) > 0, scores, 0.0))
 
         return toxicity(normalized(whole_text()))
 
 
-def _pooled(texts: Words, margins: np.ndarray) -> np.ndarray:
-    """Per text and for a few margins: whether any word lies above, how many, and how densely."""
-    lengths = np.maximum(np.diff(texts.bounds), 1)
-    counts = np.column_stack([texts.totals(margins > level) for level in _LEVELS])
-    return np.hstack([np.log1p(counts), np.log1p(200 * counts / lengths[:, None])])
+def _tallies(texts: Words, margins: np.ndarray) -> np.ndarray:
+    """Per text, the number of its words, of doubtful ones at a few margins, and of clear insults.
+
+    A doubtful word counts once, or repeating one that merely resembles an insult would add up.
+    """
+    counts, lengths = [], np.diff(texts.bounds)
+    for level in _DOUBTFUL_MARGINS:
+        places = np.flatnonzero((margins > level)[texts.codes])
+        owners = np.searchsorted(texts.bounds, places, side="right") - 1
+        distinct = np.unique(owners << 32 | texts.codes[places])
+        counts.append(np.bincount(distinct >> 32, minlength=len(lengths)))
+    return np.column_stack([lengths, *counts, texts.totals(margins > _CLEAR_MARGIN)])
+
+
+def _pooled(tallies: np.ndarray) -> np.ndarray:
+    """What the calibration sees: whether such words occur and recur, how often and how densely."""
+    words, above = np.maximum(tallies[:, :1], 1), tallies[:, 1:]
+    return np.hstack([np.minimum(above, 2), np.log1p(above), np.log1p(100 * above / words)])
 
 
 class _Sample:
@@ -151,13 +168,19 @@ class _Sample:
         originals = _originals(self._texts, self._labels)
         if (machine := self._machine(originals)) is None:
             return ToxicityModel(None, None)
-        features = _pooled(self._texts, machine.margins(self._vectors))
+        tallies = _tallies(self._texts, machine.margins(self._vectors))
         for fold in range(_FOLDS):
             unseen = np.arange(len(self._labels)) % _FOLDS == fold
             if partial := self._machine(originals & ~unseen):
-                features[unseen] = _pooled(self._texts, partial.margins(self._vectors))[unseen]
-        calibration = Linear.fit(features, self._labels, self._weights, logistic_loss)
-        return ToxicityModel(machine, calibration)
+                tallies[unseen] = _tallies(self._texts, partial.margins(self._vectors))[unseen]
+        return ToxicityModel(machine, self._calibration(tallies))
+
+    def _calibration(self, tallies: np.ndarray) -> Linear:
+        """Each text is also shown amid many clean ones, so that padding cannot hide insults."""
+        padding = self._random.choice(tallies[self._labels == 0], (len(tallies), _PADDING_TEXTS))
+        features = _pooled(np.vstack([tallies, tallies + padding.sum(axis=1)]))
+        costs = np.append(self._weights, _PADDED_COST * self._weights)
+        return Linear.fit(features, np.tile(self._labels, 2), costs, logistic_loss)
 
     def _machine(self, texts: np.ndarray) -> KernelMachine | None:
         """Alternate between fitting, and choosing witnesses and the hardest clean words anew."""
@@ -224,23 +247,24 @@ class _Sample:
 def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     """The log-odds that a word belongs to toxic texts, rather than to all texts alike."""
     usual = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
-    marked = 30 * usual / (1 + 29 * usual)
+    marked = _INSULT_ODDS * usual / (_INSULT_ODDS * usual + 1 - usual)
     return in_toxic * np.log(marked / usual) + in_clean * np.log((1 - marked) / (1 - usual))
 
 
 def _originals(texts: Words, labels: np.ndarray) -> np.ndarray:
-    """Marks one text of each group of near copies, by a few MinHashes of five-word shingles.
+    """Marks one text of each group of near copies, by a few MinHashes of their shingles.
 
     Otherwise every rare word of a much-copied toxic text would look like an insult.
     """
     is_original, lengths = np.ones(len(labels), bool), np.diff(texts.bounds)
-    long = np.flatnonzero(lengths >= 5)
-    starts = ranges(texts.bounds[long], lengths[long] - 4)
-    hashes = np.repeat(labels[long], lengths[long] - 4).astype(np.uint64)
-    for step in range(5):
+    long = np.flatnonzero(lengths >= _SHINGLE_WORDS)
+    shingles = lengths[long] - _SHINGLE_WORDS + 1
+    starts = ranges(texts.bounds[long], shingles)
+    hashes = np.repeat(labels[long], shingles).astype(np.uint64)
+    for step in range(_SHINGLE_WORDS):
         hashes = scramble(hashes) ^ texts.codes[starts + step].astype(np.uint64)
-    for _ in range(3):
+    for _ in range(_MIN_HASHES):
         hashes = scramble(hashes)
-        least = np.minimum.reduceat(hashes, bounds_of(lengths[long] - 4)[:-1])
+        least = np.minimum.reduceat(hashes, bounds_of(shingles)[:-1])
         is_original[np.delete(long, np.unique(least, return_index=True)[1])] = False
     return is_original

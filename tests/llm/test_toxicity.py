@@ -64,6 +64,12 @@ def test_disguised_insults_are_caught_and_clean_sentences_are_not(spark, model):
     assert_rows(rejected, [(n,) for n in range(len(disguised))])
 
 
+def test_insults_at_the_end_of_a_very_long_text_are_caught(spark, model):
+    clean = prose(Random(2), 30_000)
+    kept = model.drop_toxic(documents(spark, enumerate([clean, f"{clean} stupid idiot"])))
+    assert_rows(kept.select("doc_id"), [(0,)])
+
+
 def test_odd_documents_get_scores_and_stay(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     scores = model.score(docs).select("text", "score").collect()
