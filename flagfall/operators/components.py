@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +23,14 @@ _EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the nodes ``a`` and ``b``, each ``node`` and its ``component``.
 
-    A component is named by one of its nodes, and which one is arbitrary. The joins read stored
-    tables, which is what lets adaptive execution split a hub's edges over many tasks.
+    A component is named by its least node. The joins read stored tables, which is what lets
+    adaptive execution split a hub's edges over many tasks.
     """
     passes: list[DataFrame] = []
     while True:
         edges = materialize(edges.select("a", "b"))
         tasks = math.ceil(edges.count() / _EDGES_PER_TASK) or 1
-        roots = _local_roots(edges.repartition(tasks), seed=len(passes))
+        roots = _local_roots(edges.repartition(tasks), seed=len(passes) if tasks > 1 else None)
         if tasks == 1:
             break
         least = F.min(F.struct("priority", "parent"))["parent"]
@@ -39,11 +40,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ancestors = materialize(roots.drop("priority"))
     for parents in reversed(passes):
         ancestors = materialize(_follow(parents, "parent", ancestors))
+    if passes:
+        names = ancestors.groupBy("parent").agg(F.min("node")).toDF("node", "parent")
+        ancestors = _follow(ancestors, "parent", materialize(names))
     return ancestors.select("node", F.col("parent").alias("component"))
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """The helper is local so that it is shipped whole: executors need not import this package."""
+def _local_roots(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Priorities are random by the ``seed``, or without one follow the order of the nodes.
+
+    The helper is local so that it is shipped whole: executors need not import this package.
+    """
 
     def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each node's least-priority node among those that one task's edges link it to."""
@@ -54,7 +61,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
         codes = ends.indices.to_numpy()
         priority = np.empty(len(ends.dictionary), dtype=np.int64)
         priority[codes] = np.concatenate([batch["a_priority"], batch["b_priority"]])
-        by_priority = np.argsort(priority)
+        by_priority = pc.sort_indices(ends.dictionary if seed is None else priority).to_numpy()
         a, b = np.split(np.argsort(by_priority)[codes], 2)
 
         root = np.arange(len(priority))

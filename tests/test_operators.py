@@ -157,6 +157,7 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, monkeypatch):
     parts = [chain, star, [("", "\0")], [("alone",)]]
     expected = [sorted({node for edge in part for node in edge}) for part in parts]
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(expected)
+    assert all(component == min(nodes) for component, nodes in found)
 
 
 @pytest.mark.parametrize(
