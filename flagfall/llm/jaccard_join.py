@@ -76,14 +76,12 @@ class JaccardJoin:
         bridges = self._verify(grouped, self._other_groups_in_reach(grouped), smaller_only=True)
         merged = connected_components(bridges).toDF("group", "merged")
 
-        labels = materialize(
+        labels = (
             grouped.join(merged, "group", "left")
             .select("doc_id", F.coalesce("merged", "group"))
-            .toDF("representative", "label")
+            .toDF("representative", "least")
         )
-        least = labels.groupBy("label").agg(F.min("representative").alias("least"))
-        named = labels.join(materialize(least), "label")
-        return self.shingles.members.join(named, "representative", "left").select(
+        return self.shingles.members.join(labels, "representative", "left").select(
             "doc_id", "n_shingles", F.coalesce("least", "representative").alias("component_id")
         )
 
@@ -102,21 +100,16 @@ class JaccardJoin:
         """Pair each set with the far-reaching holder of each of its prefix tokens, as ``group``."""
         prefixes = self._prefixes(sets)
         farthest = F.max(F.struct("reach", "doc_id", "size"))
-        # Stored, because adaptive execution cannot split a hot key that is joined to an aggregate.
-        anchors = materialize(
-            prefixes.groupBy("token")
-            .agg(farthest.alias("anchor"), F.count("*").alias("holders"))
-            .where(F.col("holders") > 1)
-            .select("token", "anchor")
-        )
+        anchors = _summary(prefixes, "token", anchor=farthest, holders=F.count("*"))
         own, anchor = F.col("doc_id"), F.col("anchor.doc_id")
         return (
-            prefixes.join(anchors, "token")
+            prefixes.join(anchors.where("holders > 1"), "token")
             .where(own != anchor)
             .where("anchor.size <= reach AND size <= anchor.reach")
             .groupBy(F.least(own, anchor).alias("a"), F.greatest(own, anchor).alias("b"))
-            .agg(F.max(anchor).alias("group"))
-            .select(F.coalesce(F.nullif("a", "group"), "b").alias("doc_id"), "group")
+            .agg(F.min(own), F.min_by("size", own), F.max(anchor))
+            .drop("a", "b")
+            .toDF("doc_id", "size", "group")
         )
 
     def _other_groups_in_reach(self, sets: DataFrame) -> DataFrame:
@@ -126,7 +119,7 @@ class JaccardJoin:
         up per group first, so a set meets a large group once per token and not once per member.
         """
         prefixes = self._prefixes(sets)
-        holders = materialize(
+        holders = (
             prefixes.where("reach >= size")
             .groupBy("token", F.col("group").alias("other"))
             .agg(F.min(F.struct("size", "doc_id")).alias("least"), F.max("reach").alias("farthest"))
@@ -135,7 +128,7 @@ class JaccardJoin:
             prefixes.join(holders, "token")
             .where("group != other AND least < struct(size, doc_id)")
             .where("least.size <= reach AND size <= farthest")
-            .select("doc_id", F.col("other").alias("group"))
+            .select("doc_id", "size", F.col("other").alias("group"))
             .distinct()
         )
 
@@ -145,12 +138,8 @@ class JaccardJoin:
         Returns links between groups. A group's members and its probes are both cut into parts of
         bounded size, and each *tile* of one part of each goes to a task.
         """
-        members = sets.select("doc_id", "group").join(probes.select("group").distinct(), "group")
-        roles = materialize(
-            probes.withColumn("probing", F.lit(True))
-            .unionByName(members.withColumn("probing", F.lit(False)))
-            .join(sets.select("doc_id", "size"), "doc_id")
-        )
+        members = sets.select(*probes.columns, F.lit(False).alias("probing"))
+        roles = members.unionByName(probes.withColumn("probing", F.lit(True)))
         probing = F.col("probing")
 
         def tokens(side: Column) -> Column:
@@ -162,12 +151,11 @@ class JaccardJoin:
 
         # Few members are cheap to copy, so their probes can be spread more finely.
         fill = F.least(F.greatest(tokens(~probing), F.lit(_SMALLEST_TILE_SHARE)), F.lit(1))
-        cuts = roles.groupBy("group").agg(
-            F.ceil(tokens(probing) / fill).alias("rows"), F.ceil(tokens(~probing)).alias("cols")
-        )
+        rows, cols = F.ceil(tokens(probing) / fill), F.ceil(tokens(~probing))
+        cuts = _summary(roles, "group", rows=rows, cols=cols).dropna()
         percent = self.percent
         return (
-            roles.join(materialize(cuts), "group")
+            roles.join(cuts, "group")
             .withColumn("row", own_or_every(probing, "rows"))
             .withColumn("col", own_or_every(~probing, "cols"))
             .select(F.array("group", "row", "col").alias("tile"), "probing", "doc_id")
@@ -182,12 +170,25 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Keep the row with the least id of each component, with all its columns."""
+    """Keep the row with the least id of each component, with all its columns.
+
+    Texts without words all stay. Ids that are null or repeated are treated as by the join.
+    """
     components = JaccardJoin.of(docs, width, percent).components()
     doubles = components.where("doc_id != component_id").select("doc_id")
     return one_row_per_id(docs).join(doubles, "doc_id", "left_anti").select(docs.columns)
 
 
+def _summary(table: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Aggregates per ``key``, to be joined back to rows among which that key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come fresh from a shuffle.
+    Deriving the key as an aggregate keeps Spark from reusing the partitions of the grouping.
+    """
+    named = (value.alias(name) for name, value in aggregates.items())
+    return table.groupBy(F.col(key).alias("key")).agg(F.min(key).alias(key), *named).drop("key")
+
+
 def _ungrouped(sets: DataFrame) -> DataFrame:
     """Each set as a group of its own, which was compared with no other yet."""
     return sets.withColumns({"group": F.col("doc_id"), "tried": F.lit(None).cast("array<long>")})
