@@ -40,11 +40,11 @@ class Subsequences:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, words: Sequence[str]) -> "Subsequences":
+    def of(cls, words: Sequence[str], precision: type = np.float32) -> "Subsequences":
         """Expand at least one word. None may be empty or hold a space."""
         # Filled in place, since joining parts would take twice the memory.
         most = len(_PATTERNS) * sum(map(len, words))
-        ids, weights, bounds = np.empty(most, np.int32), np.empty(most, np.float32), [0]
+        ids, weights, bounds = np.empty(most, np.int32), np.empty(most, precision), [0]
         for part_ids, part_weights, counts in map(_expand, batched(words, _WORDS_AT_ONCE)):
             place = slice(bounds[-1], bounds[-1] + len(part_ids))
             ids[place], weights[place] = part_ids, part_weights
@@ -54,12 +54,6 @@ class Subsequences:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def take(self, words: np.ndarray) -> "Subsequences":
-        """The vectors of some of the words."""
-        counts = self.bounds[words + 1] - self.bounds[words]
-        places = ranges(self.bounds[words], counts)
-        return Subsequences(self.ids[places], self.weights[places], bounds_of(counts))
-
     def owners(self) -> np.ndarray:
         """The word of each subsequence."""
         return owners_of(self.bounds)

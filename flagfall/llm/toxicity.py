@@ -157,21 +157,23 @@ class _Sample:
         sentences = Words.split(pc.list_flatten(sample["sentences"]).combine_chunks())
         firsts = bounds_of(pc.list_value_length(sample["sentences"]).to_numpy())
         self._texts = Words(sentences.distinct, sentences.codes, sentences.bounds[firsts])
-        self._sentence_of = owners_of(sentences.bounds)
-        self._text_of = owners_of(self._texts.bounds)
+        self._originals = _originals(self._texts, self._labels)
+        self._sentence_of = owners_of(sentences.bounds).astype(np.int32)
+        self._text_of = owners_of(self._texts.bounds).astype(np.int32)
+        self._words_of = list(map(np.unique, np.split(sentences.codes, self._texts.bounds[1:-1])))
         self._words = len(sentences.distinct)
         self._spelled = sentences.distinct.to_numpy(zero_copy_only=False)
-        self._vectors = Subsequences.of(self._spelled.tolist() or ["-"])
+        pa.default_memory_pool().release_unused()
+        self._vectors = Subsequences.of(self._spelled.tolist() or ["-"], np.float16)
 
     def model(self) -> ToxicityModel:
         """The calibration sees each text through a machine that was not trained on it."""
-        originals = _originals(self._texts, self._labels)
-        if (machine := self._machine(originals)) is None:
+        if (machine := self._machine(self._originals)) is None:
             return ToxicityModel(None, None)
         tallies = _tallies(self._texts, machine.margins(self._vectors))
         for fold in range(_FOLDS):
             unseen = np.arange(len(self._labels)) % _FOLDS == fold
-            if partial := self._machine(originals & ~unseen):
+            if partial := self._machine(self._originals & ~unseen):
                 tallies[unseen] = _tallies(self._texts, partial.margins(self._vectors))[unseen]
         return ToxicityModel(machine, self._calibration(tallies))
 
@@ -222,14 +224,14 @@ class _Sample:
             Subsequences.of([*examples, *self._spelled[clean]]),
             np.arange(len(examples) + len(clean)) < len(examples),
             _COST * np.append(list(examples.values()), np.sqrt(uses)),
-            self._vectors.take(np.append(toxic[common], hardest)[: self._landmarks]),
+            Subsequences.of(self._spelled[np.append(toxic[common], hardest)[: self._landmarks]]),
         )
 
     def _texts_with_word(self, texts: np.ndarray) -> np.ndarray:
-        inside = texts[self._text_of]
-        pairs = np.sort(self._text_of[inside] * self._words + self._texts.codes[inside])
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return np.bincount(pairs % max(self._words, 1), minlength=self._words)
+        counts = np.zeros(self._words, np.int64)
+        for text in np.flatnonzero(texts):
+            counts[self._words_of[text]] += 1
+        return counts
 
     def _witnesses(
         self, texts: np.ndarray, strength: np.ndarray, eligible: np.ndarray, certain: np.ndarray
