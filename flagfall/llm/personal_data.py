@@ -3,6 +3,9 @@
 A regular expression proposes spans of each kind, a validator such as the Luhn or mod-97 checksum
 confirms them, and nearby words raise or lower their score. Kinds whose shape is telling start above
 the reporting threshold and stay there. The others are reported only beside a word that names them.
+
+A card or phone number that stands beside another number, such as an expiry date, runs together with
+it and fails its validator. Two further kinds, ``pan`` and ``msisdn``, find it there by its layout.
 """
 
 import codecs
@@ -24,6 +27,21 @@ _CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.3, 0.15
 # Words which suggest that a match is a placeholder or some other kind of number.
 _DOUBTING_WORDS = "example|sample|dummy|version|build|order|invoice|serial|isbn|tracking"
+# Card numbers unbroken, or in the groups in which the large issuers print them.
+_CARD_LAYOUT = "(?:[0-9]{15,16}|[3-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))"
+# The countries whose IBANs end in a full group of four, by length (ISO 13616). Only the length
+# tells such a number from one that goes on with the next word, as in "... 7034 BIC".
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_ACCOUNTS = [
+    *(f"(?<=(?:{codes})..)(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items()),
+    "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
 
 
 @dataclass(frozen=True)
@@ -120,7 +138,7 @@ PHONE = Recognizer(
 )
 IBAN = Recognizer(
     "iban",
-    r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    f"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9][0-9](?:{'|'.join(_IBAN_ACCOUNTS)})(?![A-Za-z0-9])",
     confirms=_is_iban,
     score=0.85,
     context="iban|bank|account|konto|compte|cuenta",
@@ -140,9 +158,25 @@ LOCAL_PHONE = Recognizer(
     score=0.3,
     context=PHONE.context,
 )
+CARD_IN_RUN = Recognizer(
+    "pan",
+    f"(?=[0-9])(?<![0-9])(?:(?<=[0-9][ -]){_CARD_LAYOUT}(?![0-9])|{_CARD_LAYOUT}(?=[ -][0-9]))",
+    confirms=_is_card,
+    score=0.6,
+    context=CARD.context,
+)
+# Of a run too long for a phone number, the fewest whole groups that hold ten digits.
+PHONE_IN_RUN = Recognizer(
+    "msisdn",
+    r"\+(?=(?:[0-9][ ().-]{0,3}){16})(?:[0-9][ ().-]{0,3}){9,14}?[0-9](?=[.)]? )",
+    confirms=_is_phone,
+    score=0.6,
+    context=PHONE.context,
+    needs="+",
+)
 
 BASE_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
-RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, SSN, LOCAL_PHONE)
+RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, SSN, LOCAL_PHONE, CARD_IN_RUN, PHONE_IN_RUN)
 
 
 def find_personal_data(

@@ -81,6 +81,21 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert found_in(spark, cases) == list(cases.values())
 
 
+def test_numbers_beside_other_numbers_are_found(spark):
+    plain, phone, belgian = CARD.replace(" ", ""), "+1 (212) 555-0100", "BE68 5390 0754 7034"
+    cases = {
+        f"card {CARD} 12/29": [("pan", CARD, 0.9)],
+        f"{plain} {plain}": [("pan", plain, 0.6)] * 2,
+        f"{phone} 10.20.30.40": [("msisdn", phone, 0.6), ("ip", "10.20.30.40", 0.7)],
+        f"{phone} {plain}": [("msisdn", phone, 0.6), ("pan", plain, 0.6)],
+        f"{belgian} BIC ABCDBEBB": [("iban", belgian, 0.85)],
+        f"order {plain} 2024": [],
+        f"{plain[:-1]}2 2024": [],
+        " ".join(map(str, range(1900, 2100))): [],
+    }
+    assert found_in(spark, cases) == list(cases.values())
+
+
 def test_very_long_runs_and_very_many_spans_stay_cheap(spark):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "a@b" + ".c" * 100_000, "é 1.2.3.4 " * 20_000]
     assert [len(spans) for spans in found_in(spark, texts)] == [0, 0, 1, 20_000]
