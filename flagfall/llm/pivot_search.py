@@ -6,12 +6,14 @@ pivots is a lower bound on their own distance. As ``2 q.x = |q|² + |x|² - |q -
 the score from above. Candidates are scored in the order of their bounds, until the next bound lies
 below the k-th best score.
 
-The vectors lie in blocks with their own pivots, and each block meets each block of queries. How
-much is eliminated depends on the data: nearly all in clustered vectors, little in uniform noise.
+The vectors lie in blocks with their own pivots. A task takes a *tile*: a strip of blocks and a lane
+of queries. Each query carries its best hits from block to block, so later blocks have more to beat.
+How much is eliminated depends on the data: nearly all in clustered vectors, little in noise.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ _INDEX = "block long, vec_id long, vector array<long>, pivot int, distances arra
 _HITS = "query_id long, vec_id long, score long"
 _FIRST_CANDIDATES = 64
 _BLOCK_PAIRS_PER_TASK = 8
+_VALUES_PER_STRIP = 6 << 20
 # Bounds are widened by this share, far more than single-precision distances can be off.
 _ROUNDING = 1e-6
 _LONG = np.iinfo(np.int64)
@@ -44,10 +47,14 @@ def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """A stored table of all vectors, each with its distances to the pivots of its block."""
+    """A stored table of all vectors, each with its distances to the pivots of its block.
+
+    ``longest_strip`` is how many of its ``blocks`` a task can hold.
+    """
 
     table: DataFrame
     blocks: int
+    longest_strip: int
 
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = 32, block_rows: int = 8192) -> "PivotIndex":
@@ -56,13 +63,15 @@ class PivotIndex:
         Rows without an id are left out, a repeated id counts once, and other columns are not read.
         """
         vectors = one_row_per_id(vectors.select("vec_id", "vector"), "vec_id")
-        blocks = math.ceil(vectors.count() / block_rows) or 1
+        rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+        blocks = math.ceil(rows / block_rows) or 1
+        longest_strip = _VALUES_PER_STRIP // (block_rows * ((width or 0) + pivots)) or 1
         table = (
             vectors.withColumn("block", _share("vec_id", blocks))
             .groupBy("block")
             .applyInArrow(lambda block: _with_pivots(block, pivots), _INDEX)
         )
-        return cls(materialize(table), blocks)
+        return cls(materialize(table), blocks, longest_strip)
 
     def vectors(self) -> DataFrame:
         """The indexed ``vec_id`` and ``vector``."""
@@ -77,21 +86,35 @@ class PivotIndex:
         query gets fewer rows if there are fewer candidates. A shorter vector counts as padded with
         zeros, and a score beyond 64 bits as the nearest one within.
         """
+        if k < 1:
+            raise ValueError(f"k must be positive, not {k}")
+        spark = queries.sparkSession
         queries = one_row_per_id(queries.select("vec_id", "vector"), "vec_id")
-        lanes = math.ceil(queries.count() / block_rows) or 1
-        tasks = task_count(queries.sparkSession, self.blocks * lanes, _BLOCK_PAIRS_PER_TASK)
+        query_blocks = math.ceil(queries.count() / block_rows) or 1
+
+        # Doubling a tile's sides halves the copies of vectors, of queries and of hits. So tiles
+        # are as large as memory allows while there is still one for every shuffle partition.
+        pairs = self.blocks * query_blocks
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        side = min(math.isqrt(pairs // partitions) or 1, self.longest_strip)
+        strips, lanes = math.ceil(self.blocks / side), math.ceil(query_blocks / side)
+        tasks = task_count(spark, pairs, max(side * side, _BLOCK_PAIRS_PER_TASK))
+
+        indexed = self.table.withColumns(
+            {"strip": F.col("block") % strips, "lane": _every_share(lanes)}
+        )
         asked = queries.select(
-            _every_share(self.blocks).alias("block"),
+            _every_share(strips).alias("strip"),
             _share("vec_id", lanes).alias("lane"),
             F.col("vec_id").alias("query_id"),
             F.col("vector").alias("query"),
         )
         left, right = (
-            side.repartition(tasks, "block", "lane").groupBy("block", "lane")
-            for side in (self.table.withColumn("lane", _every_share(lanes)), asked)
+            rows.repartition(tasks, "strip", "lane").groupBy("strip", "lane")
+            for rows in (indexed, asked)
         )
         hits = left.cogroup(right).applyInArrow(
-            lambda block, lane: _search_block(block, lane, k, skip_own_id), _HITS
+            lambda strip, lane: _search_tile(strip, lane, k, skip_own_id), _HITS
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = hits.withColumn("rank", F.row_number().over(best_first))
@@ -133,6 +156,16 @@ def _with_pivots(block: pa.Table, pivots: int) -> pa.Table:
     return block.append_column("pivot", pa.array(numbers)).append_column("distances", lists)
 
 
+class Hits(NamedTuple):
+    """A query's best vectors so far, best first."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+
+NO_HITS = Hits(np.empty(0, np.int64), np.empty(0, np.int64))
+
+
 class PivotBlock:
     """One block of the index in memory. ``scored`` counts the inner products worked out."""
 
@@ -152,14 +185,15 @@ class PivotBlock:
         exact = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else object
         self._vectors = vectors.astype(exact)
 
-    def best(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors, other than the one with the id ``skip``."""
+    def best(self, query: np.ndarray, k: int, skip: int | None, earlier: Hits = NO_HITS) -> Hits:
+        """The ``k`` best of the ``earlier`` hits and of the vectors whose id is not ``skip``."""
+        ids, scores = earlier
+        step, to_beat = max(k, _FIRST_CANDIDATES), scores[-1] if len(scores) == k else _LONG.min
         bounds = self._score_bounds(query.astype(np.float64))
-        waiting = np.argsort(-bounds)
+        waiting = np.flatnonzero(bounds >= to_beat)
         if skip is not None:
             waiting = waiting[self._ids[waiting] != skip]
-        ids = scores = np.empty(0, np.int64)
-        step, to_beat = max(k, _FIRST_CANDIDATES), _LONG.min
+        waiting = waiting[np.argsort(-bounds[waiting])]
         while len(waiting) and bounds[waiting[0]] >= to_beat:
             rows, waiting = waiting[:step], waiting[step:]
             found = self._scores(rows, query)
@@ -168,7 +202,7 @@ class PivotBlock:
             top = np.lexsort((ids, ~scores))[:k]
             ids, scores = ids[top], scores[top]
             step, to_beat = 2 * step, scores[-1]
-        return ids, scores
+        return Hits(ids, scores)
 
     def _score_bounds(self, query: np.ndarray) -> np.ndarray:
         to_pivots = np.linalg.norm(self._pivots - query, axis=1).astype(np.float32)
@@ -186,12 +220,14 @@ class PivotBlock:
         return scores.astype(np.int64)
 
 
-def _search_block(rows: pa.Table, asked: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    hits = [np.empty((3, 0), np.int64)]
-    if len(rows) and len(asked):
-        queries = _matrix(asked["query"], _width(rows["vector"], asked["query"]))
-        block = PivotBlock(rows, queries)
-        for query_id, query in zip(asked["query_id"].to_pylist(), queries):
-            ids, scores = block.best(query, k, query_id if skip_own_id else None)
-            hits.append(np.stack([np.full_like(ids, query_id), ids, scores]))
-    return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
+def _search_tile(strip: pa.Table, asked: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    hits = dict.fromkeys(asked["query_id"].to_pylist(), NO_HITS)
+    if len(strip) and len(asked):
+        queries = _matrix(asked["query"], _width(strip["vector"], asked["query"]))
+        for number in strip["block"].unique():
+            block = PivotBlock(strip.filter(pc.equal(strip["block"], number)), queries)
+            for own, query in zip(hits, queries):
+                hits[own] = block.best(query, k, own if skip_own_id else None, hits[own])
+    rows = (np.stack([np.full_like(found.ids, own), *found]) for own, found in hits.items())
+    columns = np.hstack([np.empty((3, 0), np.int64), *rows])
+    return pa.table(list(columns), names=["query_id", "vec_id", "score"])

@@ -60,7 +60,7 @@ def test_tasks_do_not_need_the_library_installed(tmp_path):
     task_code = [
         jaccard_join._join_tiles,
         mixing._draw_lot,
-        pivot_search._search_block,
+        pivot_search._search_tile,
         shingles._profiles,
         warc._read_stretches,
     ]

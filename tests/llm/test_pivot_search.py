@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from flagfall.llm import queries, sql
-from flagfall.llm.pivot_search import PivotBlock, PivotIndex, quantize
+from flagfall.llm.pivot_search import Hits, PivotBlock, PivotIndex, quantize
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.support import table, with_clashing_columns
 
@@ -41,11 +42,12 @@ def test_the_query_matches_sql(spark, small_data):
     assert assert_matches_sql(found, sql.NEAREST_VECTORS, small_data) > 0
 
 
-def test_blocks_with_ties_and_uneven_lengths_equal_brute_force(spark):
+@pytest.mark.parametrize(("indexed", "asked"), [(250, 300), (35, 90)], ids=["blocks", "strips"])
+def test_tiles_with_ties_and_uneven_lengths_equal_brute_force(spark, indexed, asked):
     points = clusters(400, 3) * np.random.default_rng(1).uniform(0.1, 3, (400, 1))
     rows = list(enumerate([*points.tolist(), *[[1.0, 1.0, 1.0]] * 200], -300))
-    index = index_of(spark, rows, pivots=6, block_rows=250)
-    assert_rows(index.search(index.vectors(), 5, block_rows=300), brute_force(rows, 5))
+    index = index_of(spark, rows, pivots=6, block_rows=indexed)
+    assert_rows(index.search(index.vectors(), 5, block_rows=asked), brute_force(rows, 5))
 
 
 def test_odd_vectors_have_defined_results(spark):
@@ -53,6 +55,8 @@ def test_odd_vectors_have_defined_results(spark):
     unusable = [(10, None), (11, [None]), (12, [math.nan]), (13, [-math.inf]), (None, [1.0])]
     index = index_of(spark, [*rows, *unusable, rows[2]])
     assert_rows(index.search(index.vectors(), 20), brute_force(rows, 20))
+    with pytest.raises(ValueError, match="positive"):
+        index.search(index.vectors(), 0)
 
 
 def test_the_bounds_eliminate_most_of_clustered_vectors(spark):
@@ -63,3 +67,11 @@ def test_the_bounds_eliminate_most_of_clustered_vectors(spark):
     for query in vectors[:50]:
         assert block.best(query, 10, None)[1].tolist() == sorted(vectors @ query)[:-11:-1]
     assert block.scored < 0.1 * 50 * len(vectors)
+
+
+def test_earlier_hits_can_eliminate_a_whole_block(spark):
+    rows = index_of(spark, enumerate(clusters(500, 4).tolist())).table.toArrow()
+    query = np.array([64, 0, 0, 0])
+    block, earlier = PivotBlock(rows, query[None]), Hits(np.array([900, 901]), np.full(2, 10**6))
+    assert block.best(query, 2, None, earlier).ids.tolist() == [900, 901] and block.scored == 0
+    assert len(block.best(query, 3, None, earlier).ids) == 3
