@@ -10,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _FOOTER_THREADS = 32
+_PATH = "org.apache.hadoop.fs.Path"
 
 
 class ParquetPart(NamedTuple):
@@ -20,10 +21,17 @@ class ParquetPart(NamedTuple):
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths_in(spark: SparkSession, listing: JavaObject) -> list[str]:
+    """All paths of a listing at once, since asking the JVM for each one takes several calls."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -49,7 +57,7 @@ def list_names(spark: SparkSession, folder: str, *, hidden: bool = False) -> lis
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    names = (path.rpartition("/")[2] for path in _paths_in(spark, system.listStatus(location)))
     return sorted(name for name in names if hidden or not is_hidden(name))
 
 
@@ -67,16 +75,17 @@ def parquet_parts(
     """
     system, location = _locate(spark, folder)
     parts: dict[str, list[ParquetPart]] = {name: [] for name in names}
+    wanted = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(parts))
+    for place, name in enumerate(parts):
+        wanted[place] = location.suffix(f"/{name}")
+    listing = system.listStatus(wanted)
+    depth = system.makeQualified(location).toString().rstrip("/").count("/") + 1
     statuses, found = spark._jvm.java.util.ArrayList(), []
-    for name in parts:
-        own = system.getFileStatus(location.suffix(f"/{name}"))
-        if own.isFile():
-            members = {name: own}
-        else:
-            listed = ((part.getPath().getName(), part) for part in system.listStatus(own.getPath()))
-            members = {f"{name}/{leaf}": part for leaf, part in listed if not is_hidden(leaf)}
-        for member, status in members.items():
-            statuses.add(status)
+    for place, path in enumerate(_paths_in(spark, listing)):
+        member = path.split("/", depth)[-1]
+        name, _, leaf = member.partition("/")
+        if not is_hidden(leaf):
+            statuses.add(listing[place])
             found.append((name, member))
 
     settings = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")(system.getConf())
