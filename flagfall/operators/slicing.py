@@ -6,12 +6,14 @@ exchange a row or two per slice to mend the seams. Where the seams fall changes
 that it can move the last bits of a sum of doubles, as any other order of adding would.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flagfall.functions import ColumnOrName
 from flagfall.functions.clock import day_of
 from flagfall.operators.joins import lookup_join
 from flagfall.workspace import materialize, slice_rows
@@ -33,12 +35,14 @@ class Timeline:
     """Rows that share ``keys``, sorted by ``order``, which begins with a time.
 
     Only rows that meet ``where`` take part. Giving a costly filter here rather than applying it
-    beforehand spares running it again for the sample that finds crowded days.
+    beforehand spares running it again for the sample that finds crowded days. If ``file_rows``
+    gives the number of rows of each ``file_name``, that sample opens only the files it draws from.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     where: Column | None = None
+    file_rows: Mapping[str, int] | None = None
 
     @property
     def slice_keys(self) -> list[str]:
@@ -81,9 +85,9 @@ def _cut_crowded_days(rows: DataFrame, timeline: Timeline) -> DataFrame:
     and retry slices alike. A row's piece is the number of cuts at or before it, by binary search.
     """
     day_keys, place = [*timeline.keys, SLICE], F.struct(*timeline.order)
+    share = min(1.0, _CUTS_PER_FULL_SLICE / slice_rows(rows.sparkSession))
     cuts = materialize(
-        rows.select(*day_keys, place.alias("_cut"))
-        .sample(fraction=min(1.0, _CUTS_PER_FULL_SLICE / slice_rows(rows.sparkSession)), seed=0)
+        _sample(rows, [*day_keys, place.alias("_cut")], share, timeline.file_rows)
         .groupBy(*day_keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
         .where(F.size("_cuts") >= _CUTS_OF_A_CROWDED_DAY)
@@ -98,3 +102,25 @@ def _cut_crowded_days(rows: DataFrame, timeline: Timeline) -> DataFrame:
         passed = F.try_element_at("_cuts", further) <= place
         rows = rows.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
     return rows.withColumn(SLICE, F.col(SLICE) + F.col("_piece")).drop("_cuts", "_piece")
+
+
+def _sample(
+    rows: DataFrame,
+    columns: Sequence[ColumnOrName],
+    share: float,
+    file_rows: Mapping[str, int] | None,
+) -> DataFrame:
+    """The ``columns`` of about ``share`` of the rows.
+
+    Counting through the files, a draw falls due every ``1 / share`` rows. A file of that many rows
+    is sampled as usual. A smaller one is opened only if a draw falls in it, and gives about one.
+    """
+    if file_rows is None:
+        return rows.select(*columns).sample(fraction=share, seed=0)
+    drawn = {
+        name: max(share, 1 / size)
+        for (name, size), end in zip(file_rows.items(), accumulate(file_rows.values()))
+        if int(end * share) > int((end - size) * share)
+    }
+    in_drawn_files = rows.where(F.col("file_name").isin(list(drawn)))
+    return in_drawn_files.sampleBy("file_name", drawn, seed=0).select(*columns)

@@ -29,7 +29,9 @@ def reconcile(
     """
     trips = DailyFiles(spark, folders.trips, fleet).read_days(date.min, date.max)
     loaded = shift_table(spark, folders.table, fleet).read()
-    return compare_shifts(loaded, build_shift_metrics(trips, fleet, rule), fleet)
+    file_rows = DailyFiles(spark, folders.trips, fleet).row_counts()
+    current = build_shift_metrics(trips, fleet, rule, file_rows=file_rows)
+    return compare_shifts(loaded, current, fleet)
 
 
 def compare_shifts(loaded: DataFrame, current: DataFrame, fleet: Fleet) -> DataFrame:
@@ -87,7 +89,8 @@ def reload_changed_months(
     changed = lacking(table, {m: version for m, version in daily.versions().items() if m < before})
     if not changed:
         return []
-    shifts = materialize(build_shift_metrics(daily.read_months(changed), fleet, rule, changed))
+    trips, file_rows = daily.read_months(changed), daily.row_counts(changed)
+    shifts = materialize(build_shift_metrics(trips, fleet, rule, changed, file_rows=file_rows))
     require_valid_keys(shifts, table.key)
 
     if unsaved := lacking(replaced, changed):

@@ -124,21 +124,34 @@ def build_shift_metrics(
     fleet: Fleet,
     rule: ShiftRule = STANDARD_RULE,
     months: Collection[date] | None = None,
+    *,
+    file_rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """The rows of the shift table, for all or the given months, each month built on its own."""
-    return measure_shifts(monthly_trips(trips, months), fleet, rule, is_usable())
+    """The rows of the shift table, for all or the given months, each month built on its own.
+
+    The keyword arguments are those of :func:`measure_shifts`.
+    """
+    trips = monthly_trips(trips, months)
+    return measure_shifts(trips, fleet, rule, is_usable(), file_rows=file_rows)
 
 
 def measure_shifts(
-    trips: DataFrame, fleet: Fleet, rule: ShiftRule = STANDARD_RULE, where: Column | None = None
+    trips: DataFrame,
+    fleet: Fleet,
+    rule: ShiftRule = STANDARD_RULE,
+    where: Column | None = None,
+    *,
+    file_rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """The rows of the shift table, for the caller's own choice of trips with a ``metric_month``.
 
     ``shift_id`` counts a month's shifts by hack, cab and start. A trip without a hack or cab takes
     a number of its own but has no end, hours or sums, since it cannot be told whose work it is.
+
+    ``file_rows``, the number of trips in each file, lets the search for crowded days skip files.
     """
     sums = {name: or_zero(amount) for name, amount in _SUMMED_AMOUNTS.items()}
-    timeline = _monthly_timeline(fleet, where)
+    timeline = _monthly_timeline(fleet, where, file_rows)
     shifts = shift_sessions(trips, timeline, rule.breaks(fleet), sums).totals()
     order = [*_pair_order(fleet), "shift_start_time", "first_trip_id"]
     identified = is_identified(fleet.vehicle)
@@ -218,8 +231,10 @@ def attach_shift_totals(
     )
 
 
-def _monthly_timeline(fleet: Fleet, where: Column | None) -> Timeline:
-    return Timeline(["hack", fleet.vehicle, "metric_month"], TRIP_ORDER, where)
+def _monthly_timeline(
+    fleet: Fleet, where: Column | None, file_rows: Mapping[str, int] | None = None
+) -> Timeline:
+    return Timeline(["hack", fleet.vehicle, "metric_month"], TRIP_ORDER, where, file_rows)
 
 
 def _pair_order(fleet: Fleet) -> list[Column]:

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,14 @@ class DailyFiles:
                 digests[month_of(day)].update(f"{name}/{version}/".encode())
         return {month: digest.hexdigest() for month, digest in digests.items()}
 
+    def row_counts(self, months: Collection[date] | None = None) -> dict[str, int]:
+        """How many trips each file of all or some months holds, by the trips' ``file_name``."""
+        names = [n for n, day in self.days().items() if months is None or month_of(day) in months]
+        return {
+            unquote(n.removeprefix(_FOLDER_PREFIX)) if n.startswith(_FOLDER_PREFIX) else n: rows
+            for n, rows in files.row_counts(self.spark, self.folder, names).items()
+        }
+
     def read_days(self, first_day: date, last_day: date) -> DataFrame:
         """The trips in the files of a closed range of days. No other file is opened."""
         return self._read([n for n, day in self.days().items() if first_day <= day <= last_day])

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from itertools import batched
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -98,6 +99,30 @@ def parquet_parts(
     return parts
 
 
+def row_counts(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, int]:
+    """The number of rows in each of some Parquet files or folders of parts in ``folder``.
+
+    Only footers are read, a batch at a time, since with their row groups they can be large.
+    """
+    system, location = _locate(spark, folder)
+    settings = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")(system.getConf())
+    settings.setInt("parquet.metadata.read.parallelism", _FOOTER_THREADS)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    counts = dict.fromkeys(names, 0)
+    parts = (
+        (name, part)
+        for name in counts
+        for part in system.listStatus(location.suffix(f"/{name}"))
+        if (leaf := part.getPath().getName()) == name or not is_hidden(leaf)
+    )
+    for batch in batched(parts, _FOOTER_THREADS):
+        footers = reader.readAllFootersInParallel(settings, [part for _, part in batch], False)
+        for (name, _), footer in zip(batch, footers):
+            groups = footer.getParquetMetadata().getBlocks()
+            counts[name] += sum(groups.get(place).getRowCount() for place in range(groups.size()))
+    return counts
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """A text that changes when the file, or a part in the folder, is written anew."""
     system, location = _locate(spark, path)

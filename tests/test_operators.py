@@ -64,6 +64,18 @@ def test_millions_of_copies_are_split_however_well_they_compress(spark, tmp_path
     assert sum(sizes) == 4_000_000 and len(sizes) > 4 and max(sizes) < 2_000_000
 
 
+@pytest.mark.parametrize("files", [1, 400])
+def test_a_crowded_day_is_cut_whether_it_lies_in_one_file_or_many(spark, files):
+    rows = spark.range(4000).selectExpr(
+        "'hot' key", "TIMESTAMP_NTZ '2024-01-05' time", "id", f"string(id % {files}) file_name"
+    )
+    file_rows = {str(number): 4000 // files for number in range(files)}
+    with settings(spark, {SLICE_ROWS: "200"}):
+        sliced = with_slices(rows, Timeline(["key"], ["time", "id"], file_rows=file_rows))
+    sizes = [size for _, size in sliced.groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 4000 and 20 < len(sizes) < 80 and max(sizes) < 1000
+
+
 def test_the_first_rows_of_many_tasks_equal_a_plain_limit(spark, events):
     rows, order = frame(spark, events, EVENTS).repartition(9), [F.desc("time"), "id"]
     assert first_rows(rows, order, 40).collect() == rows.orderBy(*order).limit(40).collect()

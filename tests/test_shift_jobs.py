@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.fleets import GREEN, YELLOW
+from flagfall.operators import slicing
 from flagfall.plans import backfills, reloads, shift_loads
 from flagfall.plans.folders import FleetFolders
 from flagfall.plans.shift_loads import LoadRefused, LoadReport
 from flagfall.shifts.building import build_shift_metrics
 from flagfall.sources.backups import ShiftBackups, shift_table
+from flagfall.sources.daily_files import DailyFiles
+from flagfall.workspace import SLICE_ROWS, settings
 from tests.compare import assert_rows
 from tests.support import (
     FEBRUARY,
@@ -31,6 +34,19 @@ TRIPS = [
     taxi_trip("2024-03-05 08:00", hack="B"),
 ]
 
+# Made-up faulty trips: missing values, rows that repeat whole, and files with awkward names.
+ODD_TRIPS = [
+    *[taxi_trip("2024-01-06 08:00")] * 3,
+    *[taxi_trip("2024-01-06 08:00", hack=None)] * 2,
+    *(taxi_trip(f"2024-01-07 {hour:02}:00") for hour in range(24) if hour % 12 < 8),
+    taxi_trip("2024-01-06 09:00", med=None, fare=None),
+    taxi_trip("2024-01-06 09:00", dodt=None, fare=float("nan")),
+    taxi_trip("2024-01-06 09:00", pudt=None),
+    taxi_trip("2024-01-06 10:00", hack="", file_name="_late_2024-01-08.parquet"),
+    taxi_trip("2024-01-06 11:00", file_name="100%25 resent_2024-01-06.parquet"),
+    taxi_trip("2024-04-06 09:00", trip_time_secs=None),
+]
+
 
 @pytest.fixture
 def folders(tmp_path):
@@ -156,6 +172,42 @@ def test_a_resent_file_makes_its_month_stale_until_it_is_reloaded(spark, folders
     assert_rows(ids_and_trips, [(1, 1, None, None), (2, 2, 1, 1), (3, 1, 2, 1)])
 
 
+@pytest.mark.parametrize("written_by_spark", [False, True])
+def test_a_reload_opens_few_files_to_look_for_crowded_days(spark, tmp_path, written_by_spark):
+    folders = FleetFolders.under(str(tmp_path), YELLOW)
+    trips = [taxi_trip(f"2024-01-{day:02} 08:00") for day in range(1, 21) for _ in range(8)]
+    if written_by_spark:
+        DailyFiles(spark, folders.trips, YELLOW).write(frame(spark, trips), F.col("file_name"))
+    else:
+        write_daily_files(folders.trips, trips)
+
+    with settings(spark, {SLICE_ROWS: "128", "spark.sql.adaptive.enabled": "false"}):
+        with patch.object(slicing, "materialize", wraps=slicing.materialize) as store_cuts:
+            reloads.reload_changed_months(spark, YELLOW, folders)
+        (cuts,) = store_cuts.call_args.args
+        cuts.collect()
+    scan = cuts._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2 * 8
+    assert "fare" not in scan.schema().simpleString()
+    loaded = shift_table(spark, folders.table, YELLOW).read()
+    assert_rows(loaded.select("shift_id", "trips_per_shift"), [(n, 8) for n in range(1, 21)])
+
+
+def test_a_reload_keeps_odd_trips_and_takes_empty_files(strained, folders, backups, table):
+    write_daily_files(folders.trips, ODD_TRIPS)
+    frame(strained, []).drop("file_name").write.parquet(f"{folders.trips}/none_2024-01-09.parquet")
+    reloads.reload_changed_months(strained, YELLOW, folders)
+    assert_rows(table.read(), build_shift_metrics(frame(strained, TRIPS + ODD_TRIPS), YELLOW))
+    assert_rows(backups.read(), table.read())
+
+
+def test_files_are_counted_under_the_names_that_their_trips_carry(spark, folders):
+    daily = DailyFiles(spark, write_daily_files(folders.trips, ODD_TRIPS), YELLOW)
+    daily.write(frame(spark, TRIPS), F.lit("a:b 50%+_2024-01-09.parquet"))
+    counted = daily.read_months([JANUARY]).groupBy("file_name").count()
+    assert daily.row_counts([JANUARY]) == dict(counted.collect())
+
+
 def test_shifts_that_look_alike_pair_one_to_one(spark, table):
     def month_of_shifts(*hacks):
         rows = [{"metric_month": MARCH, "shift_id": n, "hack": h} for n, h in enumerate(hacks, 1)]
