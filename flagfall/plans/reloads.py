@@ -30,7 +30,7 @@ def reconcile(
     trips = DailyFiles(spark, folders.trips, fleet).read_days(date.min, date.max)
     loaded = shift_table(spark, folders.table, fleet).read()
     file_rows = DailyFiles(spark, folders.trips, fleet).row_counts()
-    current = build_shift_metrics(trips, fleet, rule, file_rows=file_rows)
+    current = build_shift_metrics(trips, fleet, rule, file_rows=file_rows, numbered=False)
     return compare_shifts(loaded, current, fleet)
 
 
@@ -41,7 +41,7 @@ def compare_shifts(loaded: DataFrame, current: DataFrame, fleet: Fleet) -> DataF
     ids do not matter, since one new shift renumbers all later ones.
     """
     fare, is_new = F.col("fare_per_shift"), F.col("is_new")
-    alike = _both(current, loaded).groupBy(
+    alike = _both(current.drop("shift_id"), loaded.drop("shift_id")).groupBy(
         *_identity(fleet),
         "shift_end_time",
         "trips_per_shift",

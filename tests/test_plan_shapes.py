@@ -12,11 +12,14 @@ from flagfall.audits.taxi import mark_duplicates
 from flagfall.catalog import ready_made_queries
 from flagfall.fleets import YELLOW
 from flagfall.indicators.feeds import Feeds
+from flagfall.plans.folders import FleetFolders
+from flagfall.plans.reloads import reconcile
 from flagfall.shifts.building import driver_shifts
 from flagfall.shifts.cleaning import usable_trips
+from flagfall.sources.backups import shift_table
 from flagfall.sources.dataset import Dataset
 from flagfall.workspace import settings
-from tests.support import JANUARY
+from tests.support import JANUARY, taxi_trip, write_daily_files
 
 
 def final_plan(rows):
@@ -98,6 +101,15 @@ def test_plates_are_filled_from_one_scan(data, monkeypatch):
     assert plan.count("/hv_trips") == 1
 
 
+def test_shifts_are_reconciled_without_ids_or_unused_amounts(spark, tmp_path):
+    folders = FleetFolders.under(str(tmp_path), YELLOW)
+    write_daily_files(folders.trips, [taxi_trip("2024-01-05 08:00")])
+    shift_table(spark, folders.table, YELLOW).create()
+    plan = final_plan(reconcile(spark, YELLOW, folders))
+    assert plan.count("/med_trips/") == 1
+    assert not re.search("rangepartitioning|ExistingRDD|distance|total_amount", plan)
+
+
 def test_the_number_of_tasks_grows_with_the_work(spark):
     assert workspace.task_count(spark, 10**12, 10**6) == 10**6
 

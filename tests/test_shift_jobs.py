@@ -201,6 +201,19 @@ def test_a_reload_keeps_odd_trips_and_takes_empty_files(strained, folders, backu
     assert_rows(backups.read(), table.read())
 
 
+def test_odd_trips_pair_with_their_loaded_shifts_until_one_is_resent(spark, folders):
+    write_daily_files(folders.trips, ODD_TRIPS)
+    reloads.reload_changed_months(spark, YELLOW, folders)
+    others = [(FEBRUARY, 1, 1, 0, 0, False), (MARCH, 1, 1, 0, 0, False)]
+    compared = reloads.reconcile(spark, YELLOW, folders)
+    assert_rows(compared, [(JANUARY, 10, 10, 0, 0, False), *others])
+
+    copy = taxi_trip("2024-01-06 08:00", hack=None, file_name="resend_2024-01-06.parquet")
+    write_daily_files(folders.trips, [copy])
+    compared = reloads.reconcile(spark, YELLOW, folders)
+    assert_rows(compared, [(JANUARY, 10, 11, 0, 1, True), *others])
+
+
 def test_files_are_counted_under_the_names_that_their_trips_carry(spark, folders):
     daily = DailyFiles(spark, write_daily_files(folders.trips, ODD_TRIPS), YELLOW)
     daily.write(frame(spark, TRIPS), F.lit("a:b 50%+_2024-01-09.parquet"))
