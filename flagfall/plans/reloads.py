@@ -12,6 +12,7 @@ from flagfall.operators.joins import join_matching_nulls
 from flagfall.operators.keys import require_valid_keys
 from flagfall.plans.folders import FleetFolders
 from flagfall.shifts.building import STANDARD_RULE, ShiftRule, build_shift_metrics
+from flagfall.sources import files
 from flagfall.sources.backups import ShiftBackups, loaded_version, record_versions, shift_table
 from flagfall.sources.daily_files import DailyFiles
 from flagfall.sources.tables import Table
@@ -90,14 +91,24 @@ def reload_changed_months(
     if not changed:
         return []
     trips, file_rows = daily.read_months(changed), daily.row_counts(changed)
-    shifts = materialize(build_shift_metrics(trips, fleet, rule, changed, file_rows=file_rows))
-    require_valid_keys(shifts, table.key)
-
-    if unsaved := lacking(replaced, changed):
-        replaced.replace_partitions(table.read(unsaved), unsaved)
-        record_versions(replaced, unsaved)
-    backups.replace(shifts, changed, datetime.now(UTC).isoformat())
-    table.replace_partitions(shifts, changed)
+    with files.StagingFolder(spark, f"{table.path.rstrip('/')}_staging") as folder:
+        stage = shift_table(spark, f"{folder.path}/shifts", fleet)
+        shifts = build_shift_metrics(trips, fleet, rule, changed, file_rows=file_rows)
+        shifts = materialize(stage.typed(shifts), stage.path, stage.partition_by)
+        require_valid_keys(shifts, table.key)
+
+        if unsaved := lacking(replaced, changed):
+            replaced.replace_partitions(table.read(unsaved), unsaved)
+            record_versions(replaced, unsaved)
+        backups.replace(shifts, changed, datetime.now(UTC).isoformat())
+
+        # A month that is new to the table is moved in, which spares reading and writing it again.
+        absent = (m for m in changed if not files.exists(spark, table.partition_path(m)))
+        moved = {month for month in absent if stage.partition_files(month)}
+        if rewritten := changed.keys() - moved:
+            table.replace_partitions(stage.read(rewritten), rewritten)
+        for month in sorted(moved):
+            folder.move_out(f"shifts/metric_month={month}", table.partition_path(month))
     record_versions(table, changed)
     log.info("Reloaded %s in %s", ", ".join(f"{month:%Y-%m}" for month in changed), table.path)
     return sorted(changed)

@@ -7,7 +7,7 @@ them.
 import math
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -97,13 +97,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] | None = None
+) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers can prune it and its size is known.
 
     The shuffle files behind the table are freed at once, since nothing will read them again.
+    The table goes to the shared folder, unless an unused ``path`` is given.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = path or new_folder(spark, "rows")
     with settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from flagfall.fleets import GREEN, YELLOW
 from flagfall.operators import slicing
+from flagfall.operators.keys import KeyViolation
 from flagfall.plans import backfills, reloads, shift_loads
 from flagfall.plans.folders import FleetFolders
 from flagfall.plans.shift_loads import LoadRefused, LoadReport
 from flagfall.shifts.building import build_shift_metrics
 from flagfall.sources.backups import ShiftBackups, shift_table
 from flagfall.sources.daily_files import DailyFiles
+from flagfall.sources.files import StagingFolder
 from flagfall.workspace import SLICE_ROWS, settings
 from tests.compare import assert_rows
 from tests.support import (
@@ -201,6 +203,47 @@ def test_a_reload_keeps_odd_trips_and_takes_empty_files(strained, folders, backu
     assert_rows(backups.read(), table.read())
 
 
+def test_new_months_enter_the_table_as_the_files_that_were_checked(
+    spark, folders, backups, table, stages
+):
+    shift_loads.load_month(spark, YELLOW, folders, month=JANUARY)
+    write_daily_files(folders.trips, ODD_TRIPS)
+    with patch.object(reloads, "require_valid_keys", wraps=reloads.require_valid_keys) as check:
+        reloads.reload_changed_months(spark, YELLOW, folders)
+
+    checked = {Path(path).name for path in check.call_args.args[0].inputFiles()}
+    for month in (FEBRUARY, MARCH):
+        assert set(table.partition_files(month)) <= checked
+    assert_rows(table.read(), build_shift_metrics(frame(spark, TRIPS + ODD_TRIPS), YELLOW))
+    assert_rows(backups.read(), table.read())
+    assert not any(stage.exists() for stage in stages)
+
+
+def test_a_reload_that_stops_between_two_new_months_is_finished(
+    spark, folders, backups, table, shifts
+):
+    move = StagingFolder.move_out
+
+    def stop_at_february(folder, name, target):
+        if target == table.partition_path(FEBRUARY):
+            raise ConnectionError("stopped")
+        move(folder, name, target)
+
+    with patch.object(StagingFolder, "move_out", stop_at_february), pytest.raises(ConnectionError):
+        reloads.reload_changed_months(spark, YELLOW, folders)
+    assert reloads.reload_changed_months(spark, YELLOW, folders) == [JANUARY, FEBRUARY, MARCH]
+    assert_rows(table.read(), shifts)
+    assert_rows(backups.read(), shifts)
+    assert reloads.replaced_shifts(spark, YELLOW, folders).read().isEmpty()
+
+
+def test_a_reload_with_repeated_keys_stores_nothing(spark, tmp_path, folders, shifts):
+    with patch.object(reloads, "build_shift_metrics", return_value=shifts.union(shifts)):
+        with pytest.raises(KeyViolation, match="repeated key"):
+            reloads.reload_changed_months(spark, YELLOW, folders)
+    assert not data_files(tmp_path)
+
+
 def test_odd_trips_pair_with_their_loaded_shifts_until_one_is_resent(spark, folders):
     write_daily_files(folders.trips, ODD_TRIPS)
     reloads.reload_changed_months(spark, YELLOW, folders)
