@@ -3,23 +3,27 @@
 import logging
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.fleets import Fleet
-from flagfall.functions.numbers import cents, is_finite
-from flagfall.operators.joins import join_matching_nulls
+from flagfall.functions.numbers import cents, is_finite, quotient
+from flagfall.operators.joins import lookup_join
 from flagfall.operators.keys import require_valid_keys
 from flagfall.plans.folders import FleetFolders
+from flagfall.schemas import SHIFT_KEY
 from flagfall.shifts.building import STANDARD_RULE, ShiftRule, build_shift_metrics
 from flagfall.sources import files
 from flagfall.sources.backups import ShiftBackups, loaded_version, record_versions, shift_table
 from flagfall.sources.daily_files import DailyFiles
 from flagfall.sources.tables import Table
-from flagfall.workspace import materialize
+from flagfall.workspace import materialize, slice_rows
 
 log = logging.getLogger(__name__)
 
+# Pieces of a crowded group stay well below a slice, since several can fall to the same task.
+_PIECES_PER_SLICE = 20
+
 
 def reconcile(
     spark: SparkSession, fleet: Fleet, folders: FleetFolders, rule: ShiftRule = STANDARD_RULE
@@ -122,29 +126,45 @@ def replaced_shifts(spark: SparkSession, fleet: Fleet, folders: FleetFolders) ->
 def match_predecessors(shifts: DataFrame, earlier: DataFrame, fleet: Fleet) -> DataFrame:
     """Each shift with the id and trips of the ``earlier`` one of equal hack, cab and start, if any.
 
-    Several such shifts match one to one in order. Their ids are consecutive on both sides, so one
-    difference per group maps them, however large the group is.
+    Several such shifts match one to one in order. Both sides meet in one shuffle, before which any
+    group that is too large for one task is cut into pieces.
     """
-    shift_id, is_new = F.col("shift_id"), F.col("is_new")
-    old_id, new_id = F.when(~is_new, shift_id), F.when(is_new, shift_id)
-    # Stored, because adaptive execution cannot split a hot key that is joined to an aggregate.
-    moves = materialize(
-        _both(shifts, earlier)
-        .groupBy(*_identity(fleet))
-        .agg((F.min(new_id) - F.min(old_id)).alias("moved_by"), F.max(new_id).alias("last_id"))
+    # Spark sorts on a prefix of the first key, so the start, which differs most, comes first.
+    both, group = _cut_crowded_groups(_both(shifts, earlier), _identity(fleet)[::-1])
+    side = Window.partitionBy(*group, "is_new").orderBy("shift_id")
+    pair = Window.partitionBy(*group, "_place").orderBy("is_new")
+    previous = {f"previous_{n}": F.lag(n).over(pair) for n in ("shift_id", "trips_per_shift")}
+    # A task sorts both sides twice, so it gets half of the usual share.
+    tasks = 2 * int(shifts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        both.repartition(tasks, *group)
+        .withColumn("_place", F.row_number().over(side))
+        .withColumns(previous)
+        .where("is_new")
+        .select(*SHIFT_KEY, "hack", fleet.vehicle, "shift_start_time", "trips_per_shift", *previous)
     )
-    predecessors = (
-        join_matching_nulls(earlier, moves, _identity(fleet))
-        .where(shift_id + F.col("moved_by") <= F.col("last_id"))
-        .select(
-            "metric_month",
-            (shift_id + F.col("moved_by")).alias("shift_id"),
-            shift_id.alias("previous_shift_id"),
-            F.col("trips_per_shift").alias("previous_trips_per_shift"),
-        )
+
+
+def _cut_crowded_groups(both: DataFrame, identity: list[str]) -> tuple[DataFrame, list[str]]:
+    """The shifts, and columns that keep partners together in groups of bounded size.
+
+    A group's ids are consecutive on each side, so it has under four times ``size`` shifts unless
+    over two of its ids are multiples of ``size``. The plain bound lets Parquet skip row groups.
+    """
+    shift_id, size = F.col("shift_id"), max(1, slice_rows(both.sparkSession) // _PIECES_PER_SLICE)
+    marks = both.where((shift_id >= size) & (shift_id % size == 0))
+    crowded = materialize(marks.groupBy(*identity).count().where(F.col("count") > 2))
+    if crowded.isEmpty():
+        return both, identity
+    side = [*identity, "is_new"]
+    first_ids = (
+        lookup_join(both, crowded, identity, match_nulls=True)
+        .groupBy(*side)
+        .agg(F.min(shift_id).alias("_first_id"))
     )
-    described = shifts.select("shift_id", *_identity(fleet), "trips_per_shift")
-    return described.join(predecessors, ["metric_month", "shift_id"], "left")
+    both = lookup_join(both, first_ids, side, "left", match_nulls=True)
+    piece = quotient(shift_id - F.col("_first_id"), size)
+    return both.withColumn("_piece", piece), [*identity, "_piece"]
 
 
 def _identity(fleet: Fleet) -> list[str]:

@@ -13,13 +13,13 @@ from flagfall.catalog import ready_made_queries
 from flagfall.fleets import YELLOW
 from flagfall.indicators.feeds import Feeds
 from flagfall.plans.folders import FleetFolders
-from flagfall.plans.reloads import reconcile
+from flagfall.plans.reloads import match_predecessors, reconcile
 from flagfall.shifts.building import driver_shifts
 from flagfall.shifts.cleaning import usable_trips
 from flagfall.sources.backups import shift_table
 from flagfall.sources.dataset import Dataset
 from flagfall.workspace import settings
-from tests.support import JANUARY, taxi_trip, write_daily_files
+from tests.support import JANUARY, frame, taxi_trip, write_daily_files
 
 
 def final_plan(rows):
@@ -110,6 +110,14 @@ def test_shifts_are_reconciled_without_ids_or_unused_amounts(spark, tmp_path):
     assert not re.search("rangepartitioning|ExistingRDD|distance|total_amount", plan)
 
 
+def test_predecessors_are_matched_in_one_shuffle_without_a_join(spark, tmp_path):
+    new, old = (shift_table(spark, str(tmp_path / name), YELLOW) for name in ("new", "old"))
+    for table in (new, old):
+        table.append(frame(spark, [{"metric_month": JANUARY, "shift_id": 1}], table.schema))
+    plan = final_plan(match_predecessors(new.read(), old.read(), YELLOW))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 1, 0)
+
+
 def test_the_number_of_tasks_grows_with_the_work(spark):
     assert workspace.task_count(spark, 10**12, 10**6) == 10**6
 

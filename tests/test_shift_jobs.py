@@ -275,3 +275,32 @@ def test_shifts_that_look_alike_pair_one_to_one(spark, table):
         reloads.match_predecessors(new, old, YELLOW).select("shift_id", "previous_shift_id"),
         [(1, None), (2, 1), (3, 2), (4, None), (5, 4), (6, None)],
     )
+
+
+@pytest.mark.parametrize("slice_rows", [16, 500_000])
+def test_a_crowd_of_alike_shifts_is_matched_in_order_and_in_pieces(spark, table, slice_rows):
+    def month_of_shifts(*hacks):
+        rows = [
+            {"metric_month": MARCH, "shift_id": n, "hack": hack, "trips_per_shift": n % 3 or None}
+            for n, hack in enumerate(hacks, 1)
+        ]
+        return frame(spark, rows, table.schema)
+
+    old = month_of_shifts(*"A" * 30, "B", "C", *[None] * 21)
+    new = month_of_shifts("", *"A" * 19, "C", *"D" * 20, *[None] * 40)
+    partners = [None, *range(1, 20), 32, *[None] * 20, *range(33, 54), *[None] * 19]
+    with settings(spark, {SLICE_ROWS: str(slice_rows)}):
+        matched = reloads.match_predecessors(new, old, YELLOW)
+        both, group = reloads._cut_crowded_groups(reloads._both(new, old), ["hack"])
+    assert_rows(
+        matched.select("shift_id", "previous_shift_id", "previous_trips_per_shift"),
+        [(n, was, was and was % 3 or None) for n, was in enumerate(partners, 1)],
+    )
+    assert both.groupBy(*group).count().agg(F.max("count")).first()[0] <= slice_rows
+
+
+def test_shifts_are_matched_with_an_empty_load(spark, table, shifts):
+    nothing = frame(spark, [], table.schema)
+    assert reloads.match_predecessors(nothing, shifts, YELLOW).isEmpty()
+    matched = reloads.match_predecessors(shifts, nothing, YELLOW)
+    assert_rows(matched.select("trips_per_shift", "previous_shift_id"), [(1, None)] * 4)
