Shuffle app trips once to find the hours that drivers were occupied

Symptom: driven_vs_clock_hours shuffled about ten times the size of its input.
Evidence: On 1.7 million trips (0.02 GB) it wrote 214 MB of shuffle and read 275 MB. Four shuffles each carried most of the trips: to fold copies, sum up days, sort, and count distinct hours.
Fix: Trips are shuffled once, by driver and day. Those that no earlier day's trip can overlap fold into one row per day before days are compared, and clock hours travel as bit sets. Copies of a trip are told apart and spread over small slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 323 -> 372 s, shuffle 2.36 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.50 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1239 -> 878 s, shuffle 15.51 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 3.27 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 324 -> 354 s, shuffle 2.48 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.57 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -4,12 +4,19 @@ App trips have no key, so any number of rows can be exact copies. The operators
 into one row, or tell them apart, before they sort anything.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.fleets import DEFAULT_HACK
-from flagfall.functions.clock import month_start, plus_seconds, seconds_to_hours
-from flagfall.functions.hour_keys import key_month
+from flagfall.functions.bitsets import BitSet
+from flagfall.functions.clock import (
+    SECONDS_PER_HOUR,
+    day_of,
+    month_start,
+    plus_seconds,
+    seconds_to_hours,
+)
+from flagfall.functions.hour_keys import key_day, key_month
 from flagfall.indicators.feeds import HV_DRIVER, TOO_LONG_SECONDS
 from flagfall.operators.intervals import (
     count_events_within,
@@ -20,9 +27,15 @@ from flagfall.operators.intervals import (
 from flagfall.operators.joins import repeat_rows
 from flagfall.operators.sequences import Measure, with_running
 from flagfall.operators.sessions import BreakRule, Sessions, earliest, latest_known
-from flagfall.operators.slicing import Timeline
+from flagfall.operators.slicing import SLICE, Timeline, before, is_first_slice_of_day, with_slices
 from flagfall.shifts.building import REST_HOURS
-from flagfall.workspace import checkpoint
+from flagfall.workspace import SLICE_ROWS, checkpoint, materialize, settings, slice_rows
+
+# The last two digits of any hour key, even a negative one.
+_HOURS = BitSet("hours", range(-99, 100))
+
+# Slices this many times smaller than usual spread the copies of one trip over many tasks.
+_FINER_SLICES = 20
 
 
 def app_shifts(hv_trips: DataFrame, rest_hours: float = REST_HOURS) -> DataFrame:
@@ -62,21 +75,29 @@ def occupied_hours(hv_trips: DataFrame) -> DataFrame:
     """Per key month and driver: clock hours with a trip, summed trip time, and time occupied.
 
     Pooled trips overlap, so the time with a passenger aboard is the union of the trips' times.
+    The trips are shuffled once and folded into stints, and only those are compared across days.
     """
-    keys = ["key_month", HV_DRIVER]
+    keys, spark = ["key_month", HV_DRIVER], hv_trips.sparkSession
     trips = _timed(hv_trips, HV_DRIVER, "datetimeid").withColumns(
-        {"key_month": key_month("datetimeid"), "dropoff": _dropoff()}
+        {"key_month": key_month("datetimeid"), "copy_id": F.monotonically_increasing_id()}
     )
-    timeline = Timeline(keys, ["pickup_datetime", "datetimeid"])
-    as_one = [F.max("dropoff").alias("dropoff"), F.sum("trip_time").alias("trip_time")]
-    new_seconds = seconds_beyond("reach", "pickup_datetime", "dropoff")
+    # A day leaves few stints, so they are sliced by month.
+    timeline = Timeline(keys, ["pickup_month", "pickup_datetime", "is_unsettled"])
+    with settings(spark, {SLICE_ROWS: str(max(1, slice_rows(spark) // _FINER_SLICES))}):
+        stints = with_reach(materialize(_stints(trips, keys)), timeline, "dropoff", "reach")
+    seconds = F.coalesce("settled_seconds", seconds_beyond("reach", "pickup_datetime", "dropoff"))
     return (
-        with_reach(trips, timeline, "dropoff", "reach", fold_ties=as_one)
+        stints.groupBy(*keys, "key_day")
+        .agg(
+            _HOURS.union_size().alias("clock_hours"),
+            F.sum("trip_time").alias("trip_time"),
+            F.sum(seconds).alias("occupied_seconds"),
+        )
         .groupBy(*keys)
         .agg(
-            F.count_distinct("datetimeid").alias("clock_hours"),
+            F.sum("clock_hours").alias("clock_hours"),
             seconds_to_hours(F.sum("trip_time")).alias("trip_hours"),
-            seconds_to_hours(F.sum(new_seconds)).alias("occupied_hours"),
+            seconds_to_hours(F.sum("occupied_seconds")).alias("occupied_hours"),
         )
         .withColumn("occupancy", F.col("occupied_hours") / F.col("clock_hours"))
     )
@@ -122,6 +143,37 @@ def app_trips_during(taxi_shifts: DataFrame, hv_trips: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"events": "app_trips", "first_event": "first_app_pickup"})
 
 
+def _stints(trips: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key day, one row for each day's settled trips and one for each other pickup time.
+
+    A trip is settled if it starts too late in the day for any trip of an earlier slice to reach it.
+    Its own slice then tells the ``settled_seconds`` that it adds to the time occupied.
+    """
+    pickup = F.col("pickup_datetime")
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy(pickup)
+    is_settled = is_first_slice_of_day() & (F.hour(pickup) * SECONDS_PER_HOUR >= TOO_LONG_SECONDS)
+    new_seconds = seconds_beyond("reach", "pickup_datetime", "dropoff")
+    stint = F.when(is_settled, day_of(pickup).cast("timestamp_ntz")).otherwise(pickup)
+    # Copies are sorted too and fall unevenly, so a task gets half of the usual share.
+    tasks = 2 * int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        with_slices(trips, Timeline(keys, ["pickup_datetime", "copy_id"]))
+        .repartition(tasks, SLICE, *keys)
+        .withColumns({"dropoff": _dropoff(), "key_day": key_day("datetimeid")})
+        .withColumn("reach", F.max("dropoff").over(before(in_slice)))
+        .groupBy(*keys, "key_day", (~is_settled).alias("is_unsettled"), stint.alias("stint"))
+        .agg(
+            F.min(pickup).alias("pickup_datetime"),
+            month_start(F.min(pickup)).alias("pickup_month"),
+            F.max("dropoff").alias("dropoff"),
+            F.sum("trip_time").alias("trip_time"),
+            F.sum(F.when(is_settled, new_seconds)).alias("settled_seconds"),
+            *_HOURS.collect(F.col("datetimeid") % 100),
+        )
+        .drop("stint")
+    )
+
+
 def _having(hv_trips: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         hv_trips = hv_trips.where(F.col(column).isNotNull())

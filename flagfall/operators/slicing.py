@@ -65,6 +65,11 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def is_first_slice_of_day() -> Column:
+    """Whether all of the key's earlier slices lie on earlier days."""
+    return F.col(SLICE) % 2**_PIECE_BITS == 0
+
+
 def with_slices(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the timeline's slice keys. The slice number never falls along a key's timeline.
 
